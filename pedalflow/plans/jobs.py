@@ -16,9 +16,13 @@ from pedalflow.operators import analytics as A
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reconcile as R
 from pedalflow.operators.weather import duplicate_dates, earliest_rows, inspect_columns, join_weather
+from pedalflow.operators.conform import conform_records
+from pedalflow.plans import ingest as I
 from pedalflow.plans.layers import Layers
+from pedalflow.plans.refresh import refresh
 from pedalflow.plans.storage import new_folder, replace_table
-from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS
+from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS, UNIFORM_COLUMNS
+from pedalflow.sources.tables import read_objects, read_weather
 
 # --- table build -------------------------------------------------------------
 
@@ -180,3 +184,81 @@ def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_spot_days(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     return R.reconcile_spot_days(layers.daily, layers.peer)
+
+
+# --- archive ingest ------------------------------------------------------------
+
+
+def _objects(spark: SparkSession, folder: str) -> DataFrame:
+    return read_objects(spark, folder)
+
+
+def _readable_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of every archive in the store that opens as a ZIP."""
+    objects = _objects(spark, folder)
+    records = I.member_records(objects, I.archive_scan(objects))
+    unreadable = records.filter((F.col("kind") == "error") & F.col("member_path").isNull()).select("object_name")
+    return records.join(unreadable, "object_name", "left_anti")
+
+
+def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip archives with output key, first-for-key and existing-output flags."""
+    return I.archive_scan(_objects(spark, folder)).drop("size_bytes")
+
+
+def pending_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives an incremental ingest still has to process."""
+    return I.pending_archives(I.archive_scan(_objects(spark, folder)))
+
+
+def archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV members ingest reads, through nested ZIPs."""
+    objects = _objects(spark, folder)
+    return I.archive_members(objects, I.archive_scan(objects))
+
+
+def member_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout of each member, from its header."""
+    return I.member_layouts(_readable_records(spark, folder))
+
+
+def member_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per readable member."""
+    return I.member_row_counts(_readable_records(spark, folder))
+
+
+def conform_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of legacy-layout members as uniform text columns."""
+    return conform_records(_readable_records(spark, folder), layouts=("A",)).select(*UNIFORM_COLUMNS)
+
+
+def conform_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of current-layout members as uniform text columns."""
+    return conform_records(_readable_records(spark, folder), layouts=("B",)).select(*UNIFORM_COLUMNS)
+
+
+def archive_uniform_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniform rows of every archive that ingest reads OK."""
+    return I.ok_uniform_rows(_readable_records(spark, folder)).select(*UNIFORM_COLUMNS)
+
+
+def archive_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One ingest run into a fresh store; the per-archive report."""
+    store = I.IngestStore(new_folder(spark, "ingest", root))
+    return I.run_ingest(spark, _objects(spark, folder), store)
+
+
+def raw_trips_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingest the archives, then replace the raw trip table from every uniform
+    file; rows loaded per source file."""
+    store = I.IngestStore(new_folder(spark, "ingest", root))
+    objects = _objects(spark, folder)
+    I.run_ingest(spark, objects, store)
+    raw = I.load_raw_trips(spark, objects, store, f"{store.root}/raw_trips")
+    return raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("num_rows"))
+
+
+def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archives in the store to the stored serving table; the serving rows."""
+    store = I.IngestStore(new_folder(spark, "refresh", root))
+    return refresh(spark, _objects(spark, folder), read_weather(spark, folder), store).serving
