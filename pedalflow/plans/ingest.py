@@ -86,14 +86,22 @@ def finished_archives(spark: SparkSession, store: IngestStore) -> DataFrame:
     return found if found is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def archive_scan(objects: DataFrame, finished: DataFrame | None = None) -> DataFrame:
+def archive_scan(objects: DataFrame, finished: DataFrame | None = None,
+                 earlier: DataFrame | None = None) -> DataFrame:
     """Trip archives in the store listing, with their output key, whether they
     are the first (smallest name) for that key, and whether an output exists
     (an object ``uniform/<key>.csv.gz``, or an entry in ``finished``).
 
+    ``earlier`` lists object names seen by earlier runs of a stream: an
+    archive whose key an earlier object already had is not first for its key,
+    and an output object listed earlier still counts.
+
     Only names and sizes are read; archive bytes are pruned from the scan.
     """
     listing = objects.select("object_name", "size_bytes")
+    if earlier is not None:
+        listing = listing.unionByName(
+            earlier.select("object_name", F.lit(None).cast("long").alias("size_bytes")))
     name = F.col("object_name")
     archives = listing.filter(
         F.lower(name).endswith(".zip") & ~name.startswith(OUTPUT_PREFIX) & (name != "index.html")
@@ -107,6 +115,14 @@ def archive_scan(objects: DataFrame, finished: DataFrame | None = None) -> DataF
               == F.col("output_name"), "left")
     )
     has_output = F.coalesce(F.col("in_store"), F.lit(False))
+    if earlier is not None:
+        old = earlier.select(F.col("object_name").alias("old_name"), F.lit(True).alias("is_old"))
+        scan = scan.join(old, F.col("object_name") == F.col("old_name"), "left")
+        old_keys = earlier.filter(F.lower(F.col("object_name")).endswith(".zip")).select(
+            archive_key(F.col("object_name")).alias("old_key"), F.lit(True).alias("key_seen")).distinct()
+        scan = scan.filter(F.col("is_old").isNull()).join(
+            old_keys, F.col("archive_key") == F.col("old_key"), "left").withColumn(
+            "first_for_key", F.col("first_for_key") & F.col("key_seen").isNull())
     if finished is not None:
         done = finished.select(F.col("archive_key").alias("done_key"), F.lit(True).alias("done")).distinct()
         scan = scan.join(done, F.col("archive_key") == F.col("done_key"), "left")
@@ -177,7 +193,8 @@ def _archive_outcomes(records: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
-               max_archives: int | None = None, partitions: int | None = None) -> DataFrame:
+               max_archives: int | None = None, partitions: int | None = None,
+               earlier: DataFrame | None = None) -> DataFrame:
     """One incremental ingest run; returns the per-archive report.
 
     ``max_archives`` bounds the archives one run takes (the first pending ones
@@ -189,7 +206,7 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
     run_id = f"{uuid.uuid4().hex[:12]}"
     run = store.run_folder(run_id)
     scan_path = f"{run}/scan"
-    scan_df = archive_scan(objects, finished_archives(spark, store))
+    scan_df = archive_scan(objects, finished_archives(spark, store), earlier)
     scan_df.write.mode("overwrite").parquet(scan_path)
     scan = spark.read.parquet(scan_path)
     todo = pending_archives(scan)

@@ -18,11 +18,15 @@ from pedalflow.operators import reconcile as R
 from pedalflow.operators.weather import duplicate_dates, earliest_rows, inspect_columns, join_weather
 from pedalflow.operators.conform import conform_records
 from pedalflow.plans import ingest as I
+from pedalflow.functions import file_month
+from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.plans.layers import Layers
 from pedalflow.plans.refresh import refresh
 from pedalflow.plans.storage import new_folder, replace_table
 from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS, UNIFORM_COLUMNS
 from pedalflow.sources.tables import read_objects, read_weather
+from pedalflow.streaming.daily import run_daily_stream
+from pedalflow.streaming.ingest import run_ingest_stream
 
 # --- table build -------------------------------------------------------------
 
@@ -262,3 +266,35 @@ def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> D
     """Archives in the store to the stored serving table; the serving rows."""
     store = I.IngestStore(new_folder(spark, "refresh", root))
     return refresh(spark, _objects(spark, folder), read_weather(spark, folder), store).serving
+
+
+# --- incremental and streaming upkeep -------------------------------------------
+
+# Files of months before this one form the first batch of the incremental build.
+INCREMENTAL_SPLIT_MONTH = "202001"
+
+
+def daily_summary_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Build the stored daily table from trips filed before 2020, then merge the
+    later files into it month by month; the final stored rows."""
+    raw = Layers(spark, folder).raw
+    fm = file_month(F.col("source_file"))
+    early = F.coalesce(fm < INCREMENTAL_SPLIT_MONTH, F.lit(False))
+    store = DailyStore(new_folder(spark, "incremental", root))
+    apply_batch(spark, store, raw.filter(early), batch_id="batch-1")
+    apply_batch(spark, store, raw.filter(~early), batch_id="batch-2")
+    return read_daily(spark, store)
+
+
+def streaming_daily_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Raw trips consumed as a stream into the stored daily table."""
+    base = new_folder(spark, "daily-stream", root)
+    return run_daily_stream(spark, folder, DailyStore(f"{base}/store"), f"{base}/checkpoint",
+                            file_glob="raw_trips.parquet")
+
+
+def streaming_archive_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The store listing consumed as a stream of new objects, each batch ingested."""
+    base = new_folder(spark, "ingest-stream", root)
+    return run_ingest_stream(spark, folder, I.IngestStore(f"{base}/store"), f"{base}/checkpoint",
+                             file_glob="bucket_objects.parquet")
