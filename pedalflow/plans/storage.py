@@ -1,9 +1,9 @@
 """Where jobs store their tables, and how they replace them.
 
 Stored layers live under a shared folder every executor can reach.  By default
-that is the folder the session names in ``spark.checkpoint.dir``; a caller can
-pass any other shared location instead.  Nothing here falls back to a
-machine-local temporary folder.
+that is the folder the session names in ``spark.checkpoint.dir``, else the
+session's warehouse folder; a caller can pass any other shared location
+instead.  Nothing here falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession, root: str | None = None) -> str:
     """The shared folder for stored tables: ``root`` if given, else the
-    session's checkpoint folder."""
+    session's checkpoint folder, else its warehouse folder."""
     if root:
         return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+                  or spark.conf.get("spark.sql.warehouse.dir", None))
     if not configured:
         raise ValueError("no storage folder: pass one, or set spark.checkpoint.dir to a shared folder")
     return configured.rstrip("/")
