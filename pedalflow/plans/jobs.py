@@ -197,10 +197,12 @@ def _objects(spark: SparkSession, folder: str) -> DataFrame:
     return read_objects(spark, folder)
 
 
-def _readable_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of every archive in the store that opens as a ZIP."""
+def _readable_records(spark: SparkSession, folder: str, pending_only: bool = False) -> DataFrame:
+    """Records of every archive in the store that opens as a ZIP (or only of
+    the archives an ingest run would take)."""
     objects = _objects(spark, folder)
-    records = I.member_records(objects, I.archive_scan(objects))
+    scan = I.archive_scan(objects)
+    records = I.member_records(objects, I.pending_archives(scan) if pending_only else scan)
     unreadable = records.filter((F.col("kind") == "error") & F.col("member_path").isNull()).select("object_name")
     return records.join(unreadable, "object_name", "left_anti")
 
@@ -243,7 +245,7 @@ def conform_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_uniform_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Uniform rows of every archive that ingest reads OK."""
-    return I.ok_uniform_rows(_readable_records(spark, folder)).select(*UNIFORM_COLUMNS)
+    return I.ok_uniform_rows(_readable_records(spark, folder, pending_only=True)).select(*UNIFORM_COLUMNS)
 
 
 def archive_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
