@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions import file_month, timestamp_format
+from pedalflow.functions import file_month, strip_edges
+from pedalflow.functions.timestamps import format_of_stripped
 from pedalflow.operators.analytics import one_row
 from pedalflow.operators.trips import parse_trip_times
 from pedalflow.schemas import UNIFORM_COLUMNS
@@ -49,8 +50,9 @@ def parse_loss_by_month(raw: DataFrame) -> DataFrame:
 def timestamp_format_audit(raw: DataFrame) -> DataFrame:
     """Raw start times counted by text shape and by the year of their file."""
     year = F.substring(file_month(F.col("source_file")), 1, 4).cast("int")
-    return raw.groupBy(
-        year.alias("file_year"), timestamp_format(F.col("started_at")).alias("start_format")
+    stripped = raw.select(year.alias("file_year"), strip_edges(F.col("started_at")).alias("_t"))
+    return stripped.groupBy(
+        "file_year", format_of_stripped(F.col("_t")).alias("start_format")
     ).agg(F.count(F.lit(1)).alias("num_rows"))
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pedalflow.operators.analytics_sql import KPIS_SQL
 from pedalflow.operators.trips_sql import (
+    _WS,
     DAILY_SUMMARY_SQL,
     SERVING_SQL,
     TRIPS_UNIFIED_SQL,
@@ -33,7 +34,7 @@ FROM (SELECT {_FILE_MONTH} AS file_month, {_parse_time('started_at')} AS s_ts,
 GROUP BY file_month
 """
 
-_T = "regexp_replace(started_at, '^\\s+|\\s+$', '', 'g')"
+_T = f"trim(started_at, {_WS})"
 
 TIMESTAMP_FORMAT_AUDIT_SQL = f"""
 SELECT CAST(left({_FILE_MONTH}, 4) AS INTEGER) AS file_year,

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pedalflow.functions import (
     empty_to_null,
     haversine_km,
-    parse_wall_clock,
     round_to_long,
     seconds_between,
+    strip_edges,
 )
+from pedalflow.functions.timestamps import parse_stripped
 from pedalflow.schemas import DAILY_COLUMNS, TRIPS_UNIFIED_SCHEMA
 
 _TEXT_COLUMNS = [
@@ -31,11 +32,32 @@ DAILY_KEYS = ["trip_date", "system", "member_casual"]
 
 def parse_trip_times(raw: DataFrame) -> DataFrame:
     """Add ``start_ts`` and ``end_ts``: the parsed wall-clock times (NULL if
-    unparseable).  Shared by the cleaning view and the parse-loss audits."""
-    return raw.withColumns({
-        "start_ts": parse_wall_clock(F.col("started_at")),
-        "end_ts": parse_wall_clock(F.col("ended_at")),
+    unparseable).  Shared by the cleaning view and the parse-loss audits.
+
+    The stripped texts are computed in their own projection, which Catalyst
+    keeps apart because each is used several times by the parse."""
+    stripped = raw.withColumns({
+        "_start_txt": strip_edges(F.col("started_at")),
+        "_end_txt": strip_edges(F.col("ended_at")),
     })
+    return stripped.withColumns({
+        "start_ts": parse_stripped(F.col("_start_txt")),
+        "end_ts": parse_stripped(F.col("_end_txt")),
+    }).drop("_start_txt", "_end_txt")
+
+
+def keep_parsed(parsed: DataFrame) -> DataFrame:
+    """Rows of ``parse_trip_times`` output whose start and end both parse.
+
+    The rows are kept by a generator (``inline`` of a zero- or one-element
+    array) rather than a filter: a filter on the parsed columns would be
+    pushed below the parsing projection and evaluate the whole parse a second
+    time per row; a generator's output cannot be pushed through."""
+    both = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    times = F.struct(F.col("start_ts"), F.col("end_ts"))
+    none = F.array().cast("array<struct<start_ts:timestamp_ntz,end_ts:timestamp_ntz>>")
+    rest = [c for c in parsed.columns if c not in ("start_ts", "end_ts")]
+    return parsed.select(*rest, F.inline(F.when(both, F.array(times)).otherwise(none)))
 
 
 def trips_unified(raw: DataFrame) -> DataFrame:
@@ -47,9 +69,7 @@ def trips_unified(raw: DataFrame) -> DataFrame:
     seconds (negatives kept).  Distance is the great-circle km between the ends.
     """
     text = {c: empty_to_null(F.col(c)) for c in _TEXT_COLUMNS}
-    parsed = parse_trip_times(raw.withColumns(text)).filter(
-        F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-    )
+    parsed = keep_parsed(parse_trip_times(raw.withColumns(text)))
     out: dict[str, Column] = {
         "system": F.col("system"),
         "source_era": F.when(F.col("ride_id").isNotNull(), F.lit("schema_b")).otherwise(F.lit("schema_a")),
@@ -85,7 +105,8 @@ def trips_unified(raw: DataFrame) -> DataFrame:
 def lower_median(col: str) -> Column:
     """Exact lower median: the value at position ceil(n/2) of the ascending
     values.  ``percentile_disc`` keeps a value-to-count map per group, which is
-    merged across partial aggregates, so it never gathers a group's rows."""
+    merged across partial aggregates, so it never gathers a group's rows; its
+    size is bounded by the group's distinct durations."""
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
 
 
@@ -98,7 +119,9 @@ def approx_median(col: str, accuracy: int = 10000) -> Column:
 def daily_summary(trips: DataFrame, exact_median: bool = True) -> DataFrame:
     """One row per (trip_date, system, member_casual); a NULL rider type is its
     own group.  Classic and electric counts need not add up to the total; means
-    skip NULLs; the median is the lower median of duration, in minutes."""
+    skip NULLs; the median is the group's lower median duration (position
+    ceil(n/2) of the ascending values), in minutes, or with ``exact_median``
+    off an approximate one from a quantile sketch."""
     median = lower_median("duration_seconds") if exact_median else approx_median("duration_seconds")
     agg = trips.groupBy(*DAILY_KEYS).agg(
         F.count(F.lit(1)).alias("num_trips"),

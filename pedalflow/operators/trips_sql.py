@@ -8,10 +8,15 @@ they are not how the jobs run.
 
 from __future__ import annotations
 
+from pedalflow.functions.timestamps import WHITE_SPACE
+
+# The white-space set as a DuckDB string literal.
+_WS = "'" + WHITE_SPACE.replace("'", "''") + "'"
+
 
 def _parse_time(col: str) -> str:
     """DuckDB expression: wall-clock text -> TIMESTAMP, NULL if no shape fits."""
-    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({col}, {_WS})"
     iso = r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.(\d+))?"
     uss = r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})"
     usm = r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})"
