@@ -29,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pedalflow.functions import archive_key
 from pedalflow.operators.conform import conform_records, keep_members
 from pedalflow.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIPS_SCHEMA, UNIFORM_COLUMNS
-from pedalflow.sources.archives import extract_members, split_records
+from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, split_records
 
 OUTPUT_PREFIX = "uniform/"
 OUTPUT_SUFFIX = ".csv.gz"
@@ -151,30 +151,42 @@ def archive_members(objects: DataFrame, scan: DataFrame) -> DataFrame:
     )
 
 
-def member_records(objects: DataFrame, archives: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Records, member summaries and errors of the given archives (lazy).
+def records_of_members(members: DataFrame, chunk_bytes: int = CHUNK_BYTES, uniform: bool = False) -> DataFrame:
+    """Records, chunk summaries and errors of member rows (lazy).
 
-    Members are spread over tasks by (archive, member), so one big archive is
-    read by as many tasks as it has members."""
+    Members are spread over tasks by (archive, member) to be inflated and cut;
+    the text chunks are spread again by (archive, member, chunk) to be parsed,
+    so neither a big archive nor a big member is read by one task."""
+    by_member = members.repartition("object_name", "member_path")
+    chunks = cut_members(by_member, chunk_bytes).repartition("object_name", "member_path", "chunk_no")
+    return split_records(chunks, uniform=uniform)
+
+
+def member_records(objects: DataFrame, archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Records, chunk summaries and errors of the given archives (lazy)."""
     content = objects.join(archives.select("object_name"), "object_name", "left_semi")
-    members = keep_members(extract_members(content, with_payload=True))
-    spread = members.repartition(partitions, "object_name", "member_path") if partitions else \
-        members.repartition("object_name", "member_path")
-    return split_records(spread)
+    return records_of_members(keep_members(extract_members(content, with_payload=True)), chunk_bytes)
+
+
+def _member_summaries(records: DataFrame) -> DataFrame:
+    """One row per member from its chunks' summary rows: layout, header width
+    and record count."""
+    return records.filter(F.col("kind") == "member").groupBy("object_name", "member_path").agg(
+        F.max("layout").alias("layout"), F.max("num_fields").alias("num_fields"),
+        F.sum("num_rows").cast("long").alias("num_rows"))
 
 
 def member_layouts(records: DataFrame) -> DataFrame:
     """Layout and header width of each member ('empty' for a zero-byte file)."""
-    return records.filter(F.col("kind") == "member").select(
+    return _member_summaries(records).select(
         F.concat_ws("::", F.col("object_name"), F.col("member_path")).alias("source_file"),
         "layout", "num_fields")
 
 
 def member_row_counts(records: DataFrame) -> DataFrame:
     """Records per readable member (layout 'A' or 'B')."""
-    return records.filter((F.col("kind") == "member") & F.col("layout").isin("A", "B")).select(
-        F.concat_ws("::", F.col("object_name"), F.col("member_path")).alias("source_file"),
-        F.col("num_rows").cast("long").alias("num_rows"))
+    return _member_summaries(records).filter(F.col("layout").isin("A", "B")).select(
+        F.concat_ws("::", F.col("object_name"), F.col("member_path")).alias("source_file"), "num_rows")
 
 
 def ok_uniform_rows(records: DataFrame) -> DataFrame:
@@ -193,7 +205,7 @@ def _archive_outcomes(records: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
-               max_archives: int | None = None, partitions: int | None = None,
+               max_archives: int | None = None, chunk_bytes: int = CHUNK_BYTES,
                earlier: DataFrame | None = None) -> DataFrame:
     """One incremental ingest run; returns the per-archive report.
 
@@ -220,15 +232,16 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
     members = extract_members(content.repartition("object_name"), with_payload=True)
     members.write.mode("overwrite").parquet(f"{run}/members")
     kept = keep_members(spark.read.parquet(f"{run}/members"))
-    spread = kept.repartition(partitions, "object_name", "member_path") if partitions else \
-        kept.repartition("object_name", "member_path")
-    split_records(spread).write.mode("overwrite").parquet(f"{run}/records")
+    records_of_members(kept, chunk_bytes).write.mode("overwrite").parquet(f"{run}/records")
     records = spark.read.parquet(f"{run}/records")
 
-    # Publish archives with no error, replacing only their own partitions.
-    rows = ok_uniform_rows(records).select(*UNIFORM_COLUMNS, "archive_key")
-    (rows.repartition("archive_key").sortWithinPartitions("archive_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Publish archives with no error, replacing only their own partitions.  Rows
+    # are spread by chunk, so a big archive is written (and later loaded) as
+    # many files; each task writes its keys one after another.
+    order = ["archive_key", "member_path", "chunk_no", "record_no"]
+    rows = (ok_uniform_rows(records).repartition("archive_key", "member_path", "chunk_no")
+            .sortWithinPartitions(*order).select(*UNIFORM_COLUMNS, "archive_key"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive_key").options(**UNIFORM_CSV_OPTIONS).option("compression", "gzip")
      .csv(store.uniform))
 
@@ -300,7 +313,7 @@ def earlier_uniform_outputs(objects: DataFrame) -> DataFrame:
         "object_name", F.col("object_name").alias("member_path"),
         F.lit("gzip").alias("codec"), F.lit(None).cast("long").alias("crc"),
         F.col("content").alias("payload"), F.lit(None).cast("string").alias("error"))
-    rows = conform_records(split_records(files, uniform=True), layouts=("U",))
+    rows = conform_records(records_of_members(files, uniform=True), layouts=("U",))
     typed = [strict_double(c).alias(c) if c in RAW_DOUBLE_COLUMNS else F.col(c) for c in UNIFORM_COLUMNS]
     return rows.select(*typed)
 

@@ -27,6 +27,8 @@ def serving(spark, rows):
 
 @pytest.fixture
 def eight(spark):
+    # Made-up daily rows with hand-computed answers: a member and a casual row
+    # on each of four dates.
     rows = []
     for d, mem, cas, t, rainy, snowy in [
         (D(2020, 1, 15), 100, 10, 20.0, False, True),

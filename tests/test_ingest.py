@@ -121,6 +121,19 @@ def test_report_and_rows_match_brute_force(spark, objects_001):
     assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
 
 
+def test_small_chunks_give_the_same_rows(spark, objects_001):
+    """Members cut into many tiny chunks parse to exactly the same rows."""
+    folder = data_dir("sf0.001")
+    objects = jobs.read_objects(spark, folder)
+    scan = I.archive_scan(objects)
+    records = I.member_records(objects, I.pending_archives(scan), chunk_bytes=64)
+    got = [tuple(r) for r in I.ok_uniform_rows(records).select(*UNIFORM_COLUMNS).collect()]
+    _, want_rows = brute_force(objects_001)
+    assert sorted(got, key=repr) == sorted(want_rows, key=repr)
+    summaries = records.filter("kind = 'member'")
+    assert summaries.count() > summaries.select("object_name", "member_path").distinct().count()
+
+
 def test_member_counts_and_layouts(spark):
     folder = data_dir("sf0.001")
     counts = {r.source_file: r.num_rows for r in jobs.member_row_counts(spark, folder).collect()}
@@ -144,7 +157,8 @@ LEGACY_HEAD = ("tripduration,starttime,stoptime,start station id,start station n
                "end station longitude,bikeid,usertype,birth year,gender\n")
 
 
-def test_hand_built_archives(spark):
+@pytest.mark.parametrize("chunk_bytes", [I.CHUNK_BYTES, 64])
+def test_hand_built_archives(spark, chunk_bytes):
     # Made-up archives covering the odd cases of the trip feed.
     a = LEGACY_HEAD + "600,2013-06-01 00:00:05,2013-06-01 00:10:05,72,Terminal Plaza,40.1,-74.0,73,B,40.2,-74.1,1,Subscriber,1966.0,1\n"
     folder_dup = LEGACY_HEAD + "1,x,y,1,a,1,1,1,b,1,1,1, CUSTOMER ,\\N,2\n"
@@ -169,7 +183,8 @@ def test_hand_built_archives(spark):
     df = spark.createDataFrame([(n, bytearray(c), len(c)) for n, c in objects],
                                "object_name string, content binary, size_bytes long")
     store = I.IngestStore(new_folder(spark, "test-ingest"))
-    report = {r.object_name: (r.status, r.num_rows) for r in I.run_ingest(spark, df, store).collect()}
+    report = {r.object_name: (r.status, r.num_rows)
+              for r in I.run_ingest(spark, df, store, chunk_bytes=chunk_bytes).collect()}
     want_report, want_rows = brute_force(objects)
     assert report == want_report
     assert report["b/bad.zip"][0] == "ERROR" and report["b/corrupt.zip"][0] == "ERROR"
@@ -197,3 +212,11 @@ def test_strict_load_fails_on_bad_number(spark):
     store = I.IngestStore(new_folder(spark, "test-strict"))
     with pytest.raises(Exception):
         I.load_raw_trips(spark, df, store, f"{store.root}/raw")
+
+
+def test_record_ends_follow_quote_parity():
+    from pedalflow.sources.archives import record_ends
+    text = b'a,"x\ny",b\nc,"q""\n",d\ne,f\n'
+    assert list(record_ends(text)) == [10, 21, 25]
+    assert record_ends(b'a,b"c\nd\n') is None  # a quote inside an unquoted field: never cut
+    assert list(record_ends(b'no end')) == []
