@@ -85,9 +85,16 @@ def kpis(sliced: DataFrame) -> DataFrame:
     return sliced.agg(*_kpi_columns())
 
 
-def kpis_by_system(sliced: DataFrame) -> DataFrame:
-    """The headline figures computed separately for each system."""
-    return sliced.filter(F.col("system").isNotNull()).groupBy("system").agg(*_kpi_columns())
+def kpis_by_system(serving: DataFrame) -> DataFrame:
+    """The headline figures of each system's default slice (all dates, every
+    known rider type).  A system present only with unknown rider types gets
+    the empty slice's row of zeros."""
+    systems = serving.filter(F.col("system").isNotNull()).select("system").distinct()
+    figures = slice_daily(serving).groupBy("system").agg(*_kpi_columns())
+    zeros = {"total_trips": F.lit(0).cast("long"), "num_days": F.lit(0).cast("long"),
+             "avg_daily_trips": F.lit(0.0), "avg_duration_min": F.lit(0.0), "avg_distance_km": F.lit(0.0)}
+    return systems.join(figures, "system", "left").select(
+        "system", *[F.coalesce(F.col(c), z).alias(c) for c, z in zeros.items()])
 
 
 def daily_totals(sliced: DataFrame) -> DataFrame:

@@ -29,7 +29,13 @@ FROM {source}{tail}
 
 
 KPIS_SQL = _kpi_select(_S)
-KPIS_BY_SYSTEM_SQL = _kpi_select(_S, "system")
+KPIS_BY_SYSTEM_SQL = f"""
+SELECT s.system, COALESCE(k.total_trips, 0) AS total_trips, COALESCE(k.num_days, 0) AS num_days,
+       COALESCE(k.avg_daily_trips, 0.0) AS avg_daily_trips, COALESCE(k.avg_duration_min, 0.0) AS avg_duration_min,
+       COALESCE(k.avg_distance_km, 0.0) AS avg_distance_km
+FROM (SELECT DISTINCT system FROM ({SERVING_SQL}) a WHERE system IS NOT NULL) s
+LEFT JOIN ({_kpi_select(_S, "system")}) k ON s.system = k.system
+"""
 
 DAILY_TOTALS_SQL = f"SELECT trip_date, CAST(sum(num_trips) AS BIGINT) AS num_trips FROM {_S} GROUP BY trip_date"
 

@@ -112,7 +112,6 @@ def _on_slice(fn):
 
 
 kpis = _on_slice(A.kpis)
-kpis_by_system = _on_slice(A.kpis_by_system)
 daily_totals = _on_slice(A.daily_totals)
 rolling_trend = _on_slice(A.rolling_trend)
 temperature_points = _on_slice(A.temperature_points)
@@ -131,6 +130,11 @@ extreme_months = _on_slice(A.extreme_months)
 dashboard_findings = _on_slice(A.dashboard_findings)
 
 
+def kpis_by_system(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of each system's default slice."""
+    return A.kpis_by_system(Layers(spark, folder).serving)
+
+
 def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Filter choices offered by the dashboard, over all serving rows."""
     return A.filter_domains(Layers(spark, folder).serving)

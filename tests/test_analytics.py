@@ -163,3 +163,12 @@ def test_peak_ties_go_to_earliest(spark):
                          (D(2020, 1, 1), "NYC", "member", 9, 1.0, 1.0, 50.0, False, False),
                          (D(2020, 1, 2), "NYC", "member", 2, 1.0, 1.0, 50.0, False, False)])
     assert A.peak_and_trough(df).first().peak_date == D(2020, 1, 1)
+
+
+def test_kpis_by_system_keeps_systems_without_known_riders(spark):
+    # Made-up rows: JC appears only with an unknown rider type.
+    df = serving(spark, [(D(2020, 1, 1), "NYC", "member", 5, 10.0, 1.0, 50.0, False, False),
+                         (D(2020, 1, 1), "JC", None, 3, 10.0, 1.0, 50.0, False, False)])
+    got = {r.system: tuple(r)[1:] for r in A.kpis_by_system(df).collect()}
+    assert got["JC"] == (0, 0, 0.0, 0.0, 0.0)
+    assert got["NYC"][:2] == (5, 1)
