@@ -164,7 +164,7 @@ def records_of_members(members: DataFrame, chunk_bytes: int = CHUNK_BYTES, unifo
 
 def member_records(objects: DataFrame, archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Records, chunk summaries and errors of the given archives (lazy)."""
-    content = objects.join(archives.select("object_name"), "object_name", "left_semi")
+    content = objects.join(archives.select("object_name"), "object_name", "left_semi").repartition("object_name")
     return records_of_members(keep_members(extract_members(content, with_payload=True)), chunk_bytes)
 
 
@@ -274,7 +274,7 @@ def published_counts(spark: SparkSession, store: IngestStore) -> DataFrame:
     """Rows published per finished archive key (0 for a finished archive that
     had no records)."""
     finished = finished_archives(spark, store).select("archive_key").distinct()
-    files = _read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
+    files = _finished_files(spark, store)
     if files is None:
         return finished.withColumn("num_rows", F.lit(0).cast("long"))
     counts = files.groupBy("archive_key").agg(F.count(F.lit(1)).alias("num_rows"))
@@ -318,12 +318,30 @@ def earlier_uniform_outputs(objects: DataFrame) -> DataFrame:
     return rows.select(*typed)
 
 
+def _finished_files(spark: SparkSession, store: IngestStore) -> DataFrame | None:
+    """Published files of the archives the manifest records as finished, with
+    their ``archive_key``.  Files under any other key (left by a run stopped
+    mid-publish) are never opened: the finished keys, one per archive and so
+    bounded by the store's listing, prune the partition folders statically."""
+    files = _read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
+    if files is None:
+        return None
+    keys = [r.archive_key for r in finished_archives(spark, store).select("archive_key").distinct().collect()]
+    return files.filter(F.col("archive_key").isin(keys))
+
+
+def published_rows(spark: SparkSession, store: IngestStore) -> DataFrame | None:
+    """Uniform rows of the archives the manifest records as finished."""
+    files = _finished_files(spark, store)
+    return None if files is None else files.select(*UNIFORM_COLUMNS)
+
+
 def load_raw_trips(spark: SparkSession, objects: DataFrame, store: IngestStore, raw_path: str) -> DataFrame:
     """Replace the raw trip table at ``raw_path`` with every uniform file: the
     ones this store published and the earlier ones already in the object store.
     Returns the stored table."""
     raw = earlier_uniform_outputs(objects)
-    published = _read_or_none(lambda: read_uniform_files(spark, store.uniform))
+    published = published_rows(spark, store)
     if published is not None:
         raw = raw.unionByName(published)
     raw.select(*UNIFORM_COLUMNS).write.mode("overwrite").parquet(raw_path)

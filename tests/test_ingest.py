@@ -220,3 +220,19 @@ def test_record_ends_follow_quote_parity():
     assert list(record_ends(text)) == [10, 21, 25]
     assert record_ends(b'a,b"c\nd\n') is None  # a quote inside an unquoted field: never cut
     assert list(record_ends(b'no end')) == []
+
+
+def test_load_ignores_unfinished_partial_output(spark):
+    # A made-up store: one finished archive, and a partial file left under the
+    # key of an archive that never finished.
+    objects = spark.createDataFrame(
+        [("b/JC-202103-trips.csv.zip", bytearray(_zip([("JC-202103-trips.csv", "ride_id,started_at\nA1,x\n")])), 1)],
+        "object_name string, content binary, size_bytes long")
+    store = I.IngestStore(new_folder(spark, "test-partial"))
+    I.run_ingest(spark, objects, store).collect()
+    partial = spark.createDataFrame([("b/never-finished",)], "archive_key string").select(
+        *[F.lit("partial").alias(c) for c in UNIFORM_COLUMNS], "archive_key")
+    (partial.write.mode("append").partitionBy("archive_key").options(**I.UNIFORM_CSV_OPTIONS)
+     .option("compression", "gzip").csv(store.uniform))
+    raw = I.load_raw_trips(spark, objects.limit(0), store, f"{store.root}/raw")
+    assert [r.ride_id for r in raw.collect()] == ["A1"]

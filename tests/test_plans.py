@@ -52,3 +52,11 @@ def test_weather_join_is_broadcast_and_scan_is_pruned(spark, sf001):
 def test_slice_filters_reach_the_daily_aggregate_not_python(spark, sf001):
     plan = _plan(Layers(spark, sf001).default_slice)
     assert "MapInArrow" not in plan and "PythonUDF" not in plan
+
+
+def test_command_line_writes_a_job_result(spark, sf001):
+    from pedalflow.__main__ import main
+    from pedalflow.plans.storage import new_folder
+    out = new_folder(spark, "test-cli")
+    main(["kpis", sf001, "--out", out])
+    assert spark.read.parquet(out).count() == 1
