@@ -60,3 +60,23 @@ def test_command_line_writes_a_job_result(spark, sf001):
     out = new_folder(spark, "test-cli")
     main(["kpis", sf001, "--out", out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_views_answer_sql(spark, sf001):
+    from pedalflow.plans.views import register_views
+    names = register_views(spark, sf001, prefix="t_")
+    assert "t_daily_summary" in names
+    total = spark.sql("SELECT sum(num_trips) AS n FROM t_daily_summary").first().n
+    assert total == spark.sql("SELECT count(*) AS n FROM t_trips_unified").first().n
+
+
+def test_serving_scan_reads_the_stored_table_once(spark, sf001):
+    from pedalflow.operators import analytics as A
+    from pedalflow.plans.storage import new_folder
+    from pedalflow.plans.views import serving_scan
+    path = new_folder(spark, "test-serving")
+    Layers(spark, sf001).serving.write.parquet(path)
+    table = serving_scan(spark, path)
+    assert A.kpis(A.slice_daily(table)).first().total_trips == A.kpis(Layers(spark, sf001).default_slice).first().total_trips
+    assert "InMemoryTableScan" in _plan(A.kpis(table))
+    table.unpersist()
