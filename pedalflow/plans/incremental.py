@@ -13,7 +13,9 @@ just the months the batch touched, reading only those months' partitions of
 overwrite).  Days outside the touched months are left as stored; days inside
 them are recomputed from every batch, so a late row updates the day it
 belongs to.  The touched months are bounded by the calendar (at most twelve a
-year), which is what makes collecting them for partition pruning safe.
+year), which is what makes collecting them for partition pruning safe.  Writes
+are rebalanced on the month columns, so a month with an outsized share of
+trips is split over several tasks rather than written by one.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def apply_batch(spark: SparkSession, store: DailyStore, raw_batch: DataFrame, ba
                 exact_median: bool = True) -> None:
     """Merge one batch of raw trip rows into the stored daily table."""
     cleaned = _with_month(trips_unified(raw_batch)).withColumn("batch_id", F.lit(batch_id))
-    (cleaned.repartition(*MONTH_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (cleaned.hint("rebalance", *MONTH_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTH_KEYS, "batch_id").parquet(store.cleaned))
     stored = spark.read.parquet(store.cleaned)
     months = _touched_months(stored.filter(F.col("batch_id") == batch_id))
@@ -69,7 +71,7 @@ def apply_batch(spark: SparkSession, store: DailyStore, raw_batch: DataFrame, ba
         return
     affected = stored.filter(_month_filter(months))
     daily = _with_month(daily_summary(affected.drop("batch_id"), exact_median=exact_median))
-    (daily.repartition(*MONTH_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (daily.hint("rebalance", *MONTH_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTH_KEYS).parquet(store.daily))
 
 

@@ -52,15 +52,17 @@ def store_cleaned_trips(spark: SparkSession, folder: str, root: str | None = Non
     """Store cleaned trips partitioned by trip year and month, replacing any
     earlier copy; returns rows stored per partition.
 
-    Rows are clustered by their partition values before the write so that each
-    task writes few files, and the counts are read from the stored table, whose
+    Rows are rebalanced on their partition values before the write: adaptive
+    execution splits a month holding an outsized share of trips over several
+    tasks and merges small months, so each task writes few files and no task
+    writes a hot month alone.  The counts are read from the stored table, whose
     partition columns let a date-sliced reader skip every other month."""
     cleaned = Layers(spark, folder).cleaned.withColumns({
         "trip_year": F.year("trip_date"),
         "trip_month": F.month("trip_date"),
     })
     path = f"{new_folder(spark, 'cleaned', root)}/trips_unified"
-    stored = replace_table(cleaned.repartition("trip_year", "trip_month"), path,
+    stored = replace_table(cleaned.hint("rebalance", "trip_year", "trip_month"), path,
                            partition_by=["trip_year", "trip_month"])
     return stored.groupBy("trip_year", "trip_month").agg(F.count(F.lit(1)).alias("num_rows")).select(
         F.col("trip_year").cast("int"), F.col("trip_month").cast("int"), "num_rows")
