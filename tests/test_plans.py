@@ -80,3 +80,26 @@ def test_serving_scan_reads_the_stored_table_once(spark, sf001):
     assert A.kpis(A.slice_daily(table)).first().total_trips == A.kpis(Layers(spark, sf001).default_slice).first().total_trips
     assert "InMemoryTableScan" in _plan(A.kpis(table))
     table.unpersist()
+
+
+def test_approx_median_rank_is_within_tolerance(spark, duck, sf001):
+    approx = jobs.approx_daily_summary(spark, sf001).select(
+        "trip_date", "system", "member_casual", "median_trip_duration_minutes").toPandas()
+    duck.register("approx_medians", approx)
+    bad = duck.execute(f"""
+        WITH t AS ({TS.TRIPS_UNIFIED_SQL}),
+        r AS (
+          SELECT a.trip_date, a.system, a.member_casual, a.median_trip_duration_minutes AS m,
+                 count(*) AS n,
+                 count(*) FILTER (WHERE t.duration_seconds / 60.0 < a.median_trip_duration_minutes - 1e-9) AS below,
+                 count(*) FILTER (WHERE t.duration_seconds / 60.0 <= a.median_trip_duration_minutes + 1e-9) AS upto,
+                 count(*) FILTER (WHERE abs(t.duration_seconds / 60.0 - a.median_trip_duration_minutes) < 1e-9) AS hits
+          FROM approx_medians a JOIN t ON t.trip_date = a.trip_date AND t.system = a.system
+               AND t.member_casual IS NOT DISTINCT FROM a.member_casual
+          GROUP BY ALL)
+        SELECT count(*) FROM r
+        WHERE hits = 0
+           OR ceil(n / 2.0) < below + 1 - greatest(1, 0.001 * n)
+           OR ceil(n / 2.0) > upto + greatest(1, 0.001 * n)
+    """).fetchall()[0][0]
+    assert bad == 0
