@@ -28,6 +28,7 @@ from pyspark.errors import AnalysisException
 
 from pedalflow.functions import archive_key
 from pedalflow.operators.conform import conform_records, keep_members
+from pedalflow.plans.storage import materialize
 from pedalflow.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIPS_SCHEMA, UNIFORM_COLUMNS
 from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, split_records
 
@@ -141,8 +142,8 @@ def archive_members(objects: DataFrame, scan: DataFrame) -> DataFrame:
     """The CSV members ingest reads from every archive of the scan that opens:
     junk skipped, month-folder duplicates dropped; an archive with an
     unreadable ZIP (outer or nested) gives no rows."""
-    archives = objects.join(scan.select("object_name"), "object_name", "left_semi")
-    members = extract_members(archives, with_payload=False)
+    archives = objects.join(scan.select("object_name"), "object_name", "left_semi").repartition("object_name")
+    members = materialize(extract_members(archives, with_payload=False), "archive-members")
     broken = members.filter(F.col("error").isNotNull()).select("object_name")
     kept = keep_members(members).filter(F.col("error").isNull())
     return kept.join(broken, "object_name", "left_anti").select(

@@ -22,7 +22,7 @@ from pedalflow.functions import file_month
 from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.plans.layers import Layers
 from pedalflow.plans.refresh import refresh
-from pedalflow.plans.storage import new_folder, replace_table
+from pedalflow.plans.storage import materialize, new_folder, replace_table
 from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS, UNIFORM_COLUMNS
 from pedalflow.sources.tables import read_objects, read_weather
 from pedalflow.streaming.daily import run_daily_stream
@@ -208,7 +208,8 @@ def _readable_records(spark: SparkSession, folder: str, pending_only: bool = Fal
     the archives an ingest run would take)."""
     objects = _objects(spark, folder)
     scan = I.archive_scan(objects)
-    records = I.member_records(objects, I.pending_archives(scan) if pending_only else scan)
+    records = materialize(I.member_records(objects, I.pending_archives(scan) if pending_only else scan),
+                          "archive-records")
     unreadable = records.filter((F.col("kind") == "error") & F.col("member_path").isNull()).select("object_name")
     return records.join(unreadable, "object_name", "left_anti")
 
