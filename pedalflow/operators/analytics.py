@@ -61,12 +61,16 @@ def slice_daily(serving: DataFrame, start_date: dt.date | str | None = None,
     return serving.filter(cond)
 
 
-def _kpi_columns() -> list[Column]:
-    total = F.coalesce(F.sum("num_trips"), F.lit(0)).cast("long")
-    days = F.count_distinct("trip_date")
+def _kpi_columns(known: Column | None = None) -> list[Column]:
+    """Headline aggregates; with ``known`` only rows where it holds count."""
+    def only(c: Column) -> Column:
+        return c if known is None else F.when(known, c)
+
+    total = F.coalesce(F.sum(only(F.col("num_trips"))), F.lit(0)).cast("long")
+    days = F.count_distinct(only(F.col("trip_date")))
 
     def weighted(col: str) -> Column:
-        num = F.coalesce(F.sum(F.col(col) * F.col("num_trips")), F.lit(0.0))
+        num = F.coalesce(F.sum(only(F.col(col) * F.col("num_trips"))), F.lit(0.0))
         return F.coalesce(F.try_divide(num, total.cast("double")), F.lit(0.0))
 
     return [
@@ -87,14 +91,10 @@ def kpis(sliced: DataFrame) -> DataFrame:
 
 def kpis_by_system(serving: DataFrame) -> DataFrame:
     """The headline figures of each system's default slice (all dates, every
-    known rider type).  A system present only with unknown rider types gets
-    the empty slice's row of zeros."""
-    systems = serving.filter(F.col("system").isNotNull()).select("system").distinct()
-    figures = slice_daily(serving).groupBy("system").agg(*_kpi_columns())
-    zeros = {"total_trips": F.lit(0).cast("long"), "num_days": F.lit(0).cast("long"),
-             "avg_daily_trips": F.lit(0.0), "avg_duration_min": F.lit(0.0), "avg_distance_km": F.lit(0.0)}
-    return systems.join(figures, "system", "left").select(
-        "system", *[F.coalesce(F.col(c), z).alias(c) for c, z in zeros.items()])
+    known rider type), in one aggregation: rows of unknown rider type only
+    make their system present, so such a system gets the empty slice's zeros."""
+    return serving.filter(F.col("system").isNotNull()).groupBy("system").agg(
+        *_kpi_columns(known=F.col("member_casual").isNotNull()))
 
 
 def daily_totals(sliced: DataFrame) -> DataFrame:

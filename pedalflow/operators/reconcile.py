@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions import first_six_digits
-from pedalflow.operators.analytics import kpis, one_row
 
 DEFAULT_TOLERANCE = 5
 # Days the published comparison checked by hand.
@@ -68,11 +67,20 @@ def reconcile_source_files(raw: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_totals(sliced: DataFrame, daily: DataFrame) -> DataFrame:
-    """The dashboard's full-range total against the daily table's total."""
-    both = one_row(
-        kpis(sliced).select(F.col("total_trips").alias("dashboard_total")),
-        daily.agg(F.coalesce(F.sum("num_trips"), F.lit(0)).cast("long").alias("daily_total")),
+def reconcile_totals(daily: DataFrame, weather: DataFrame, date_col: str = "date") -> DataFrame:
+    """The dashboard's full-range total against the daily table's total.
+
+    One pass over the daily table: the dashboard reads the joined table, where
+    each daily row appears once per weather row of its date (at least once),
+    and drops rows of unknown system or rider type; the daily total counts
+    every daily row once."""
+    per_date = weather.groupBy(F.col(date_col).alias("w_date")).agg(F.count(F.lit(1)).alias("copies"))
+    d = daily.join(per_date, F.col("trip_date") == F.col("w_date"), "left")
+    shown = F.col("system").isNotNull() & F.col("member_casual").isNotNull()
+    both = d.agg(
+        F.coalesce(F.sum(F.when(shown, F.col("num_trips") * F.coalesce(F.col("copies"), F.lit(1)))), F.lit(0))
+        .cast("long").alias("dashboard_total"),
+        F.coalesce(F.sum("num_trips"), F.lit(0)).cast("long").alias("daily_total"),
     )
     diff = F.col("daily_total") - F.col("dashboard_total")
     return both.select(

@@ -129,7 +129,15 @@ monthly_totals = _on_slice(A.monthly_totals)
 seasonal_baseline = _on_slice(A.seasonal_baseline)
 peak_and_trough = _on_slice(A.peak_and_trough)
 extreme_months = _on_slice(A.extreme_months)
-dashboard_findings = _on_slice(A.dashboard_findings)
+
+
+def dashboard_findings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The dashboard's headline findings over the default slice, as one row.
+
+    The findings read the slice five ways; the slice (one row per day, system
+    and rider type) is stored once so the trips are scanned once, not five
+    times."""
+    return A.dashboard_findings(materialize(Layers(spark, folder).default_slice, "findings-slice", root))
 
 
 def kpis_by_system(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +159,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_audit(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
-    return Q.join_audit(layers.daily, layers.serving)
+    return Q.join_audit(Layers(spark, folder).serving)
 
 
 def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +195,7 @@ def reconcile_source_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
-    return R.reconcile_totals(layers.default_slice, layers.daily)
+    return R.reconcile_totals(layers.daily, layers.weather_source)
 
 
 def reconcile_spot_days(spark: SparkSession, folder: str) -> DataFrame:

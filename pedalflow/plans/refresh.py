@@ -43,5 +43,5 @@ def refresh(spark: SparkSession, objects: DataFrame, weather_source: DataFrame,
     serving = replace_table(join_weather(daily, weather_flags(weather_source, unit=weather_unit)),
                             f"{store.root}/serving")
     counts = replace_table(stage_row_counts(raw, cleaned, daily), f"{store.root}/stage_row_counts")
-    audit = replace_table(join_audit(daily, serving), f"{store.root}/join_audit")
+    audit = replace_table(join_audit(serving), f"{store.root}/join_audit")
     return Refreshed(report, raw, daily, serving, counts, audit)

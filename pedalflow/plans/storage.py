@@ -42,13 +42,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def materialize(df: DataFrame, purpose: str, root: str | None = None) -> DataFrame:
-    """Compute ``df`` once and return it read back from shared storage, so a
-    result used several times is not recomputed and its lineage ends here:
-    ``checkpoint()`` into the session's checkpoint folder, or a written table
-    under the shared root when no checkpoint folder is set."""
+    """Compute ``df`` once and return it read back from a Parquet table in a
+    fresh folder under the shared root, so a result used several times is not
+    recomputed and its lineage ends here.  (``Dataset.checkpoint`` would
+    compute the plan twice, once to count it and once to save it.)"""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = new_folder(spark, purpose, root)
     df.write.parquet(path)
     return spark.read.parquet(path)
