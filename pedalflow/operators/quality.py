@@ -25,6 +25,26 @@ def stage_row_counts(raw: DataFrame, cleaned: DataFrame, daily: DataFrame) -> Da
         cleaned.agg(F.count(F.lit(1)).alias("cleaned")),
         daily.agg(F.count(F.lit(1)).alias("daily")),
     )
+    return _stages(counts)
+
+
+def stage_row_counts_of_raw(raw: DataFrame) -> DataFrame:
+    """``stage_row_counts`` in one pass over the raw table: cleaned rows are
+    those whose two times parse, and daily rows are their distinct (day,
+    system, rider type) keys."""
+    parsed = parse_trip_times(raw.select("started_at", "ended_at", "system", "member_casual"))
+    ok = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+    key = F.struct(F.col("start_ts").cast("date"), F.nullif(F.col("system"), F.lit("")),
+                   F.nullif(F.col("member_casual"), F.lit("")))
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(ok).alias("cleaned"),
+        F.count_distinct(F.when(ok, key)).alias("daily"),
+    )
+    return _stages(counts)
+
+
+def _stages(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(
         F.struct(F.lit("raw").alias("stage"), F.col("raw").alias("num_rows"),
                  F.lit(None).cast("long").alias("lost_rows")),

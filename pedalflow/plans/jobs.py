@@ -154,8 +154,7 @@ def filter_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
-    return Q.stage_row_counts(layers.raw, layers.cleaned, layers.daily)
+    return Q.stage_row_counts_of_raw(Layers(spark, folder).raw)
 
 
 def join_audit(spark: SparkSession, folder: str) -> DataFrame:
