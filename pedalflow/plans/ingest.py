@@ -7,6 +7,11 @@ Layout of an ingest store (a shared folder)::
     <store>/manifest/                                 one row per finished archive
     <store>/runs/<run>/members, records               staged work of one run
 
+Lists of archives (to read, failed, unreadable) are broadcast when joined with
+records or archive bytes: they hold one name per archive, so their size is
+bounded by the store listing, and broadcasting them keeps a large archive's
+records from being shuffled into one task.
+
 An archive is all or nothing.  Each run stages its extracted members and
 records as tables first (so a lost executor only repeats its own task, and the
 Python steps never run twice), publishes the uniform rows of archives with no
@@ -142,9 +147,10 @@ def archive_members(objects: DataFrame, scan: DataFrame) -> DataFrame:
     """The CSV members ingest reads from every archive of the scan that opens:
     junk skipped, month-folder duplicates dropped; an archive with an
     unreadable ZIP (outer or nested) gives no rows."""
-    archives = objects.join(scan.select("object_name"), "object_name", "left_semi").repartition("object_name")
+    archives = objects.join(F.broadcast(scan.select("object_name")), "object_name", "left_semi") \
+        .repartition("object_name")
     members = materialize(extract_members(archives, with_payload=False), "archive-members")
-    broken = members.filter(F.col("error").isNotNull()).select("object_name")
+    broken = F.broadcast(members.filter(F.col("error").isNotNull()).select("object_name").distinct())
     kept = keep_members(members).filter(F.col("error").isNull())
     return kept.join(broken, "object_name", "left_anti").select(
         "object_name", "member_path",
@@ -165,7 +171,8 @@ def records_of_members(members: DataFrame, chunk_bytes: int = CHUNK_BYTES, unifo
 
 def member_records(objects: DataFrame, archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Records, chunk summaries and errors of the given archives (lazy)."""
-    content = objects.join(archives.select("object_name"), "object_name", "left_semi").repartition("object_name")
+    content = objects.join(F.broadcast(archives.select("object_name")), "object_name", "left_semi") \
+        .repartition("object_name")
     return records_of_members(keep_members(extract_members(content, with_payload=True)), chunk_bytes)
 
 
@@ -192,7 +199,7 @@ def member_row_counts(records: DataFrame) -> DataFrame:
 
 def ok_uniform_rows(records: DataFrame) -> DataFrame:
     """Uniform rows of every archive that has no error, with its ``archive_key``."""
-    failed = records.filter(F.col("kind") == "error").select("object_name")
+    failed = F.broadcast(records.filter(F.col("kind") == "error").select("object_name").distinct())
     good = records.join(failed, "object_name", "left_anti")
     return conform_records(good).withColumn("archive_key", archive_key(F.col("object_name")))
 
@@ -229,7 +236,7 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
 
     # Stage the Python work once: members (compressed bytes), then records.
     # Archives are spread by name so each task opens few of them.
-    content = objects.join(todo.select("object_name"), "object_name", "left_semi")
+    content = objects.join(F.broadcast(todo.select("object_name")), "object_name", "left_semi")
     members = extract_members(content.repartition("object_name"), with_payload=True)
     members.write.mode("overwrite").parquet(f"{run}/members")
     kept = keep_members(spark.read.parquet(f"{run}/members"))

@@ -217,7 +217,8 @@ def _readable_records(spark: SparkSession, folder: str, pending_only: bool = Fal
     records = materialize(I.member_records(objects, I.pending_archives(scan) if pending_only else scan),
                           "archive-records")
     unreadable = records.filter((F.col("kind") == "error") & F.col("member_path").isNull()).select("object_name")
-    return records.join(unreadable, "object_name", "left_anti")
+    # One name per archive: bounded by the store listing, so safe to broadcast.
+    return records.join(F.broadcast(unreadable.distinct()), "object_name", "left_anti")
 
 
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
