@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame steps: cleaning, roll-up, weather, conforming,
+analytics, audits and reconciliation."""

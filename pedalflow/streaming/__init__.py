@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: archive ingest as objects are listed, and the
+daily table kept current as trips arrive."""
