@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files pedalflow.zip -m pedalflow JOB INPUT_FOLDER [--out PATH] [--show N]
+    spark-submit --py-files pedalflow.zip pedalflow/__main__.py JOB INPUT_FOLDER [--out PATH] [--show N]
+    python -m pedalflow JOB INPUT_FOLDER [--out PATH] [--show N]
 
 ``JOB`` is the name of a function in ``pedalflow.plans.jobs`` (for example
 ``full_refresh`` or ``dashboard_findings``); ``INPUT_FOLDER`` holds the input
