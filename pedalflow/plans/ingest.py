@@ -6,6 +6,7 @@ Layout of an ingest store (a shared folder)::
     <store>/uniform/archive_key=<key>/part-*.csv.gz   published uniform rows
     <store>/manifest/                                 one row per finished archive
     <store>/runs/<run>/members, records               staged work of one run
+    <store>/runs/<run>/errors                         why each failed archive failed
 
 Lists of archives (to read, failed, unreadable) are broadcast when joined with
 records or archive bytes: they hold one name per archive, so their size is
@@ -253,6 +254,11 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
      .partitionBy("archive_key").options(**UNIFORM_CSV_OPTIONS).option("compression", "gzip")
      .csv(store.uniform))
 
+    # Why each failed archive failed, for whoever fixes the source.
+    records.filter(F.col("kind") == "error").select(
+        "object_name", "member_path", "error", F.lit(run_id).alias("run_id")
+    ).write.mode("overwrite").parquet(f"{run}/errors")
+
     outcomes = _archive_outcomes(records)
     done = (
         todo.join(outcomes, "object_name", "left")
@@ -278,6 +284,13 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
         "num_rows", F.when(F.col("status") == "OK", F.coalesce(F.col("num_rows"), F.lit(0))).cast("long"))
 
 
+def run_errors(spark: SparkSession, store: IngestStore) -> DataFrame | None:
+    """Failure reasons recorded by every run of the store (archive, member,
+    reason, run), or None before the first run."""
+    return _read_or_none(lambda: spark.read.option("recursiveFileLookup", "true")
+                         .parquet(f"{store.root}/runs/*/errors"))
+
+
 def published_counts(spark: SparkSession, store: IngestStore) -> DataFrame:
     """Rows published per finished archive key (0 for a finished archive that
     had no records)."""

@@ -236,3 +236,16 @@ def test_load_ignores_unfinished_partial_output(spark):
      .option("compression", "gzip").csv(store.uniform))
     raw = I.load_raw_trips(spark, objects.limit(0), store, f"{store.root}/raw")
     assert [r.ride_id for r in raw.collect()] == ["A1"]
+
+
+def test_failed_archives_record_their_reason(spark):
+    # Made-up archives: one with an unknown header, one that is not a ZIP.
+    objects = spark.createDataFrame(
+        [("b/bad.zip", bytearray(_zip([("odd.csv", "Trip Duration,Start Time\n1,2\n")])), 1),
+         ("b/corrupt.zip", bytearray(b"PK\x03\x04 truncated"), 1)],
+        "object_name string, content binary, size_bytes long")
+    store = I.IngestStore(new_folder(spark, "test-errors"))
+    I.run_ingest(spark, objects, store).collect()
+    reasons = {r.object_name: r.error for r in I.run_errors(spark, store).collect()}
+    assert "unrecognized header" in reasons["b/bad.zip"]
+    assert "BadZipFile" in reasons["b/corrupt.zip"]
