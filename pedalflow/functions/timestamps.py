@@ -62,8 +62,10 @@ def parse_stripped(t: Column) -> Column:
 
     The cast keeps the wall-clock reading as is, cuts fractions to
     microseconds, and gives NULL for an impossible date or time (February 30,
-    hour 24, second 60) in any session zone."""
-    return iso_text(t).try_cast("timestamp_ntz")
+    hour 24, second 60) in any session zone.  Year 0 also gives NULL: calendar
+    dates start at year 1."""
+    ts = iso_text(t).try_cast("timestamp_ntz")
+    return F.when(F.year(ts) >= 1, ts)
 
 
 def parse_wall_clock(text: Column) -> Column:

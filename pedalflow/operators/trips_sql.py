@@ -31,14 +31,17 @@ def _parse_time(col: str) -> str:
     def ok(h, s) -> str:
         return f"(CAST({h} AS INTEGER) < 24 AND CAST({s} AS INTEGER) < 60)"
 
+    def year_ok(y) -> str:
+        return f"CAST({y} AS INTEGER) >= 1"
+
     return f"""COALESCE(
-      CASE WHEN regexp_full_match({t}, '{iso}') AND {ok(g(iso, 4), g(iso, 6))}
+      CASE WHEN regexp_full_match({t}, '{iso}') AND {ok(g(iso, 4), g(iso, 6))} AND {year_ok(g(iso, 1))}
            THEN try_cast({iso_text(g(iso, 1), g(iso, 2), g(iso, 3), g(iso, 4), g(iso, 5), g(iso, 6), g(iso, 8))}
                 AS TIMESTAMP) END,
-      CASE WHEN regexp_full_match({t}, '{uss}') AND {ok(g(uss, 4), g(uss, 6))}
+      CASE WHEN regexp_full_match({t}, '{uss}') AND {ok(g(uss, 4), g(uss, 6))} AND {year_ok(g(uss, 3))}
            THEN try_cast({iso_text(g(uss, 3), g(uss, 1), g(uss, 2), g(uss, 4), g(uss, 5), g(uss, 6), "''")}
                 AS TIMESTAMP) END,
-      CASE WHEN regexp_full_match({t}, '{usm}') AND {ok(g(usm, 4), "'0'")}
+      CASE WHEN regexp_full_match({t}, '{usm}') AND {ok(g(usm, 4), "'0'")} AND {year_ok(g(usm, 3))}
            THEN try_cast({iso_text(g(usm, 3), g(usm, 1), g(usm, 2), g(usm, 4), g(usm, 5), "'00'", "''")}
                 AS TIMESTAMP) END)"""
 
