@@ -36,11 +36,13 @@ def trips_unified(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).cleaned
 
 
-def daily_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The daily roll-up with an exact lower median, stored (replacing any
-    earlier copy) and read back."""
+def daily_summary(spark: SparkSession, folder: str, root: str | None = None,
+                  path: str | None = None) -> DataFrame:
+    """The daily roll-up with an exact lower median, stored at ``path``
+    (replacing any earlier copy; a fresh folder when omitted) and read back."""
     daily = Layers(spark, folder).daily
-    return replace_table(daily, f"{new_folder(spark, 'daily', root)}/daily_summary").select(*DAILY_COLUMNS)
+    target = path or f"{new_folder(spark, 'daily', root)}/daily_summary"
+    return replace_table(daily, target).select(*DAILY_COLUMNS)
 
 
 def approx_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,8 @@ def approx_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder, exact_median=False).daily
 
 
-def store_cleaned_trips(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def store_cleaned_trips(spark: SparkSession, folder: str, root: str | None = None,
+                        path: str | None = None) -> DataFrame:
     """Store cleaned trips partitioned by trip year and month, replacing any
     earlier copy; returns rows stored per partition.
 
@@ -61,18 +64,20 @@ def store_cleaned_trips(spark: SparkSession, folder: str, root: str | None = Non
         "trip_year": F.year("trip_date"),
         "trip_month": F.month("trip_date"),
     })
-    path = f"{new_folder(spark, 'cleaned', root)}/trips_unified"
+    path = path or f"{new_folder(spark, 'cleaned', root)}/trips_unified"
     stored = replace_table(cleaned.hint("rebalance", "trip_year", "trip_month"), path,
                            partition_by=["trip_year", "trip_month"])
     return stored.groupBy("trip_year", "trip_month").agg(F.count(F.lit(1)).alias("num_rows")).select(
         F.col("trip_year").cast("int"), F.col("trip_month").cast("int"), "num_rows")
 
 
-def daily_weather_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Join the daily table to weather and store the serving table.  The join
-    audit over the stored tables is ``join_audit``."""
+def daily_weather_build(spark: SparkSession, folder: str, root: str | None = None,
+                        path: str | None = None) -> DataFrame:
+    """Join the daily table to weather and store the serving table under
+    ``path`` (replacing earlier copies; a fresh folder when omitted).  The
+    join audit over the stored tables is ``join_audit``."""
     layers = Layers(spark, folder)
-    base = new_folder(spark, "serving", root)
+    base = path or new_folder(spark, "serving", root)
     daily = replace_table(layers.daily, f"{base}/daily_summary")
     serving = join_weather(daily, layers.weather)
     return replace_table(serving, f"{base}/serving").select(*SERVING_COLUMNS)

@@ -34,7 +34,9 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` to ``path`` as Parquet, replacing what was there, and return
     the stored table read back (so later steps start from the stored files and
     the lineage ends here)."""
-    writer = df.write.mode("overwrite")
+    # Static overwrite whatever the session says: the whole table is replaced,
+    # so no partition of an earlier copy survives.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -103,3 +103,14 @@ def test_approx_median_rank_is_within_tolerance(spark, duck, sf001):
            OR ceil(n / 2.0) > upto + greatest(1, 0.001 * n)
     """).fetchall()[0][0]
     assert bad == 0
+
+
+def test_storing_again_replaces(spark, sf001):
+    from pedalflow.plans.storage import new_folder
+    path = new_folder(spark, "test-replace")
+    first = {(r.trip_year, r.trip_month): r.num_rows for r in jobs.store_cleaned_trips(spark, sf001, path=path).collect()}
+    again = {(r.trip_year, r.trip_month): r.num_rows for r in jobs.store_cleaned_trips(spark, sf001, path=path).collect()}
+    assert first == again
+    daily_path = new_folder(spark, "test-replace-daily")
+    n = jobs.daily_summary(spark, sf001, path=daily_path).count()
+    assert jobs.daily_summary(spark, sf001, path=daily_path).count() == n
