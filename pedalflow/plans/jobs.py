@@ -267,25 +267,31 @@ def archive_uniform_rows(spark: SparkSession, folder: str) -> DataFrame:
     return I.ok_uniform_rows(_readable_records(spark, folder, pending_only=True)).select(*UNIFORM_COLUMNS)
 
 
-def archive_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """One ingest run into a fresh store; the per-archive report."""
-    store = I.IngestStore(new_folder(spark, "ingest", root))
+def archive_ingest(spark: SparkSession, folder: str, root: str | None = None,
+                   store_path: str | None = None) -> DataFrame:
+    """One ingest run; the per-archive report.  With ``store_path`` the run
+    continues that store (finished archives are skipped, failed ones retried);
+    otherwise it starts a fresh one."""
+    store = I.IngestStore(store_path or new_folder(spark, "ingest", root))
     return I.run_ingest(spark, _objects(spark, folder), store)
 
 
-def raw_trips_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def raw_trips_load(spark: SparkSession, folder: str, root: str | None = None,
+                   store_path: str | None = None) -> DataFrame:
     """Ingest the archives, then replace the raw trip table from every uniform
     file; rows loaded per source file."""
-    store = I.IngestStore(new_folder(spark, "ingest", root))
+    store = I.IngestStore(store_path or new_folder(spark, "ingest", root))
     objects = _objects(spark, folder)
     I.run_ingest(spark, objects, store)
     raw = I.load_raw_trips(spark, objects, store, f"{store.root}/raw_trips")
     return raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("num_rows"))
 
 
-def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Archives in the store to the stored serving table; the serving rows."""
-    store = I.IngestStore(new_folder(spark, "refresh", root))
+def full_refresh(spark: SparkSession, folder: str, root: str | None = None,
+                 store_path: str | None = None) -> DataFrame:
+    """Archives in the store to the stored serving table; the serving rows.
+    With ``store_path`` a stopped refresh resumes where it left off."""
+    store = I.IngestStore(store_path or new_folder(spark, "refresh", root))
     return refresh(spark, _objects(spark, folder), read_weather(spark, folder), store).serving
 
 

@@ -249,3 +249,13 @@ def test_failed_archives_record_their_reason(spark):
     reasons = {r.object_name: r.error for r in I.run_errors(spark, store).collect()}
     assert "unrecognized header" in reasons["b/bad.zip"]
     assert "BadZipFile" in reasons["b/corrupt.zip"]
+
+
+def test_second_run_on_a_store_skips_finished_and_retries_failed(spark):
+    folder = data_dir("sf0.001")
+    store_path = new_folder(spark, "test-rerun")
+    first = {r.object_name: r.status for r in jobs.archive_ingest(spark, folder, store_path=store_path).collect()}
+    second = {r.object_name: r.status for r in jobs.archive_ingest(spark, folder, store_path=store_path).collect()}
+    assert {n for n, s in first.items() if s == "OK"} <= {n for n, s in second.items() if s == "SKIP"}
+    assert {n for n, s in first.items() if s == "ERROR"} == {n for n, s in second.items() if s == "ERROR"}
+    assert "OK" not in second.values()
