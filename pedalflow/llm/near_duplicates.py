@@ -10,17 +10,14 @@ and full shingle sets confirm it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm.components import components
-from pedalflow.llm.grouping import Forest, groups
-from pedalflow.llm.tables import read_table, store
-from pedalflow.llm.text_hash import distinct, hash_words, mix, shingles, slices
+from pedalflow.llm.grouping import Forest
+from pedalflow.llm.similar_texts import alike, group_similar
+from pedalflow.llm.tables import read_table
+from pedalflow.llm.text_hash import mix
 
 U = np.uint64
 REGISTERS = 256
@@ -31,7 +28,6 @@ BANDS = REGISTERS // ROWS
 SIMILARITY = 80  # per cent
 # Four standard errors of the estimate from 256 registers at the threshold.
 MARGIN = 0.1
-GROUP_DOCUMENTS = 4000
 _STEP = U(0x9E3779B97F4A7C15)
 
 
@@ -90,28 +86,11 @@ def likely_similarity(more: np.ndarray, less: np.ndarray, size: int, sizes: np.n
     return (b - np.sqrt(np.maximum(b * b - 4 * a * same * u * v, 0))) / (2 * a)
 
 
-def _signatures(documents: DataFrame, words: int) -> DataFrame:
-    """Per row: the set's size, a fingerprint of it, and a hash of each band."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, at, _, _ = hash_words(batch.column("text"))
-            values, at = shingles(hashes, at, words)
-            counts = np.diff(at)
-            some = counts > 0
-            registers = sketches(values, at)[:, : BANDS * ROWS].reshape(len(counts), BANDS, ROWS).astype(np.uint64)
-            place = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64).reshape(BANDS, ROWS))
-            bands = mix((mix(registers + place) * place).sum(axis=2, dtype=np.uint64))[some]
-            sums = [np.concatenate([[0], np.cumsum(mix(values ^ U(salt)))]).astype(np.uint64) for salt in (1, 2)]
-            prints = [pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64), mask=~some) for s in sums]
-            offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(counts.astype(np.int64)), *prints,
-                pa.ListArray.from_arrays(offsets, bands.reshape(-1).view(np.int64))],
-                ["doc_id", "n_shingles", "print1", "print2", "bands"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, print1 long, print2 long, bands array<long>")
+def sketch_bands(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash for each band of ROWS registers."""
+    registers = sketches(values, at)[:, : BANDS * ROWS].reshape(len(at) - 1, BANDS, ROWS).astype(np.uint64)
+    place = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64).reshape(BANDS, ROWS))
+    return mix((mix(registers + place) * place).sum(axis=2, dtype=np.uint64))
 
 
 def _pairs(registers: np.ndarray, counts: np.ndarray, i: int, others: np.ndarray, similarity: int) -> np.ndarray:
@@ -122,35 +101,16 @@ def _pairs(registers: np.ndarray, counts: np.ndarray, i: int, others: np.ndarray
     return others[near][np.argsort(-likely[near])]
 
 
-def _confirmed(values: np.ndarray, at: np.ndarray, i: int, others: np.ndarray, similarity: int) -> np.ndarray:
-    """Those of ``others`` whose full sets are similar enough to that of ``i``."""
-    mine = values[at[i]: at[i + 1]]
-    theirs = [values[at[j]: at[j + 1]] for j in others]
-    every, ends = np.concatenate(theirs), np.cumsum([len(x) for x in theirs])
-    place = np.minimum(np.searchsorted(mine, every), len(mine) - 1)
-    shared = np.diff(np.concatenate([[0], np.cumsum(mine[place] == every)[ends - 1]]))
-    return others[100 * shared >= similarity * (len(mine) + np.diff(np.concatenate([[0], ends])) - shared)]
-
-
-def links_within(texts: pa.Array, part: np.ndarray, words: int, similarity: int) -> list[tuple[int, int]]:
-    """Links that connect all similar texts of a group; pairs already connected
-    through others are left out.  Texts of different parts, if there are two, are
-    compared, and those of one part only where it is alone."""
-    hashed, registers = [], []
-    table = pa.RecordBatch.from_arrays([texts], ["text"])
-    for batch in slices(iter([table])):
-        hashes, at, _, _ = hash_words(batch.column("text"))
-        values, at = shingles(hashes, at, words)
-        registers.append(sketches(values, at))
-        hashed += [values[a:b] for a, b in zip(at, at[1:])]
-    registers, counts = np.concatenate(registers), np.array([len(x) for x in hashed])
-    values, at = np.concatenate(hashed), np.concatenate([[0], np.cumsum(counts)])
-    forest, links, two = Forest(len(counts)), [], part.min() != part.max()
+def links_within(values: np.ndarray, at: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets of a group; pairs already connected
+    through others are left out."""
+    registers, counts = sketches(values, at), np.diff(at)
+    forest, links = Forest(len(counts)), []
     for i in range(1, len(counts)):
-        others = np.flatnonzero((forest.label[:i] != forest.label[i]) & ((part[:i] != part[i]) if two else True))
+        others = np.flatnonzero(forest.label[:i] != forest.label[i])
         others = _pairs(registers, counts, i, others, similarity)
         while len(others):
-            for j in _confirmed(values, at, i, others[:32], similarity):
+            for j in alike(values, at, i, others[:32], similarity):
                 if forest.link(i, int(j)):
                     links.append((i, int(j)))
             others = others[32:]
@@ -158,59 +118,18 @@ def links_within(texts: pa.Array, part: np.ndarray, words: int, similarity: int)
     return links
 
 
-def _confirm(members: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Links (a, b) between the similar ones of ``members`` (doc_id, text, group,
-    one, other, part), group by group."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, ["group", "one", "other"]):
-            texts, ids = group["text"].combine_chunks(), np.asarray(group["doc_id"])
-            if links := links_within(texts, np.asarray(group["part"]), words, similarity):
-                a, b = np.array(links).T
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
-
-    return (members.repartition("group", "one", "other").sortWithinPartitions("group", "one", "other", "doc_id")
-            .mapInArrow(search, "a long, b long"))
-
-
-def near_duplicates(documents: DataFrame, words: int = 4, similarity: int = SIMILARITY,
-                    group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` (the smallest doc_id that
-    links reach) and ``kept`` (whether that is its own).
+def near_duplicates(documents: DataFrame, words: int = 4, similarity: int = SIMILARITY) -> DataFrame:
+    """Per document (doc_id, text): ``n_shingles``, ``component_id`` (the smallest
+    doc_id that links reach) and ``kept`` (whether that is its own).
 
     Documents are linked if their sets of ``words``-word shingles are at least
-    ``similarity`` per cent alike; texts with fewer words count as one shingle, and
-    those without words (or null) are linked with nothing.  Equal sets are compared
-    once.  A candidate group of more than ``group_documents`` is cut into parts of
-    which any two are compared in one task, so that no task holds more than about
-    two parts and no pair is missed.  ``doc_id`` names a document: rows without one are
-    left out, and of rows that repeat one, one is taken.  Other columns are ignored.
+    ``similarity`` per cent alike.  ``group_similar`` says what becomes of short,
+    empty and null texts, and of null and repeated ids.  Other columns are ignored.
     """
-    documents = documents.filter("doc_id is not null").select("doc_id", "text")
-    signed = store(_signatures(documents, words), "signatures")
-    same = ["n_shingles", "print1", "print2"]
-    first = signed.filter("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first"))
-    classes = store(signed.select("doc_id", *same).join(first, same, "left").groupBy("doc_id").agg(
-        F.min("n_shingles").alias("n_shingles"), F.min(F.coalesce("first", "doc_id")).alias("first")), "classes")
-    leaders = classes.filter("doc_id = first and n_shingles > 0").select("doc_id")
-
-    met = signed.join(leaders, "doc_id").select("doc_id", F.posexplode("bands").alias("band", "value"))
-    smallest = F.min("doc_id").over(Window.partitionBy("band", "value"))
-    candidates = components(met.select(F.col("doc_id").alias("a"), smallest.alias("b")))
-
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / group_documents).cast("int").alias("parts"))
-    parts = candidates.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = parts.withColumn("with", F.explode(others)).select(
-        F.col("id").alias("doc_id"), F.col("component").alias("group"), "part",
-        F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"))
-    texts = documents.join(candidates.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = _confirm(texts.join(placed, "doc_id"), words, similarity)
-
-    found = components(links)
-    return classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id"))
+    links = lambda values, at: links_within(values, at, similarity)
+    found = group_similar(documents.select(F.col("doc_id").alias("id"), "text"), words, sketch_bands, links)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
