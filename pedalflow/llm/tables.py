@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalflow.plans.storage import new_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new folder under ``spark.checkpoint.dir``,
-    which all executors share, and read it back: it is computed once, and a lost
+    """Write ``df`` as Parquet into a new folder that all
+    executors share, and read it back: it is computed once, and a lost
     executor repeats only the work since then."""
-    spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    path = f"{root.rstrip('/')}/pedalflow-llm/{purpose}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
