@@ -102,19 +102,16 @@ def repeated_trip_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def join_audit(serving: DataFrame) -> DataFrame:
+def join_audit(daily: DataFrame, serving: DataFrame) -> DataFrame:
     """Whether the weather join kept the daily row count, and how many joined
     rows carry a temperature (not the number of matched keys).
 
-    One pass over the joined table: the daily rows are its distinct (day,
-    system, rider type) keys, since the daily table has one row per key and
-    the left join keeps every one of them."""
-    key = F.struct("trip_date", "system", "member_casual")
-    counts = serving.agg(
-        F.count_distinct(key).alias("daily_rows"),
-        F.count(F.lit(1)).alias("joined_rows"),
-        F.count("tavg_f").alias("rows_with_temp"),
-    )
+    Each table is counted for itself, so rows that the join lost or repeated show."""
+    nothing = F.lit(0).cast("long")
+    before = daily.agg(F.count(F.lit(1)).alias("daily_rows"), nothing.alias("joined_rows"), nothing.alias("rows_with_temp"))
+    after = serving.agg(nothing.alias("daily_rows"), F.count(F.lit(1)).alias("joined_rows"),
+                        F.count("tavg_f").alias("rows_with_temp"))
+    counts = before.union(after).agg(*[F.sum(c).alias(c) for c in before.columns])
     return counts.select(
         "daily_rows", "joined_rows",
         F.when(F.col("daily_rows") == F.col("joined_rows"), F.lit("MATCH")).otherwise(F.lit("MISMATCH"))

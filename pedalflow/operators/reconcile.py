@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.operators.analytics import kpis, slice_daily
+
 from pedalflow.functions import first_six_digits
 
 DEFAULT_TOLERANCE = 5
@@ -56,7 +58,7 @@ def reconcile_source_files(raw: DataFrame, peer: DataFrame) -> DataFrame:
         F.sum("num_trips").cast("long").alias("their_rows"))
     j = ours.join(theirs, "file", "full_outer")
     o, t = F.col("our_rows"), F.col("their_rows")
-    chunk = F.nullif(F.regexp_extract(F.col("file"), r"_(\d+)$", 1), F.lit("")).cast("int")
+    chunk = F.nullif(F.regexp_extract(F.col("file"), r"_(\d+)$", 1), F.lit("")).try_cast("int")
     return j.select(
         "file",
         first_six_digits(F.col("file")).alias("file_month"),
@@ -67,21 +69,12 @@ def reconcile_source_files(raw: DataFrame, peer: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_totals(daily: DataFrame, weather: DataFrame, date_col: str = "date") -> DataFrame:
-    """The dashboard's full-range total against the daily table's total.
-
-    One pass over the daily table: the dashboard reads the joined table, where
-    each daily row appears once per weather row of its date (at least once),
-    and drops rows of unknown system or rider type; the daily total counts
-    every daily row once."""
-    per_date = weather.groupBy(F.col(date_col).alias("w_date")).agg(F.count(F.lit(1)).alias("copies"))
-    d = daily.join(per_date, F.col("trip_date") == F.col("w_date"), "left")
-    shown = F.col("system").isNotNull() & F.col("member_casual").isNotNull()
-    both = d.agg(
-        F.coalesce(F.sum(F.when(shown, F.col("num_trips") * F.coalesce(F.col("copies"), F.lit(1)))), F.lit(0))
-        .cast("long").alias("dashboard_total"),
-        F.coalesce(F.sum("num_trips"), F.lit(0)).cast("long").alias("daily_total"),
-    )
+def reconcile_totals(daily: DataFrame, serving: DataFrame) -> DataFrame:
+    """The dashboard's full-range total, as its headline figures give it, against
+    the daily table's total."""
+    shown = kpis(slice_daily(serving)).select(F.col("total_trips").alias("dashboard_total"), F.lit(0).cast("long").alias("daily_total"))
+    whole = daily.agg(F.lit(0).cast("long").alias("dashboard_total"), F.coalesce(F.sum("num_trips"), F.lit(0)).cast("long").alias("daily_total"))
+    both = shown.union(whole).agg(*[F.sum(c).alias(c) for c in shown.columns])
     diff = F.col("daily_total") - F.col("dashboard_total")
     return both.select(
         "dashboard_total", "daily_total", diff.alias("difference"),

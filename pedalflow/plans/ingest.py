@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from pedalflow.functions import archive_key
-from pedalflow.operators.conform import conform_records, keep_members
+from pedalflow.operators.conform import conform_records
 from pedalflow.plans.storage import materialize
 from pedalflow.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIPS_SCHEMA, UNIFORM_COLUMNS
 from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, split_records
@@ -152,7 +152,7 @@ def archive_members(objects: DataFrame, scan: DataFrame) -> DataFrame:
         .repartition("object_name")
     members = materialize(extract_members(archives, with_payload=False), "archive-members")
     broken = F.broadcast(members.filter(F.col("error").isNotNull()).select("object_name").distinct())
-    kept = keep_members(members).filter(F.col("error").isNull())
+    kept = members.filter(F.col("error").isNull())
     return kept.join(broken, "object_name", "left_anti").select(
         "object_name", "member_path",
         F.concat_ws("::", F.col("object_name"), F.col("member_path")).alias("source_file"),
@@ -174,7 +174,7 @@ def member_records(objects: DataFrame, archives: DataFrame, chunk_bytes: int = C
     """Records, chunk summaries and errors of the given archives (lazy)."""
     content = objects.join(F.broadcast(archives.select("object_name")), "object_name", "left_semi") \
         .repartition("object_name")
-    return records_of_members(keep_members(extract_members(content, with_payload=True)), chunk_bytes)
+    return records_of_members(extract_members(content, with_payload=True), chunk_bytes)
 
 
 def _member_summaries(records: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
     content = objects.join(F.broadcast(todo.select("object_name")), "object_name", "left_semi")
     members = extract_members(content.repartition("object_name"), with_payload=True)
     members.write.mode("overwrite").parquet(f"{run}/members")
-    kept = keep_members(spark.read.parquet(f"{run}/members"))
+    kept = spark.read.parquet(f"{run}/members")
     records_of_members(kept, chunk_bytes).write.mode("overwrite").parquet(f"{run}/records")
     records = spark.read.parquet(f"{run}/records")
 

@@ -24,7 +24,7 @@ from pedalflow.plans.layers import Layers
 from pedalflow.plans.refresh import refresh
 from pedalflow.plans.storage import materialize, new_folder, replace_table
 from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS, UNIFORM_COLUMNS
-from pedalflow.sources.tables import read_objects, read_weather
+from pedalflow.sources.tables import read_objects, read_table, read_weather, stream_path
 from pedalflow.streaming.daily import run_daily_stream
 from pedalflow.streaming.ingest import run_ingest_stream
 
@@ -90,7 +90,7 @@ def weather_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspect_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The weather source's columns and SQL types, in order."""
-    return inspect_columns(Layers(spark, folder).weather_source)
+    return inspect_columns(read_table(spark, folder, "weather_daily"))
 
 
 def inspect_weather_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,8 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.join_audit(Layers(spark, folder).serving)
+    layers = Layers(spark, folder)
+    return Q.join_audit(layers.daily, layers.serving)
 
 
 def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +200,7 @@ def reconcile_source_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
-    return R.reconcile_totals(layers.daily, layers.weather_source)
+    return R.reconcile_totals(layers.daily, layers.serving)
 
 
 def reconcile_spot_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,15 +314,19 @@ def daily_summary_incremental(spark: SparkSession, folder: str, root: str | None
     return read_daily(spark, store)
 
 
-def streaming_daily_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Raw trips consumed as a stream into the stored daily table."""
+def streaming_daily_summary(spark: SparkSession, folder: str, root: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Raw trips consumed as a stream into the stored daily table, so many files at
+    a time (all that are there when omitted)."""
     base = new_folder(spark, "daily-stream", root)
-    return run_daily_stream(spark, folder, DailyStore(f"{base}/store"), f"{base}/checkpoint",
-                            file_glob="raw_trips.parquet")
+    return run_daily_stream(spark, stream_path(folder, "raw_trips"), DailyStore(f"{base}/store"),
+                            f"{base}/checkpoint", files_per_batch)
 
 
-def streaming_archive_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The store listing consumed as a stream of new objects, each batch ingested."""
+def streaming_archive_ingest(spark: SparkSession, folder: str, root: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """The store listing consumed as a stream of new objects, so many listing files
+    at a time (all that are there when omitted), each batch ingested."""
     base = new_folder(spark, "ingest-stream", root)
-    return run_ingest_stream(spark, folder, I.IngestStore(f"{base}/store"), f"{base}/checkpoint",
-                             file_glob="bucket_objects.parquet")
+    return run_ingest_stream(spark, stream_path(folder, "bucket_objects"), I.IngestStore(f"{base}/store"),
+                             f"{base}/checkpoint", files_per_batch)

@@ -17,12 +17,11 @@ from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.schemas import RAW_TRIPS_SCHEMA
 
 
-def raw_trip_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
-                    file_glob: str | None = None) -> DataFrame:
+def raw_trip_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw trip rows from Parquet files landing under ``path``, in file order."""
-    reader = spark.readStream.schema(RAW_TRIPS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(RAW_TRIPS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
@@ -40,8 +39,8 @@ def start_daily_stream(stream: DataFrame, store: DailyStore, checkpoint: str,
 
 
 def run_daily_stream(spark: SparkSession, path: str, store: DailyStore, checkpoint: str,
-                     file_glob: str | None = None) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Consume everything available under ``path`` and return the stored daily table."""
-    query = start_daily_stream(raw_trip_stream(spark, path, file_glob=file_glob), store, checkpoint)
+    query = start_daily_stream(raw_trip_stream(spark, path, files_per_batch), store, checkpoint)
     query.awaitTermination()
     return read_daily(spark, store)

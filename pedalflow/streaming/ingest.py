@@ -35,12 +35,11 @@ def _reports(store: IngestStore) -> str:
     return f"{store.root}/stream_reports"
 
 
-def object_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                  files_per_trigger: int = 1) -> DataFrame:
+def object_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Newly listed objects from Parquet listing files landing under ``path``."""
-    reader = spark.readStream.schema(OBJECTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(OBJECTS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
@@ -55,7 +54,7 @@ def _earlier_objects(spark: SparkSession, store: IngestStore, epoch: str) -> Dat
 
 
 def run_ingest_stream(spark: SparkSession, path: str, store: IngestStore, checkpoint: str,
-                      file_glob: str | None = None) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Consume every listing file available under ``path`` (trigger
     ``availableNow``) and return the per-archive report of all micro-batches."""
     def ingest_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -69,7 +68,7 @@ def run_ingest_stream(spark: SparkSession, path: str, store: IngestStore, checkp
             "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(_listed(store))
         batch.unpersist()
 
-    query = (object_stream(spark, path, file_glob).writeStream.foreachBatch(ingest_batch)
+    query = (object_stream(spark, path, files_per_batch).writeStream.foreachBatch(ingest_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(_reports(store)).select("object_name", "archive_key", "status", "num_rows")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 
 from pedalflow.operators import analytics as A
-from pedalflow.schemas import SERVING_COLUMNS
+from pedalflow.operators.quality import join_audit
+from pedalflow.operators.reconcile import reconcile_totals
+from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS
 
 D = dt.date
 
@@ -26,82 +29,82 @@ def serving(spark, rows):
 
 
 @pytest.fixture
-def eight(spark):
-    # Made-up daily rows with hand-computed answers: a member and a casual row
-    # on each of four dates.
-    rows = []
-    for d, mem, cas, t, rainy, snowy in [
-        (D(2020, 1, 15), 100, 10, 20.0, False, True),
-        (D(2020, 1, 16), 120, 30, 40.0, True, False),
-        (D(2020, 7, 15), 200, 150, 85.0, False, False),
-        (D(2021, 7, 15), 180, 120, 75.0, True, False),
-    ]:
-        rows.append((d, "NYC", "member", mem, 12.0, 1.0, t, rainy, snowy))
-        rows.append((d, "NYC", "casual", cas, 20.0, 2.0, t, rainy, snowy))
-    return serving(spark, rows)
-
-
-def test_kpis_known_answers(eight):
-    k = A.kpis(eight).first()
-    assert (k.total_trips, k.num_days) == (910, 4)
-    assert k.avg_daily_trips == pytest.approx(227.5)
-    assert k.avg_duration_min == pytest.approx(13400 / 910, abs=1e-9)
-    assert k.avg_distance_km == pytest.approx(1220 / 910, abs=1e-9)
-
-
-def test_daily_totals_and_rolling(eight):
-    got = A.rolling_trend(eight).orderBy("trip_date").collect()
-    assert [r.num_trips for r in got] == [110, 150, 350, 300]
-    assert all(r.rolling_28d is None for r in got)
-
-
-def test_correlation_known_answers(eight):
-    r = {x.member_casual: x.r for x in A.temperature_correlation(eight).collect()}
-    assert r["member"] == pytest.approx(0.99437, abs=1e-4)
-    assert r["casual"] == pytest.approx(0.98752, abs=1e-4)
-
-
-def test_share_by_band_known_answers(eight):
-    pct = {(x.temp_band, x.member_casual): x.pct for x in A.share_by_band(eight).collect()}
-    assert pct[("<32F (freezing)", "casual")] == pytest.approx(9.090909, abs=1e-6)
-    assert pct[("32-50F", "casual")] == pytest.approx(20.0)
-    assert pct[("65-80F", "casual")] == pytest.approx(40.0)
-    assert pct[("80F+", "casual")] == pytest.approx(42.857143, abs=1e-6)
-    assert A.hot_cold_share_ratio(eight).first().ratio == pytest.approx(4.714286, abs=1e-6)
-
-
-def test_day_type_known_answers(eight):
-    avg = {(x.day_type, x.member_casual): x.avg_trips for x in A.avg_by_day_type(eight).collect()}
-    assert avg[("Snowy", "member")] == 100 and avg[("Dry", "member")] == 200
-    assert avg[("Rainy", "member")] == 150 and avg[("Rainy", "casual")] == 75
-    assert avg[("Snowy", "casual")] == 10 and avg[("Dry", "casual")] == 150
-    drop = {x.member_casual: x.snow_drop_pct for x in A.snow_drop(eight).collect()}
-    assert drop["member"] == pytest.approx(50.0)
-    assert drop["casual"] == pytest.approx(93.333333, abs=1e-6)
-
-
-def test_seasonal_baseline_known_answers(eight):
-    b = {x.month: x for x in A.seasonal_baseline(eight).collect()}
-    assert b["2020-01"].expected == pytest.approx(260)
-    assert b["2020-07"].expected == pytest.approx(325) and b["2021-07"].expected == pytest.approx(325)
-    assert b["2020-07"].pct_diff == pytest.approx(7.692308, abs=1e-6)
-    assert b["2021-07"].pct_diff == pytest.approx(-7.692308, abs=1e-6)
-    assert b["2020-01"].pct_diff == 0.0
-    ex = {x.which: x.label for x in A.extreme_months(eight).collect()}
-    assert ex == {"worst": "July 2021", "best": "July 2020"}
-
-
-def test_peak_and_findings(eight):
-    p = A.peak_and_trough(eight).first()
-    assert (p.peak_date, p.peak_trips, p.trough_date, p.trough_trips) == (D(2020, 7, 15), 350, D(2020, 1, 15), 110)
-    assert p.ratio == pytest.approx(3.181818, abs=1e-6)
-    f = A.dashboard_findings(eight).first()
-    assert f.total_trips == 910 and f.worst_month == "July 2021" and f.best_month == "July 2020"
-    assert f.casual_hot_cold_ratio == pytest.approx(4.714286, abs=1e-6)
-
-
-def test_empty_slice(spark, eight):
-    empty = A.slice_daily(eight, systems=[])
+def week(spark):
+    # Two systems; a date with two weather rows, so its trips count twice; and a
+    # day without weather.
+    return serving(spark, [
+        (D(2019, 3, 4), "NYC", "member", 50, 10.0, 1.0, 28.0, False, True),
+        (D(2019, 3, 4), "NYC", "casual", 10, 30.0, 3.0, 28.0, False, True),
+        (D(2019, 3, 4), "JC", "member", 4, 10.0, 2.0, 28.0, False, True),
+        (D(2019, 3, 5), "NYC", "member", 80, 10.0, 1.0, 55.0, False, False),
+        (D(2019, 3, 5), "NYC", "casual", 20, 20.0, 2.0, 55.0, False, False),
+        (D(2019, 9, 8), "NYC", "member", 60, 10.0, 1.0, 82.0, True, False),
+        (D(2019, 9, 8), "NYC", "member", 60, 10.0, 1.0, 84.0, False, False),
+        (D(2019, 9, 8), "NYC", "casual", 40, 20.0, 2.0, 82.0, True, False),
+        (D(2019, 9, 8), "NYC", "casual", 40, 20.0, 2.0, 84.0, False, False),
+        (D(2020, 3, 9), "NYC", "member", 100, 10.0, 1.0, None, None, None),
+        (D(2020, 3, 9), "NYC", "casual", 30, 20.0, 2.0, None, None, None),
+    ])
+
+
+def test_headline_figures(week):
+    k = A.kpis(week).first()
+    assert (k.total_trips, k.num_days, k.avg_daily_trips) == (494, 4, 123.5)
+    assert k.avg_duration_min == pytest.approx(6440 / 494)
+    assert k.avg_distance_km == pytest.approx(648 / 494)
+
+
+def test_days_with_too_few_before_them_have_no_trend(week):
+    got = A.rolling_trend(week).orderBy("trip_date").collect()
+    assert [(r.num_trips, r.rolling_28d) for r in got] == [(64, None), (100, None), (200, None), (130, None)]
+
+
+def test_correlation_leaves_out_days_without_temperature(week):
+    r = {x.member_casual: x.r for x in A.temperature_correlation(week).collect()}
+    assert r["member"] == pytest.approx(statistics.correlation([28, 28, 55, 82, 84], [50, 4, 80, 60, 60]))
+    assert r["casual"] == pytest.approx(statistics.correlation([28, 55, 82, 84], [10, 20, 40, 40]))
+
+
+def test_casual_share_grows_with_temperature(week):
+    pct = {x.temp_band: x.pct for x in A.share_by_band(week).collect() if x.member_casual == "casual"}
+    assert pct == {"<32F (freezing)": pytest.approx(15.625), "50-65F": pytest.approx(20), "80F+": pytest.approx(40)}
+    assert A.hot_cold_share_ratio(week).first().ratio == pytest.approx(2.56)
+
+
+def test_averages_by_day_type(week):
+    avg = {(x.day_type, x.member_casual): x.avg_trips for x in A.avg_by_day_type(week).collect()}
+    assert avg == {("Snowy", "member"): 54, ("Snowy", "casual"): 10, ("Dry", "member"): 70, ("Dry", "casual"): 30,
+                   ("Rainy", "member"): 60, ("Rainy", "casual"): 40}
+    drop = {x.member_casual: x.snow_drop_pct for x in A.snow_drop(week).collect()}
+    assert drop == {"member": pytest.approx(1600 / 70), "casual": pytest.approx(200 / 3)}
+
+
+def test_months_against_their_baseline(week):
+    b = {x.month: (x.expected, round(x.pct_diff, 6)) for x in A.seasonal_baseline(week).collect()}
+    assert b == {"2019-03": (147, 11.564626), "2020-03": (147, -11.564626), "2019-09": (200, 0)}
+    assert {x.which: x.label for x in A.extreme_months(week).collect()} == {"worst": "March 2020", "best": "March 2019"}
+
+
+def test_peak_and_findings(week):
+    p = A.peak_and_trough(week).first()
+    assert (p.peak_date, p.peak_trips, p.trough_date, p.trough_trips, p.ratio) == (D(2019, 9, 8), 200, D(2019, 3, 4), 64, 3.125)
+    f = A.dashboard_findings(week).first()
+    assert (f.total_trips, f.worst_month, f.best_month) == (494, "March 2020", "March 2019")
+    assert f.casual_hot_cold_ratio == pytest.approx(2.56)
+
+
+def test_audits_notice_lost_rows(spark, week):
+    daily = week.select(*DAILY_COLUMNS).distinct()
+    assert daily.count() == 9
+    whole = join_audit(daily, week.dropDuplicates(["trip_date", "system", "member_casual"])).first()
+    assert (whole.daily_rows, whole.joined_rows, whole.status, whole.rows_with_temp) == (9, 9, "MATCH", 7)
+    lost = week.filter("system != 'JC' and trip_date != '2019-09-08'")
+    assert (join_audit(daily, lost).first()[:3]) == (9, 6, "MISMATCH")
+    assert tuple(reconcile_totals(daily, lost).first()) == (290, 394, 104, "MISMATCH")
+
+
+def test_empty_slice(spark, week):
+    empty = A.slice_daily(week, systems=[])
     k = A.kpis(empty).first()
     assert tuple(k) == (0, 0, 0.0, 0.0, 0.0)
     assert A.peak_and_trough(empty).count() == 0

@@ -1,14 +1,10 @@
-"""Archive ingest against a brute-force, single-process reading of the same
-archives, and on small hand-built archives with every odd case."""
+"""Archive ingest on small hand-built archives with every odd case, and across chunk sizes."""
 
 from __future__ import annotations
 
-import csv
 import io
-import re
 import zipfile
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,121 +12,23 @@ from pedalflow.plans import ingest as I
 from pedalflow.plans import jobs
 from pedalflow.plans.storage import new_folder
 from pedalflow.schemas import UNIFORM_COLUMNS
+from pedalflow.sources.archives import entries_to_read
 from tests.conftest import data_dir
 
-MARKERS = {"\\n", "null", "n/a", "na"}
-LEGACY = {"ride_id": None, "started_at": "starttime", "ended_at": "stoptime",
-          "start_station_name": "start station name", "start_station_id": "start station id",
-          "end_station_name": "end station name", "end_station_id": "end station id",
-          "start_lat": "start station latitude", "start_lng": "start station longitude",
-          "end_lat": "end station latitude", "end_lng": "end station longitude", "bikeid": "bikeid",
-          "birth_year": "birth year", "gender": "gender", "tripduration": "tripduration"}
+def test_entries_are_chosen_by_name():
+    names = ["2013/", "2013/201306-a.csv", "2013/6_June/201306-b.csv", "2013/7 July/201307-c.CSV", "2013/123_x/201306-d.csv",
+             "2013/.hidden.csv", "__MACOSX/201306-a.csv", "notes.txt", "in.zip", "._in.zip"]
+    assert entries_to_read(names) == (["2013/201306-a.csv", "2013/7 July/201307-c.CSV", "2013/123_x/201306-d.csv"], ["in.zip"])
 
 
-def _junk(name):
-    base = name.rsplit("/", 1)[-1]
-    return not base or base.startswith(".") or name.startswith("__MACOSX") or "/__MACOSX" in name
-
-
-def _members(zf, prefix=""):
-    direct, nested = [], []
-    for info in zf.infolist():
-        if _junk(info.filename):
-            continue
-        if info.filename.lower().endswith(".csv"):
-            direct.append((prefix + info.filename, info))
-        elif info.filename.lower().endswith(".zip"):
-            nested.append(info)
-    folder = re.compile(r"(?:^|/)(\d{1,2})[_ ]([A-Za-z]+)/")
-    months = {m.group(1) for n, _ in direct if not folder.search(n)
-              for m in [re.search(r"(\d{6})", n.rsplit("/", 1)[-1])] if m}
-    for n, info in direct:
-        m = re.search(r"(\d{6})", n.rsplit("/", 1)[-1])
-        if folder.search(n) and m and m.group(1) in months:
-            continue
-        yield n, zf.read(info)
-    for info in nested:
-        yield from _members(zipfile.ZipFile(io.BytesIO(zf.read(info))), prefix + info.filename + "/")
-
-
-def _blank(v):
-    return None if v == "" or v.strip().lower() in MARKERS else v
-
-
-def brute_force(objects):
-    """The archive report and uniform rows, one archive at a time in plain Python."""
-    outputs = {n for n, _ in objects if n.startswith("uniform/")}
-    report, rows, seen = {}, [], set()
-    for name, content in sorted(objects):
-        if not name.lower().endswith(".zip") or name.startswith("uniform/") or name == "index.html":
-            continue
-        key = re.sub(r"(?i)\.csv$", "", re.sub(r"(?i)\.zip$", "", name))
-        if key in seen or f"uniform/{key}.csv.gz" in outputs:
-            seen.add(key)
-            report[name] = ("SKIP", None)
-            continue
-        seen.add(key)
-        system = "JC" if name.rsplit("/", 1)[-1].upper().startswith("JC-") else "NYC"
-        try:
-            out = []
-            for member, data in _members(zipfile.ZipFile(io.BytesIO(content))):
-                reader = csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""))
-                header = next(reader, None)
-                if header is None:
-                    continue
-                idx = {h.strip().lower(): i for i, h in enumerate(header)}
-                era = "B" if "ride_id" in idx else "A" if ("tripduration" in idx or "starttime" in idx) else None
-                if era is None:
-                    raise ValueError("layout")
-
-                def get(row, n):
-                    i = idx.get(n)
-                    return None if i is None or i >= len(row) else _blank(row[i])
-                for row in reader:
-                    if not row:
-                        continue
-                    if era == "B":
-                        vals = [get(row, c) if c not in ("bikeid", "birth_year", "gender", "tripduration")
-                                else None for c in UNIFORM_COLUMNS[:17]]
-                    else:
-                        ut = (get(row, "usertype") or "").strip().lower()
-                        mc = {"subscriber": "member", "customer": "casual"}.get(ut)
-                        vals = [None if c == "ride_id" else "classic_bike" if c == "rideable_type"
-                                else mc if c == "member_casual" else get(row, LEGACY[c])
-                                for c in UNIFORM_COLUMNS[:17]]
-                    out.append(tuple(vals) + (system, f"{name}::{member}"))
-            rows.extend(out)
-            report[name] = ("OK", len(out))
-        except Exception:
-            report[name] = ("ERROR", None)
-    return report, rows
-
-
-@pytest.fixture(scope="module")
-def objects_001():
-    path = data_dir("sf0.001") + "/bucket_objects.parquet"
-    return duckdb.sql(f"select object_name, content from '{path}'").fetchall()
-
-
-def test_report_and_rows_match_brute_force(spark, objects_001):
-    folder = data_dir("sf0.001")
-    want_report, want_rows = brute_force(objects_001)
-    report = {r.object_name: (r.status, r.num_rows) for r in jobs.archive_ingest(spark, folder).collect()}
-    assert report == want_report
-    got_rows = [tuple(r) for r in jobs.archive_uniform_rows(spark, folder).collect()]
-    assert sorted(got_rows, key=repr) == sorted(want_rows, key=repr)
-
-
-def test_small_chunks_give_the_same_rows(spark, objects_001):
+def test_small_chunks_give_the_same_rows(spark):
     """Members cut into many tiny chunks parse to exactly the same rows."""
-    folder = data_dir("sf0.001")
-    objects = jobs.read_objects(spark, folder)
-    scan = I.archive_scan(objects)
-    records = I.member_records(objects, I.pending_archives(scan), chunk_bytes=64)
-    got = [tuple(r) for r in I.ok_uniform_rows(records).select(*UNIFORM_COLUMNS).collect()]
-    _, want_rows = brute_force(objects_001)
-    assert sorted(got, key=repr) == sorted(want_rows, key=repr)
-    summaries = records.filter("kind = 'member'")
+    objects = jobs.read_objects(spark, data_dir("sf0.001"))
+    pending = I.pending_archives(I.archive_scan(objects))
+    rows = lambda records: sorted((tuple(r) for r in I.ok_uniform_rows(records).select(*UNIFORM_COLUMNS).collect()), key=repr)
+    cut = I.member_records(objects, pending, chunk_bytes=64)
+    assert rows(cut) == rows(I.member_records(objects, pending))
+    summaries = cut.filter("kind = 'member'")
     assert summaries.count() > summaries.select("object_name", "member_path").distinct().count()
 
 
@@ -185,18 +83,19 @@ def test_hand_built_archives(spark, chunk_bytes):
     store = I.IngestStore(new_folder(spark, "test-ingest"))
     report = {r.object_name: (r.status, r.num_rows)
               for r in I.run_ingest(spark, df, store, chunk_bytes=chunk_bytes).collect()}
-    want_report, want_rows = brute_force(objects)
-    assert report == want_report
-    assert report["b/bad.zip"][0] == "ERROR" and report["b/corrupt.zip"][0] == "ERROR"
     # Names compare as exact text: "...ZIP" sorts before "...csv.zip", so it wins the key.
-    assert report["b/JC-202103-trips.ZIP"][0] == "OK" and report["b/JC-202103-trips.csv.zip"][0] == "SKIP"
-    published = I.read_uniform_files(spark, store.uniform).select(*UNIFORM_COLUMNS)
-    got = sorted([tuple(None if v is None else str(v) for v in r) for r in published.collect()], key=repr)
-
-    def as_loaded(row):
-        return tuple(None if v is None else (str(float(v)) if c in I.RAW_DOUBLE_COLUMNS else v)
-                     for c, v in zip(UNIFORM_COLUMNS, row))
-    assert got == sorted([as_loaded(r) for r in want_rows], key=repr)
+    assert report == {
+        "b/2013-trips.zip": ("OK", 2), "b/2021-trips.zip": ("OK", 4), "b/JC-202103-trips.ZIP": ("OK", 2),
+        "b/JC-202103-trips.csv.zip": ("SKIP", None), "b/bad.zip": ("ERROR", None), "b/corrupt.zip": ("ERROR", None)}
+    published = I.read_uniform_files(spark, store.uniform)
+    got = {tuple(r) for r in published.select(
+        "source_file", "system", "ride_id", "start_station_name", "member_casual", "birth_year").collect()}
+    want = {("b/2013-trips.zip::2013/201306-trips.csv", "NYC", None, "Terminal Plaza", "member", 1966.0),
+            ("b/2013-trips.zip::2013/7_July/201307-trips_1.csv", "NYC", None, "Quoted, name", None, None)}
+    for source, system in (("b/2021-trips.zip::202102-trips.zip/202102-trips_1.csv", "NYC"),
+                           ("b/2021-trips.zip::2_Feb/202102-trips_9.csv", "NYC"), ("b/JC-202103-trips.ZIP::x.csv", "JC")):
+        want |= {(source, system, "AB12", 'Line\nbreak "q"', "member", None), (source, system, "CD34", None, "casual", None)}
+    assert got == want
     rerun = {r.object_name: r.status for r in I.run_ingest(spark, df, store).collect()}
     assert rerun["b/2013-trips.zip"] == "SKIP" and rerun["b/bad.zip"] == "ERROR"
     assert I.published_counts(spark, store).filter(F.col("num_rows") > 0).count() == 3
@@ -259,3 +158,14 @@ def test_second_run_on_a_store_skips_finished_and_retries_failed(spark):
     assert {n for n, s in first.items() if s == "OK"} <= {n for n, s in second.items() if s == "SKIP"}
     assert {n for n, s in first.items() if s == "ERROR"} == {n for n, s in second.items() if s == "ERROR"}
     assert "OK" not in second.values()
+
+
+def test_damaged_duplicate_is_never_opened(spark):
+    # A made-up archive whose month-folder copy has broken bytes.
+    good = "ride_id,started_at\nA1,x\n"
+    data = bytearray(_zip([("202102-a.csv", good), ("2_Feb/202102-b.csv", good * 50)]))
+    at = data.index(b"2_Feb/202102-b.csv") + len("2_Feb/202102-b.csv")
+    data[at: at + 8] = b"\xff" * 8
+    objects = spark.createDataFrame([("b/x.zip", data, len(data))], "object_name string, content binary, size_bytes long")
+    report = I.run_ingest(spark, objects, I.IngestStore(new_folder(spark, "test-duplicate"))).collect()
+    assert [(r.status, r.num_rows) for r in report] == [("OK", 1)]

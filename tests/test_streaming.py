@@ -32,7 +32,7 @@ def test_stream_over_restart_equals_batch(spark, duck, sf001):
     landing, store, checkpoint = f"{base}/landing", DailyStore(f"{base}/store"), f"{base}/checkpoint"
 
     _write_files(raw, landing, parts[:FILES_PER_WAVE])
-    q = start_daily_stream(raw_trip_stream(spark, landing, files_per_trigger=1), store, checkpoint)
+    q = start_daily_stream(raw_trip_stream(spark, landing, files_per_batch=1), store, checkpoint)
     q.awaitTermination()
     first = read_daily(spark, store).agg(F.sum("num_trips")).first()[0]
     assert 0 < first < raw.count()
@@ -40,7 +40,7 @@ def test_stream_over_restart_equals_batch(spark, duck, sf001):
     # Restart on the same checkpoint after more files land.
     for i, part in enumerate(parts[FILES_PER_WAVE:], start=FILES_PER_WAVE):
         part.coalesce(1).write.mode("overwrite").parquet(f"{landing}/part={i:03d}")
-    q = start_daily_stream(raw_trip_stream(spark, landing, files_per_trigger=1), store, checkpoint)
+    q = start_daily_stream(raw_trip_stream(spark, landing, files_per_batch=1), store, checkpoint)
     q.awaitTermination()
     assert_same_rows(rows_of_spark(read_daily(spark, store)), rows_of_duck(duck, TS.DAILY_SUMMARY_SQL))
 
