@@ -17,6 +17,7 @@ from pedalflow.functions.timestamps import (
     seconds_between,
     strip_edges,
     timestamp_format,
+    wall_clock_micros,
     wall_clock_seconds,
 )
 
@@ -24,5 +25,5 @@ __all__ = [
     "EARTH_RADIUS_KM", "NULL_MARKERS", "archive_key", "base_name", "blank_null_markers",
     "empty_to_null", "file_month", "first_six_digits", "haversine_km", "nan_to_null",
     "parse_wall_clock", "round_to_long", "seconds_between", "strip_edges", "system_of_archive",
-    "timestamp_format", "wall_clock_seconds",
+    "timestamp_format", "wall_clock_micros", "wall_clock_seconds",
 ]

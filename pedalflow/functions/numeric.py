@@ -29,6 +29,12 @@ def _valid_lng(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c >= -180.0) & (c <= 180.0)
 
 
+def known_position(lat: Column, lng: Column) -> Column:
+    """Whether a point is a position on Earth other than exactly (0, 0), the feed's
+    marker for an unknown one."""
+    return _valid_lat(lat) & _valid_lng(lng) & ~((lat == 0.0) & (lng == 0.0))
+
+
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
                  radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in km between two points.
@@ -38,11 +44,7 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column,
     trip (same point) is 0 km.  The ``asin`` argument is clamped to 1 inside the
     guard so rounding cannot push it past the function's domain.
     """
-    ok = (
-        _valid_lat(lat1) & _valid_lng(lng1) & _valid_lat(lat2) & _valid_lng(lng2)
-        & ~((lat1 == 0.0) & (lng1 == 0.0))
-        & ~((lat2 == 0.0) & (lng2 == 0.0))
-    )
+    ok = known_position(lat1, lng1) & known_position(lat2, lng2)
     phi1, phi2 = F.radians(lat1), F.radians(lat2)
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lng2 - lng1)

@@ -106,6 +106,12 @@ def wall_clock_seconds(ts: Column) -> Column:
     )
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock time."""
+    part = (F.extract(F.lit("SECOND"), ts) * 1000000).cast("long")
+    return (wall_clock_seconds(ts) - F.second(ts)) * 1000000 + part
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in whole seconds, counting second boundaries crossed
     (00:00:00.9 to 00:00:02.1 is 2).  Negative when ``end`` precedes ``start``."""

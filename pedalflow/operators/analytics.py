@@ -290,6 +290,40 @@ def extreme_months(sliced: DataFrame) -> DataFrame:
     ))).filter(F.col("month").isNotNull())
 
 
+def dashboard_page(sliced: DataFrame) -> DataFrame:
+    """Everything the dashboard plots for a slice, one row per value: the chart, the
+    series, where the value stands on the x axis (a label or a number), and the value.
+    Unknown values are left out, and an empty slice gives no rows."""
+
+    def chart(name: str, points: DataFrame) -> DataFrame:
+        present = {c: F.col(c) if c in points.columns else F.lit(None) for c in ("x_label", "x_number")}
+        return points.select(F.lit(name).alias("chart"), "series", present["x_label"].cast("string").alias("x_label"),
+                             present["x_number"].cast("double").alias("x_number"), F.col("value").cast("double").alias("value"))
+
+    def lines(points: DataFrame, x_label: Column | None, names: list[str]) -> DataFrame:
+        labels = [] if x_label is None else [x_label.alias("x_label")]
+        return points.select(*labels, F.inline(F.array(*[
+            F.struct(F.lit(n).alias("series"), F.col(n).cast("double").alias("value")) for n in names])))
+
+    rider = F.col("member_casual").alias("series")
+    figures = kpis(sliced)
+    charts = [
+        chart("kpis", lines(figures.filter(F.col("num_days") > 0), None, figures.columns)),
+        chart("trend", lines(rolling_trend(sliced), F.date_format("trip_date", "yyyy-MM-dd"), ["num_trips", "rolling_28d"])),
+        chart("temperature", temperature_points(sliced).select(
+            rider, F.col("tavg_f").alias("x_number"), F.col("num_trips").alias("value"))),
+        chart("share", share_by_band(sliced).select(
+            rider, F.col("temp_band").alias("x_label"), F.col("pct").alias("value"))),
+        chart("day_type", avg_by_day_type(sliced).select(
+            rider, F.col("day_type").alias("x_label"), F.col("avg_trips").alias("value"))),
+        chart("baseline", lines(seasonal_baseline(sliced), F.col("month"), ["num_trips", "expected"])),
+    ]
+    page = charts[0]
+    for other in charts[1:]:
+        page = page.unionByName(other)
+    return page.filter(F.col("value").isNotNull())
+
+
 def filter_domains(serving: DataFrame) -> DataFrame:
     """Date range and the sorted distinct non-NULL systems and rider types.
     Both lists are bounded by the handful of codes the feed uses."""

@@ -7,7 +7,7 @@ run of the member's base name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions import file_month, strip_edges
@@ -129,3 +129,33 @@ def weather_gaps(daily: DataFrame, weather: DataFrame, date_col: str = "date") -
         daily.join(dates, F.col("trip_date") == F.col("w_date"), "left_anti")
         .groupBy("trip_date").agg(F.sum("num_trips").cast("long").alias("num_trips"))
     )
+
+
+def refresh_counts(stages: DataFrame, audit: DataFrame) -> DataFrame:
+    """``stage_row_counts`` and ``join_audit`` of one run as (stage, num_rows) rows."""
+    joined = audit.select(F.inline(F.array(
+        F.struct(F.lit("joined").alias("stage"), F.col("joined_rows").alias("num_rows")),
+        F.struct(F.lit("with_temp").alias("stage"), F.col("rows_with_temp").alias("num_rows")))))
+    return stages.select("stage", "num_rows").unionByName(joined)
+
+
+def counts_by_run(log: DataFrame) -> DataFrame:
+    """One row per refresh run of a log (run_id, stage, num_rows, reported_at): the latest
+    known count of each stage, the change since the nearest earlier run that has the
+    count, and whether any table shrank.  The window runs over one row per run."""
+
+    def latest(stage: str) -> Column:
+        known = F.when((F.col("stage") == stage) & F.col("num_rows").isNotNull(), F.col("reported_at"))
+        return F.max_by("num_rows", known)
+
+    columns = {"raw_rows": "raw", "cleaned_rows": "cleaned", "daily_rows": "daily", "joined_rows": "joined",
+               "rows_with_temp": "with_temp"}
+    runs = log.groupBy("run_id").agg(*[latest(stage).alias(c) for c, stage in columns.items()])
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.col("joined_rows") == F.col("daily_rows")
+    changes = ["raw_change", "cleaned_change", "daily_change"]
+    return runs.select(
+        "run_id", *columns, F.when(kept, "MATCH").when(~kept, "MISMATCH").alias("join_status"),
+        *[(F.col(rows) - F.last(rows, ignorenulls=True).over(earlier)).alias(change)
+          for rows, change in zip(columns, changes)],
+    ).withColumn("shrank", F.coalesce(F.least(*changes) < 0, F.lit(False)))

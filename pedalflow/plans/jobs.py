@@ -9,12 +9,19 @@ the stored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators import analytics as A
+from pedalflow.operators import fleet
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reconcile as R
+from pedalflow.operators.trips import DAILY_KEYS
+from pedalflow.operators.trips import daily_summary as summarize_days
+from pedalflow.operators.trips import trips_unified as clean_trips
 from pedalflow.operators.weather import duplicate_dates, earliest_rows, inspect_columns, join_weather
 from pedalflow.operators.conform import conform_records
 from pedalflow.plans import ingest as I
@@ -106,15 +113,23 @@ def duplicate_weather_dates(spark: SparkSession, folder: str) -> DataFrame:
 # --- dashboard analytics over the default slice ------------------------------
 
 
-def slice_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return Layers(spark, folder).default_slice
+def _slice(spark: SparkSession, folder: str, serving_path: str | None, **filters) -> DataFrame:
+    serving = spark.read.parquet(serving_path) if serving_path else Layers(spark, folder).serving
+    return A.slice_daily(serving, **filters)
+
+
+def slice_daily(spark: SparkSession, folder: str, serving_path: str | None = None, **filters) -> DataFrame:
+    """Serving rows chosen by ``start_date``, ``end_date``, ``systems`` and ``rider_types``
+    (all when omitted), from the stored serving table where its path is given."""
+    return _slice(spark, folder, serving_path, **filters)
 
 
 def _on_slice(fn):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(Layers(spark, folder).default_slice)
+    def job(spark: SparkSession, folder: str, serving_path: str | None = None, **filters) -> DataFrame:
+        return fn(_slice(spark, folder, serving_path, **filters))
     job.__name__ = fn.__name__
-    job.__doc__ = f"{fn.__name__} over the default slice of the serving table.\n\n{fn.__doc__ or ''}"
+    job.__doc__ = (f"{fn.__name__} over a slice of the serving table; parameters as in ``slice_daily``."
+                   f"\n\n{fn.__doc__ or ''}")
     return job
 
 
@@ -145,6 +160,20 @@ def dashboard_findings(spark: SparkSession, folder: str, root: str | None = None
     return A.dashboard_findings(materialize(Layers(spark, folder).default_slice, "findings-slice", root))
 
 
+def dashboard_page(spark: SparkSession, folder: str, serving_path: str | None = None,
+                   start_date: str = "2019-01-01", end_date: str = "2023-12-31", systems: tuple[str, ...] = ("NYC",),
+                   rider_types: tuple[str, ...] = ("casual", "member"), root: str | None = None) -> DataFrame:
+    """Everything the dashboard plots for one choice of dates, systems and rider types.
+
+    Answered from the serving table stored at ``serving_path``; without one, the table
+    is built and stored first, so trips are read once however many charts there are."""
+    path = serving_path or f"{new_folder(spark, 'dashboard', root)}/serving"
+    if serving_path is None:
+        replace_table(Layers(spark, folder).serving, path)
+    return A.dashboard_page(_slice(spark, folder, path, start_date=start_date, end_date=end_date, systems=systems,
+                                   rider_types=rider_types))
+
+
 def kpis_by_system(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of each system's default slice."""
     return A.kpis_by_system(Layers(spark, folder).serving)
@@ -208,6 +237,73 @@ def reconcile_spot_days(spark: SparkSession, folder: str) -> DataFrame:
     return R.reconcile_spot_days(layers.daily, layers.peer)
 
 
+def stage_counts_history(spark: SparkSession, folder: str, path: str | None = None,
+                         root: str | None = None) -> DataFrame:
+    """Add the present counts to the history of refresh runs, and compare all runs.
+
+    The history stored at ``path`` begins as a copy of ``refresh_log``; each call appends
+    one run to it and leaves the earlier ones as they are."""
+    path = path or f"{new_folder(spark, 'history', root)}/refresh_log"
+    read_table(spark, folder, "refresh_log").write.mode("ignore").parquet(path)
+    log = spark.read.parquet(path)
+    run_id = (log.agg(F.max("run_id")).first()[0] or 0) + 1
+    layers = Layers(spark, folder)
+    daily = materialize(layers.daily, "history-daily", root)
+    counts = Q.refresh_counts(Q.stage_row_counts_of_raw(layers.raw),
+                              Q.join_audit(daily, join_weather(daily, layers.weather)))
+    present = counts.withColumns({"run_id": F.lit(run_id), "reported_at": F.localtimestamp()})
+    present.select(*[F.col(f.name).cast(f.dataType) for f in log.schema if f.name in present.columns]).write.mode(
+        "append").parquet(path)
+    return Q.counts_by_run(spark.read.schema(log.schema).parquet(path))
+
+
+def undo_repeated_loads(spark: SparkSession, folder: str, path: str | None = None, root: str | None = None) -> DataFrame:
+    """Keep one of each set of identical trip rows; the daily rows that this corrects.
+
+    Stores under ``path``: ``trips``, each different row once with its number of copies;
+    ``set_aside``, the rows that had more, with how many were taken out; and
+    ``daily_summary``, in which only the days, systems and rider types that lost trips
+    are computed anew."""
+    base = path or new_folder(spark, "repeated-loads", root)
+    layers = Layers(spark, folder)
+    trips = replace_table(layers.raw.groupBy(*UNIFORM_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), f"{base}/trips")
+    extra = replace_table(trips.filter(F.col("copies") > 1).withColumn("copies", F.col("copies") - 1), f"{base}/set_aside")
+
+    def same_group(left: DataFrame, right: DataFrame):
+        return reduce(and_, [left[k].eqNullSafe(right[k]) for k in DAILY_KEYS])
+
+    touched = clean_trips(extra).select(*DAILY_KEYS).distinct()
+    before = materialize(layers.daily, "daily-before", root)
+    kept = clean_trips(trips)
+    after = materialize(summarize_days(kept.join(touched, same_group(kept, touched), "left_semi")), "daily-after", root)
+    replace_table(before.join(after, same_group(before, after), "left_anti").unionByName(after), f"{base}/daily_summary")
+    return before.join(after, same_group(before, after)).select(
+        *[before[k] for k in DAILY_KEYS], before.num_trips.alias("trips_before"), after.num_trips.alias("trips_after"),
+        after.avg_trip_duration_minutes.alias("avg_minutes_after"),
+        after.median_trip_duration_minutes.alias("median_minutes_after"))
+
+
+# --- stations and bikes --------------------------------------------------------
+
+
+def station_directory(spark: SparkSession, folder: str, path: str | None = None, root: str | None = None) -> DataFrame:
+    """One registry of all stations, whatever ids they had; stored at ``path``, replacing
+    the previous one."""
+    mentions = materialize(fleet.daily_mentions(Layers(spark, folder).cleaned), "station-mentions", root)
+    return replace_table(fleet.station_directory(mentions),
+                         path or f"{new_folder(spark, 'stations', root)}/station_directory")
+
+
+def station_bike_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes each station must hold at midnight so that it never runs empty that day."""
+    return fleet.station_bike_need(Layers(spark, folder).cleaned)
+
+
+def bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """The most bikes out at once on each day in each system, and the hours ridden."""
+    return fleet.bikes_in_use(Layers(spark, folder).cleaned)
+
+
 # --- archive ingest ------------------------------------------------------------
 
 
