@@ -34,7 +34,7 @@ from pyspark.errors import AnalysisException
 
 from pedalflow.functions import archive_key
 from pedalflow.operators.conform import conform_records
-from pedalflow.plans.storage import materialize
+from pedalflow.plans.storage import materialize, replace_table
 from pedalflow.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIPS_SCHEMA, UNIFORM_COLUMNS
 from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, split_records
 
@@ -360,10 +360,10 @@ def published_rows(spark: SparkSession, store: IngestStore) -> DataFrame | None:
 def load_raw_trips(spark: SparkSession, objects: DataFrame, store: IngestStore, raw_path: str) -> DataFrame:
     """Replace the raw trip table at ``raw_path`` with every uniform file: the
     ones this store published and the earlier ones already in the object store.
+    A value that doesn't fit its column fails the load and leaves the old table.
     Returns the stored table."""
     raw = earlier_uniform_outputs(objects)
     published = published_rows(spark, store)
     if published is not None:
         raw = raw.unionByName(published)
-    raw.select(*UNIFORM_COLUMNS).write.mode("overwrite").parquet(raw_path)
-    return spark.read.parquet(raw_path)
+    return replace_table(raw.select(*UNIFORM_COLUMNS), raw_path)

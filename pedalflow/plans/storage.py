@@ -31,16 +31,30 @@ def new_folder(spark: SparkSession, purpose: str, root: str | None = None) -> st
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing what was there, and return
-    the stored table read back (so later steps start from the stored files and
-    the lineage ends here)."""
-    # Static overwrite whatever the session says: the whole table is replaced,
-    # so no partition of an earlier copy survives.
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` as the Parquet table ``path`` and return it read back, so later
+    steps start from the stored files and the lineage ends here.
+
+    The new version is written whole beside ``path`` before the two change places, so a
+    job that fails leaves the old table as it was.  The old version stays beside the
+    new one, as ``path`` with ``.before-`` and a number, for its owner to remove."""
+    spark, version = df.sparkSession, uuid.uuid4().hex[:12]
+    path = path.rstrip("/")
+    written = f"{path}.new-{version}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(written)
+    _move(spark, path, f"{path}.before-{version}")
+    if not _move(spark, written, path):
+        raise OSError(f"{written} is complete but could not take the place of {path}")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder of any file system Spark reaches; False if that isn't possible."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    files = old.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(old) and files.rename(old, new)
 
 
 def materialize(df: DataFrame, purpose: str, root: str | None = None) -> DataFrame:
