@@ -30,13 +30,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from pedalflow.functions import archive_key
 from pedalflow.operators.conform import conform_records
-from pedalflow.plans.storage import materialize, replace_table
+from pedalflow.plans.storage import materialize, read_or_none, replace_table
 from pedalflow.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIPS_SCHEMA, UNIFORM_COLUMNS
-from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, split_records
+from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, first_faults, split_records
 
 OUTPUT_PREFIX = "uniform/"
 OUTPUT_SUFFIX = ".csv.gz"
@@ -77,19 +76,9 @@ class IngestStore:
         return f"{self.root}/runs/{run_id}"
 
 
-def _read_or_none(read) -> DataFrame | None:
-    """``read()``, or None when its path does not exist yet."""
-    try:
-        return read()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
 def finished_archives(spark: SparkSession, store: IngestStore) -> DataFrame:
     """The manifest: archives whose uniform rows are published."""
-    found = _read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(store.manifest))
+    found = read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(store.manifest))
     return found if found is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
@@ -215,16 +204,19 @@ def _archive_outcomes(records: DataFrame) -> DataFrame:
 
 def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
                max_archives: int | None = None, chunk_bytes: int = CHUNK_BYTES,
-               earlier: DataFrame | None = None) -> DataFrame:
+               earlier: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
     """One incremental ingest run; returns the per-archive report.
 
+    A run that is repeated under its own ``run_id`` reports what it had finished
+    before as its own work, without reading it again.
+
     ``max_archives`` bounds the archives one run takes (the first pending ones
     by name); the rest stay pending for the next run.  Report statuses: SKIP
     (an output exists, or an earlier name has the same key), OK (with the
     number of uniform rows), ERROR (unreadable ZIP or unknown CSV layout; no
     rows published), PENDING (left for a later run by ``max_archives``).
     """
-    run_id = f"{uuid.uuid4().hex[:12]}"
+    run_id = run_id or uuid.uuid4().hex[:12]
     run = store.run_folder(run_id)
     scan_path = f"{run}/scan"
     scan_df = archive_scan(objects, finished_archives(spark, store), earlier)
@@ -255,9 +247,9 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
      .csv(store.uniform))
 
     # Why each failed archive failed, for whoever fixes the source.
-    records.filter(F.col("kind") == "error").select(
-        "object_name", "member_path", "error", F.lit(run_id).alias("run_id")
-    ).write.mode("overwrite").parquet(f"{run}/errors")
+    failed = records.filter(F.col("kind") == "error").select("object_name").distinct()
+    first_faults(content.join(failed, "object_name", "left_semi").repartition("object_name")).withColumn(
+        "run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{run}/errors")
 
     outcomes = _archive_outcomes(records)
     done = (
@@ -269,25 +261,20 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
     done.write.mode("append").parquet(store.manifest)
 
     taken = todo.select("object_name", F.lit(True).alias("taken"))
-    report = (
-        scan.join(taken, "object_name", "left").join(outcomes, "object_name", "left")
-        .select(
-            "object_name", "archive_key",
-            F.when(~F.col("first_for_key") | F.col("has_output"), F.lit("SKIP"))
-            .when(F.col("taken").isNull(), F.lit("PENDING"))
-            .when(F.coalesce(F.col("failed"), F.lit(False)), F.lit("ERROR"))
-            .otherwise(F.lit("OK")).alias("status"),
-            F.col("num_rows"),
-        )
-    )
-    return report.withColumn(
-        "num_rows", F.when(F.col("status") == "OK", F.coalesce(F.col("num_rows"), F.lit(0))).cast("long"))
+    ingested = finished_archives(spark, store).filter(F.col("run_id") == run_id).select("object_name", "num_rows")
+    return scan.join(taken, "object_name", "left").join(ingested, "object_name", "left").select(
+        "object_name", "archive_key",
+        F.when(F.col("num_rows").isNotNull(), F.lit("OK"))
+        .when(~F.col("first_for_key") | F.col("has_output"), F.lit("SKIP"))
+        .when(F.col("taken").isNull(), F.lit("PENDING"))
+        .otherwise(F.lit("ERROR")).alias("status"),
+        "num_rows")
 
 
 def run_errors(spark: SparkSession, store: IngestStore) -> DataFrame | None:
-    """Failure reasons recorded by every run of the store (archive, member,
-    reason, run), or None before the first run."""
-    return _read_or_none(lambda: spark.read.option("recursiveFileLookup", "true")
+    """The first fault of each archive that failed, by run (object_name, member_path,
+    reason, run_id), or None before the first run."""
+    return read_or_none(lambda: spark.read.option("recursiveFileLookup", "true")
                          .parquet(f"{store.root}/runs/*/errors"))
 
 
@@ -344,7 +331,7 @@ def _finished_files(spark: SparkSession, store: IngestStore) -> DataFrame | None
     their ``archive_key``.  Files under any other key (left by a run stopped
     mid-publish) are never opened: the finished keys, one per archive and so
     bounded by the store's listing, prune the partition folders statically."""
-    files = _read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
+    files = read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
     if files is None:
         return None
     keys = [r.archive_key for r in finished_archives(spark, store).select("archive_key").distinct().collect()]

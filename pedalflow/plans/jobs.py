@@ -9,6 +9,8 @@ the stored rows.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -19,13 +21,14 @@ from pedalflow.operators import analytics as A
 from pedalflow.operators import fleet
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reconcile as R
+from pedalflow.operators import ridership
 from pedalflow.operators.trips import DAILY_KEYS
 from pedalflow.operators.trips import daily_summary as summarize_days
 from pedalflow.operators.trips import trips_unified as clean_trips
 from pedalflow.operators.weather import duplicate_dates, earliest_rows, inspect_columns, join_weather
 from pedalflow.operators.conform import conform_records
 from pedalflow.plans import ingest as I
-from pedalflow.functions import file_month
+from pedalflow.functions import archive_key, file_month
 from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.plans.layers import Layers
 from pedalflow.plans.refresh import refresh
@@ -35,6 +38,8 @@ from pedalflow.sources.tables import read_objects, read_table, read_weather, str
 from pedalflow.streaming.daily import run_daily_stream
 from pedalflow.streaming.ingest import run_ingest_stream
 
+log = logging.getLogger(__name__)
+
 # --- table build -------------------------------------------------------------
 
 
@@ -319,8 +324,10 @@ def _readable_records(spark: SparkSession, folder: str, pending_only: bool = Fal
     records = materialize(I.member_records(objects, I.pending_archives(scan) if pending_only else scan),
                           "archive-records")
     unreadable = records.filter((F.col("kind") == "error") & F.col("member_path").isNull()).select("object_name")
-    # One name per archive: bounded by the store listing, so safe to broadcast.
-    return records.join(F.broadcast(unreadable.distinct()), "object_name", "left_anti")
+    # A damaged member gives no record, wherever in it the damage lies.
+    damaged = records.filter((F.col("kind") == "error") & F.col("layout").isNull()).select("object_name", "member_path")
+    return records.join(unreadable.distinct(), "object_name", "left_anti").join(
+        damaged.distinct(), ["object_name", "member_path"], "left_anti").select(*records.columns)
 
 
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +380,17 @@ def archive_ingest(spark: SparkSession, folder: str, root: str | None = None,
     return I.run_ingest(spark, _objects(spark, folder), store)
 
 
+def archive_ingest_errors(spark: SparkSession, folder: str, root: str | None = None,
+                          store_path: str | None = None) -> DataFrame:
+    """Ingest all archives, late ones included; the member at fault and the reason for
+    each that fails, as stored with the run."""
+    store = I.IngestStore(store_path or new_folder(spark, "ingest", root))
+    run_id = uuid.uuid4().hex[:12]
+    I.run_ingest(spark, _objects(spark, folder).unionByName(read_table(spark, folder, "late_objects")), store, run_id=run_id)
+    return I.run_errors(spark, store).filter(F.col("run_id") == run_id).select(
+        "object_name", archive_key(F.col("object_name")).alias("archive_key"), "member_path", "reason")
+
+
 def raw_trips_load(spark: SparkSession, folder: str, root: str | None = None,
                    store_path: str | None = None) -> DataFrame:
     """Ingest the archives, then replace the raw trip table from every uniform
@@ -392,6 +410,30 @@ def full_refresh(spark: SparkSession, folder: str, root: str | None = None,
     return refresh(spark, _objects(spark, folder), read_weather(spark, folder), store).serving
 
 
+# --- ridership ahead, and in view of the weather ----------------------------------
+
+
+def ridership_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Trips forecast for the next seven days, and for each past week of a year from what
+    was known before it; logs the mean error over the past weeks."""
+    by_date = materialize(ridership.trips_by_date(Layers(spark, folder).daily), "trips-by-date", root)
+    weeks = materialize(ridership.forecast_weeks(by_date), "forecast", root)
+    log.info("mean error over past weeks: %s trips a day", ridership.mean_error(weeks, "actual_trips", "forecast_trips"))
+    return weeks
+
+
+def weather_adjusted_ridership(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each month's trips against what its weather, season and growth lead one to expect;
+    logs the model's error and that of the same month's mean in other years."""
+    layers = Layers(spark, folder)
+    dates = materialize(ridership.dates_with_weather(ridership.trips_by_date(layers.daily), layers.weather), "weather-dates", root)
+    months = materialize(ridership.months_against_expected(ridership.expected_trips(dates)), "weather-adjusted", root)
+    plain = ridership.months_against_expected(ridership.other_years_mean(dates))
+    log.info("mean error a month: %s trips; by other years' mean: %s", *(
+        ridership.mean_error(m, "num_trips", "expected_trips") for m in (months, plain)))
+    return months
+
+
 # --- incremental and streaming upkeep -------------------------------------------
 
 # Files of months before this one form the first batch of the incremental build.
@@ -400,7 +442,7 @@ INCREMENTAL_SPLIT_MONTH = "202001"
 
 def daily_summary_incremental(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build the stored daily table from trips filed before 2020, then merge the
-    later files into it month by month; the final stored rows."""
+    later files into it day by day; the final stored rows."""
     raw = Layers(spark, folder).raw
     fm = file_month(F.col("source_file"))
     early = F.coalesce(fm < INCREMENTAL_SPLIT_MONTH, F.lit(False))

@@ -9,7 +9,9 @@ instead.  Nothing here falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,6 +32,16 @@ def new_folder(spark: SparkSession, purpose: str, root: str | None = None) -> st
     return f"{shared_root(spark, root)}/pedalflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def read_or_none(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """``read()``, or None when its path does not exist yet."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the Parquet table ``path`` and return it read back, so later
     steps start from the stored files and the lineage ends here.

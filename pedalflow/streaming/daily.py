@@ -1,9 +1,9 @@
 """Keep the daily table current while raw trip rows arrive as a stream.
 
-Each micro-batch is merged with ``plans.incremental.apply_batch``: its cleaned
-rows are written under its own batch id (a replayed micro-batch replaces them,
-so nothing is counted twice), and the months it touched are recomputed from
-every batch so far.  No row is dropped for arriving late, and no watermark is
+Each micro-batch is merged with ``plans.incremental.apply_batch``: its counts
+are written under its own batch id (a replayed micro-batch replaces them,
+so nothing is counted twice), and the days it touched are recomputed from
+the counts of every batch so far.  No row is dropped for arriving late, and no watermark is
 needed: state lives in the stored tables, not in executor memory, and a
 restart resumes from the stream's checkpoint.
 """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalflow.plans.ingest import IngestStore, run_ingest
+from pedalflow.plans.storage import read_or_none
 
 OBJECTS_SCHEMA = T.StructType([
     T.StructField("object_name", T.StringType()),
@@ -44,13 +45,8 @@ def object_stream(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def _earlier_objects(spark: SparkSession, store: IngestStore, epoch: str) -> DataFrame | None:
-    try:
-        seen = spark.read.parquet(_listed(store))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return seen.filter(F.col("epoch") != epoch).select("object_name")
+    seen = read_or_none(lambda: spark.read.parquet(_listed(store)))
+    return None if seen is None else seen.filter(F.col("epoch") != epoch).select("object_name")
 
 
 def run_ingest_stream(spark: SparkSession, path: str, store: IngestStore, checkpoint: str,
@@ -61,7 +57,7 @@ def run_ingest_stream(spark: SparkSession, path: str, store: IngestStore, checkp
         epoch = f"{epoch_id:012d}"
         batch = batch.persist()
         earlier = _earlier_objects(spark, store, epoch)
-        report = run_ingest(spark, batch, store, earlier=earlier)
+        report = run_ingest(spark, batch, store, earlier=earlier, run_id=f"epoch-{epoch}")
         report.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(_reports(store))
         batch.select("object_name", F.lit(epoch).alias("epoch")).write.mode("overwrite").option(

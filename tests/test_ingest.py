@@ -138,16 +138,56 @@ def test_load_ignores_unfinished_partial_output(spark):
 
 
 def test_failed_archives_record_their_reason(spark):
-    # Made-up archives: one with an unknown header, one that is not a ZIP.
-    objects = spark.createDataFrame(
-        [("b/bad.zip", bytearray(_zip([("odd.csv", "Trip Duration,Start Time\n1,2\n")])), 1),
-         ("b/corrupt.zip", bytearray(b"PK\x03\x04 truncated"), 1)],
-        "object_name string, content binary, size_bytes long")
+    # Made-up archives with one or more faults each, and a sound one.
+    good, odd, broken = "ride_id,started_at\nA1,x\n", "Trip Duration,Start Time\n1,2\n", b"PK\x03\x04 truncated"
+    damaged = bytearray(_zip([("a.csv", good), ("b.csv", good * 50)]))
+    at = damaged.index(b"b.csv") + len("b.csv")
+    damaged[at: at + 8] = b"\xff" * 8
+    archives = {
+        "b/good.zip": _zip([("a.csv", good), ("empty.csv", ""), ("__MACOSX/odd.csv", odd)]),
+        "b/corrupt.zip": broken,
+        "b/damaged.zip": damaged,
+        "b/header.zip": _zip([("in.zip", broken), ("a.csv", good), ("odd.csv", odd)]),
+        "b/nested.zip": _zip([("in.zip", _zip([("x/a.csv", good), ("x/b.csv", b"ride_id\n\xff\n")])), ("a.csv", good)]),
+        "b/text.zip": _zip([("a.csv", odd.encode() + b"\xff\n")]),
+        "b/inner.zip": _zip([("a.csv", good), ("in.zip", broken)]),
+    }
+    objects = spark.createDataFrame([(name, bytearray(data), len(data)) for name, data in archives.items()],
+                                    "object_name string, content binary, size_bytes long")
     store = I.IngestStore(new_folder(spark, "test-errors"))
-    I.run_ingest(spark, objects, store).collect()
-    reasons = {r.object_name: r.error for r in I.run_errors(spark, store).collect()}
-    assert "unrecognized header" in reasons["b/bad.zip"]
-    assert "BadZipFile" in reasons["b/corrupt.zip"]
+    report = {r.object_name: r.status for r in I.run_ingest(spark, objects, store).collect()}
+    faults = {r.object_name: (r.member_path, r.reason) for r in I.run_errors(spark, store).collect()}
+    assert faults == {
+        "b/corrupt.zip": (None, "unreadable_zip"), "b/damaged.zip": ("b.csv", "unreadable_zip"),
+        "b/header.zip": ("odd.csv", "unknown_header"), "b/nested.zip": ("in.zip/x/b.csv", "bad_utf8"),
+        "b/text.zip": ("a.csv", "bad_utf8"), "b/inner.zip": ("in.zip", "unreadable_zip")}
+    assert report == {name: "ERROR" if name in faults else "OK" for name in archives}
+
+
+def test_late_archives_that_fail_are_named_with_their_fault(spark, sf001):
+    store_path = new_folder(spark, "test-late")
+    faults = {r.object_name for r in jobs.archive_ingest_errors(spark, sf001, store_path=store_path).collect()}
+    objects = jobs.read_objects(spark, sf001).unionByName(jobs.read_table(spark, sf001, "late_objects"))
+    again = I.run_ingest(spark, objects, I.IngestStore(store_path))
+    assert faults and faults == {r.object_name for r in again.filter("status = 'ERROR'").collect()}
+
+
+def test_repeated_run_reports_its_own_archives_as_done(spark):
+    # A made-up archive, ingested by a run that is then repeated under its name.
+    data = _zip([("a.csv", "ride_id,started_at\nA1,x\n")])
+    objects = spark.createDataFrame([("b/a.zip", bytearray(data), 1)], "object_name string, content binary, size_bytes long")
+    store = I.IngestStore(new_folder(spark, "test-repeat"))
+    runs = [I.run_ingest(spark, objects, store, run_id=run).collect() for run in ("one", "one", "two")]
+    assert [(r.status, r.num_rows) for r, in runs] == [("OK", 1), ("OK", 1), ("SKIP", None)]
+
+
+def test_header_may_end_with_a_carriage_return_alone(spark):
+    # A made-up member whose header and records end in different ways.
+    data = _zip([("a.csv", "ride_id,started_at\rA1,x\nA2,y\r\nA3,z\n")])
+    objects = spark.createDataFrame([("b/a.zip", bytearray(data), 1)], "object_name string, content binary, size_bytes long")
+    for size in (1, 7, 1 << 20):
+        records = I.member_records(objects, objects, chunk_bytes=size).filter("kind = 'record'")
+        assert records.count() == 3
 
 
 def test_second_run_on_a_store_skips_finished_and_retries_failed(spark):

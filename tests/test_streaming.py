@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pedalflow.operators import trips_sql as TS
+from pedalflow.operators.trips import daily_summary, trips_unified
 from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.plans.storage import new_folder
 from pedalflow.sources.tables import read_raw_trips
@@ -51,3 +52,15 @@ def test_replayed_batch_is_not_counted_twice(spark, duck, sf001):
     apply_batch(spark, store, raw, batch_id="only")
     apply_batch(spark, store, raw, batch_id="only")
     assert_same_rows(rows_of_spark(read_daily(spark, store)), rows_of_duck(duck, TS.DAILY_SUMMARY_SQL))
+
+
+def test_corrected_batch_replaces_all_its_rows(spark, sf001):
+    raw = read_raw_trips(spark, sf001)
+    store = DailyStore(new_folder(spark, "test-corrected"))
+    apply_batch(spark, store, raw.limit(0), batch_id="empty")
+    assert read_daily(spark, store).count() == 0
+    early, late = raw.filter("source_file like '%/2014%'"), raw.filter("source_file like '%/2019%'")
+    apply_batch(spark, store, early, batch_id="one")
+    apply_batch(spark, store, late, batch_id="two")
+    apply_batch(spark, store, early.filter("system = 'none'"), batch_id="one")
+    assert_same_rows(rows_of_spark(read_daily(spark, store)), rows_of_spark(daily_summary(trips_unified(late))))
