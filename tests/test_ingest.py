@@ -209,3 +209,12 @@ def test_damaged_duplicate_is_never_opened(spark):
     objects = spark.createDataFrame([("b/x.zip", data, len(data))], "object_name string, content binary, size_bytes long")
     report = I.run_ingest(spark, objects, I.IngestStore(new_folder(spark, "test-duplicate"))).collect()
     assert [(r.status, r.num_rows) for r in report] == [("OK", 1)]
+
+
+def test_damaged_member_gives_no_record(spark, tmp_path):
+    # A made-up archive: one sound member, and a long one that ends in bytes that aren't text.
+    data = _zip([("a.csv", "ride_id\nA1\n"), ("b.csv", b"ride_id\n" + b"B1\n" * 20_000 + b"\xff\n")])
+    spark.createDataFrame([("b/a.zip", bytearray(data), len(data))], "object_name string, content binary, size_bytes long") \
+        .write.parquet(f"{tmp_path}/bucket_objects.parquet")
+    assert [r.ride_id for r in jobs.conform_current(spark, str(tmp_path)).collect()] == ["A1"]
+    assert [r.num_rows for r in jobs.member_row_counts(spark, str(tmp_path)).collect()] == [1]
