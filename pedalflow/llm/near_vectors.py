@@ -4,8 +4,9 @@ A first neighbour graph comes from random hyperplanes, whose buckets are searche
 by brute force.  Rounds of joins then compare the neighbours of each vector with
 one another and keep the nearest.  A sample of vectors is compared with all to
 audit recall; where too many links are missing, the graph gets more hyperplanes.
-Lists saturated with links are enlarged to all vectors their links reach, which are
-compared in blocks, so that every link counts.
+Neighbour lists are short and may fill up with near copies, so the links that a
+comparison finds are kept apart from them: each vector points at one that its links
+reach.  All vectors so connected are then compared in blocks, so that every link counts.
 """
 
 from __future__ import annotations
@@ -59,8 +60,20 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return store(chosen.mapInArrow(scale, "id long, size long, unit binary").dropDuplicates(["id"]), "units")
 
 
-def _nearest(grouped: DataFrame, keys: list[str], most: int) -> DataFrame:
-    """For each member of a group the ``most`` nearest others: (id, near)."""
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each member of a group the first that links reach, from a matrix of links."""
+    linked = linked | np.eye(len(linked), dtype=bool)
+    label = np.arange(len(linked))
+    while True:
+        least = np.where(linked, label, len(linked)).min(axis=1)
+        if (least == label).all():
+            return label
+        label = least[least]
+
+
+def _nearest(grouped: DataFrame, keys: list[str], most: int, cosine: float) -> DataFrame:
+    """For each member of a group the ``most`` nearest others, and the first member
+    that links within the group reach, if it has any: (id, near, reached)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, keys):
@@ -69,20 +82,26 @@ def _nearest(grouped: DataFrame, keys: list[str], most: int) -> DataFrame:
             ids, x = np.asarray(group["id"]), _matrix(group["unit"])
             cosines = x @ x.T
             np.fill_diagonal(cosines, -2)
+            linked = cosines >= cosine
+            some = linked.any(axis=1)
+            first = ids[_first_reached(linked)] if some.any() else ids
             k = min(most, len(ids) - 1)
             top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             near = pa.StructArray.from_arrays([
                 pa.array(np.take_along_axis(cosines, top, axis=1).round(6).reshape(-1)), pa.array(ids[top].reshape(-1))], ["cosine", "id"])
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids), pa.ListArray.from_arrays(np.arange(0, len(ids) * k + 1, k, dtype=np.int32), near)], ["id", "near"])
+                pa.array(ids), pa.ListArray.from_arrays(np.arange(0, len(ids) * k + 1, k, dtype=np.int32), near),
+                pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(some)]).astype(np.int32), pa.array(first[some]))], ["id", "near", "reached"])
 
-    return grouped.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, "id long, near array<struct<cosine: double, id: long>>")
+    return grouped.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        search, "id long, near array<struct<cosine: double, id: long>>, reached array<long>")
 
 
 def _merged(lists: DataFrame, most: int) -> DataFrame:
-    """One list per vector with the nearest of all its lists."""
-    every = F.array_distinct(F.flatten(F.collect_list("near")))
-    return store(lists.groupBy("id").agg(F.slice(F.sort_array(every, asc=False), 1, most).alias("near")), "neighbours")
+    """One list per vector with the nearest of all its lists, and all that its links reached."""
+    every = lambda name: F.array_distinct(F.flatten(F.collect_list(name)))
+    return store(lists.groupBy("id").agg(
+        F.slice(F.sort_array(every("near"), asc=False), 1, most).alias("near"), every("reached").alias("reached")), "neighbours")
 
 
 def _buckets(units: DataFrame, count: int, tables: range) -> DataFrame:
@@ -111,15 +130,14 @@ def _buckets(units: DataFrame, count: int, tables: range) -> DataFrame:
     return placed.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("id", "table"), "parts"))
 
 
-def _descend(lists: DataFrame, units: DataFrame, most: int) -> DataFrame:
+def _descend(lists: DataFrame, units: DataFrame, most: int, cosine: float) -> DataFrame:
     """Compare the neighbours of each vector, and itself, with one another."""
     around = lists.select(F.col("id").alias("centre"), F.explode(F.array_union("near.id", F.array("id"))).alias("id"))
-    return _merged(lists.union(_nearest(around.join(units, "id").select("centre", "id", "unit"), ["centre"], most)), most)
+    return _merged(lists.union(_nearest(around.join(units, "id").select("centre", "id", "unit"), ["centre"], most, cosine)), most)
 
 
-def _links(lists: DataFrame, cosine: float) -> DataFrame:
-    each = lists.select(F.col("id").alias("a"), F.inline("near"))
-    return each.filter(F.col("cosine") >= cosine).select("a", F.col("id").alias("b"))
+def _links(lists: DataFrame) -> DataFrame:
+    return lists.select(F.col("id").alias("a"), F.explode("reached").alias("b"))
 
 
 def audit(units: DataFrame, cosine: float, sample: int = AUDITED) -> DataFrame:
@@ -156,14 +174,8 @@ def _count_links(units: DataFrame, reached: DataFrame, cosine: float) -> tuple[D
         for group in groups(batches, keys):
             ids, block, x = np.asarray(group["id"]), np.asarray(group["block"]), _matrix(group["unit"])
             linked = x @ x.T >= cosine
-            np.fill_diagonal(linked, True)
-            label = np.arange(len(ids))
-            while True:
-                least = np.where(linked, label, len(ids)).min(axis=1)
-                if (least == label).all():
-                    break
-                label = least
             np.fill_diagonal(linked, False)
+            label = _first_reached(linked)
             if block.min() != block.max():
                 linked &= block[:, None] != block[None, :]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label]), pa.array(linked.sum(axis=1))], ["id", "to", "n"])
@@ -187,17 +199,17 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, most: int = NEIGHBO
     audited = audit(units, cosine)
     n_audited, tables, lists = audited.count(), 0, None
     for _ in range(MOST_EXTENSIONS):
-        new = _nearest(_buckets(units, count, range(tables, tables + TABLES)), ["table", "size", "side", "part"], most)
+        new = _nearest(_buckets(units, count, range(tables, tables + TABLES)), ["table", "size", "side", "part"], most, cosine)
         tables += TABLES
         lists = _merged(new if lists is None else lists.union(new), most)
         for _ in range(ROUNDS):
-            lists = _descend(lists, units, most)
-        reached = store(components(_links(lists, cosine)), "reached")
+            lists = _descend(lists, units, most, cosine)
+        reached = store(components(_links(lists)), "reached")
         of = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
         found = audited.join(of("a"), "a").join(of("b"), "b").filter("of_a = of_b").count()
         if found >= RECALL * n_audited:
             break
-    reached = components(_links(lists, cosine).union(audited))
+    reached = components(_links(lists).union(audited))
     counts, links = _count_links(units, reached, cosine)
     found = components(links).withColumnRenamed("id", "vec_id").join(counts.withColumnRenamed("id", "vec_id"), "vec_id")
     return vectors.filter("vec_id is not null").select("vec_id").distinct().join(found, "vec_id", "left").select(

@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 
+from pedalflow.llm import near_vectors
 from pedalflow.llm.chat import fold, formatted_conversations, render, unescape
 from pedalflow.llm.components import components
 from pedalflow.llm.near_vectors import link_vectors
@@ -61,6 +62,18 @@ def test_vector_links(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_links_between_groups_of_near_copies(spark, monkeypatch):
+    # Pairs of groups with more near copies each than a neighbour list holds, at a cosine of about 0.93.
+    audit = near_vectors.audit
+    monkeypatch.setattr(near_vectors, "audit", lambda units, cosine: audit(units, cosine, 1))
+    random = np.random.default_rng(3)
+    axes = np.linalg.qr(random.standard_normal((32, 32)))[0]
+    middle = [axes[2 * (k // 2)] + (0.4 * axes[2 * (k // 2) + 1] if k % 2 else 0) for k in range(20)]
+    vectors = [(k, (middle[k % 20] + 0.001 * random.standard_normal(32)).tolist()) for k in range(400)]
+    got = link_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(k, 39, k % 20 // 2 * 2) for k in range(400)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k + 1, k) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
