@@ -1,7 +1,8 @@
 """Link vectors that point almost the same way, by NN-descent.
 
 A first neighbour graph comes from random hyperplanes, whose buckets are searched
-by brute force.  Rounds of joins then compare the neighbours of each vector with
+by brute force; the more planes a bucket takes, the more tables of buckets there are.
+Rounds of joins then compare the neighbours of each vector with
 one another and keep the nearest.  A sample of vectors is compared with all to
 audit recall; where too many links are missing, the graph gets more hyperplanes.
 Neighbour lists are short and may fill up with near copies, so the links that a
@@ -11,6 +12,7 @@ reach.  All vectors so connected are then compared in blocks, so that every link
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -24,6 +26,8 @@ from pedalflow.llm.components import components
 from pedalflow.llm.grouping import groups
 from pedalflow.llm.tables import read_table, store
 
+log = logging.getLogger(__name__)
+
 COSINE = 0.9
 NEIGHBOURS = 8
 TABLES = 12
@@ -104,11 +108,18 @@ def _merged(lists: DataFrame, most: int) -> DataFrame:
         F.slice(F.sort_array(every("near"), asc=False), 1, most).alias("near"), every("reached").alias("reached")), "neighbours")
 
 
-def _buckets(units: DataFrame, count: int, tables: range) -> DataFrame:
+def plan_tables(count: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
+    """Hyperplanes a table for ``count`` vectors, and the tables in which two vectors at
+    ``cosine`` share a bucket at least once with the probability ``recall``."""
+    bits = max(1, round(math.log2(max(2, count / BUCKET_VECTORS))))
+    together = min((1 - math.acos(cosine) / math.pi) ** bits, 1 - 1e-9)
+    return bits, max(TABLES, math.ceil(math.log(1 - recall) / math.log(1 - together)))
+
+
+def _buckets(units: DataFrame, bits: int, tables: range) -> DataFrame:
     """Units in a bucket per table of hyperplanes, by their sides.  A bucket with far
     more vectors than expected is dealt out to several by id; the rounds that follow
     connect these again."""
-    bits = max(1, round(math.log2(max(2, count / BUCKET_VECTORS))))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,6 +172,17 @@ def audit(units: DataFrame, cosine: float, sample: int = AUDITED) -> DataFrame:
     return store(units.mapInArrow(search, "a long, b long"), "audit")
 
 
+def recall_of(audited: DataFrame, reached: DataFrame) -> float:
+    """The share of ``audited`` links (a, b) whose ends are in one component of ``reached``
+    (id, component), averaged over components, so that a large one counts no more than a
+    small one.  A vector that nothing reached is a component of its own."""
+    of = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
+    shares = audited.join(of("a"), "a", "left").join(of("b"), "b", "left").groupBy(F.coalesce("of_a", "a")).agg(
+        F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int")).alias("share"))
+    share = shares.agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
+
+
 def _count_links(units: DataFrame, reached: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
     """All links among the vectors of each component, counted per vector, and enough
     of them to connect what they connect.  Two blocks are compared at a time."""
@@ -192,23 +214,28 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, most: int = NEIGHBO
 
     Vectors that are null, zero, or hold null or non-finite components have no links,
     nor do vectors of different lengths with each other.  Rows without an id are left
-    out, and of rows that repeat one, one is taken.  Other columns are ignored.
+    out, and of rows that repeat one, one is taken.  Other columns are ignored.  A
+    warning is logged if the audit finds too many links missing to the end.
     """
     units = unit_vectors(vectors)
-    count = units.count()
     audited = audit(units, cosine)
-    n_audited, tables, lists = audited.count(), 0, None
+    bits, planned = plan_tables(units.count(), cosine)
+    tables, lists = 0, None
     for _ in range(MOST_EXTENSIONS):
-        new = _nearest(_buckets(units, count, range(tables, tables + TABLES)), ["table", "size", "side", "part"], most, cosine)
-        tables += TABLES
-        lists = _merged(new if lists is None else lists.union(new), most)
+        # A few tables at a time, so that shuffles stay small.
+        for start in range(tables, tables + planned, TABLES):
+            some = range(start, min(start + TABLES, tables + planned))
+            new = _nearest(_buckets(units, bits, some), ["table", "size", "side", "part"], most, cosine)
+            lists = _merged(new if lists is None else lists.union(new), most)
+        tables += planned
         for _ in range(ROUNDS):
             lists = _descend(lists, units, most, cosine)
-        reached = store(components(_links(lists)), "reached")
-        of = lambda name: reached.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
-        found = audited.join(of("a"), "a").join(of("b"), "b").filter("of_a = of_b").count()
-        if found >= RECALL * n_audited:
+        recall = recall_of(audited, store(components(_links(lists)), "reached"))
+        if recall >= RECALL:
             break
+    else:
+        log.warning("Links are missing: %.1f%% of the audited ones were found with %d tables, %.1f%% are wanted",
+                    100 * recall, tables, 100 * RECALL)
     reached = components(_links(lists).union(audited))
     counts, links = _count_links(units, reached, cosine)
     found = components(links).withColumnRenamed("id", "vec_id").join(counts.withColumnRenamed("id", "vec_id"), "vec_id")

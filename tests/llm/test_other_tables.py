@@ -74,6 +74,21 @@ def test_links_between_groups_of_near_copies(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(k, 39, k % 20 // 2 * 2) for k in range(400)}
 
 
+def test_recall_of_links_does_not_follow_the_largest_group(spark, monkeypatch, caplog):
+    links = [(0, k) for k in range(1, 1000)] + [(2000, 2001), (3000, 3001)]
+    reached = [(k, 0) for k in range(1000)] + [(2000, 2000), (2001, 2000)]
+    audited = spark.createDataFrame(links, "a long, b long")
+    assert near_vectors.recall_of(audited, spark.createDataFrame(reached, "id long, component long")) == 2 / 3
+    assert near_vectors.recall_of(audited.limit(0), audited.toDF("id", "component")) == 1
+    for count in (10**3, 10**6, 10**7):
+        bits, tables = near_vectors.plan_tables(count)
+        assert 1 - (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** tables >= 0.98
+    monkeypatch.setattr(near_vectors, "recall_of", lambda audited, reached: 0.5)
+    monkeypatch.setattr(near_vectors, "MOST_EXTENSIONS", 1)
+    link_vectors(spark.createDataFrame([(1, [1.0]), (2, [1.0])], "vec_id long, embedding array<double>"))
+    assert "50.0% of the audited ones" in caplog.text
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k + 1, k) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
