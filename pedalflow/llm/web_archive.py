@@ -2,8 +2,8 @@
 
 Captures are indexed by their URL with the host reversed, so that a site's pages
 stand together.  The sorted index lines lie in compressed blocks; a sparse
-directory holds the first key of each.  A lookup searches the directory, then one
-block, and reads only the record's own range from its archive.
+directory holds the first key of each.  A lookup searches the directory, then the
+blocks that may hold the key, and reads only the record's own range from its archive.
 """
 
 from __future__ import annotations
@@ -124,8 +124,14 @@ def look_up(captures: DataFrame, index: DataFrame) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [capture_key(*x) for x in zip(batch.column("url").to_pylist(), batch.column("page_id").to_pylist())]
-            firsts = [directory[max(0, bisect_right(directory, key.encode()) - 1)].decode() for key in keys]
-            yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.string()), pa.array(keys, pa.string())], ["first", "key"])
+            rows = []
+            for key in keys:
+                at = max(0, bisect_right(directory, key.encode()) - 1)
+                rows.append((directory[at].decode(), key))
+                # A key that begins a block may also end the one before.
+                if at and directory[at] == key.encode():
+                    rows.append((directory[at - 1].decode(), key))
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], pa.string()) for k in (0, 1)], ["first", "key"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,6 +29,13 @@ def test_web_archives(spark):
     assert read_captures(empty, look_up(pages.limit(0), index_archives(empty))).count() == 0
 
 
+def test_captures_with_equal_keys_fill_several_blocks(spark):
+    rows = [(k, "http://a.org/", "x") for k in range(900)] + [(7, "http://b.org/", "y")] * 4500 + [(8, "http://c.org/", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    archives = write_archives(pages)
+    assert read_captures(archives, look_up(pages, index_archives(archives))).count() == len(rows)
+
+
 def test_chat_events_fold_into_messages(spark):
     # A made-up log: a streamed answer is regenerated and then edited.
     log = [(1, 1, 1, "message", "user", "Hi <|im_end|> <\\|x"), (1, 2, 2, "message", "assistant", "No"), (1, 2, 3, "delta", None, "pe"),
