@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.grouping import Forest
 from pedalflow.llm.similar_texts import alike, group_similar
-from pedalflow.llm.tables import read_table
+from pedalflow.llm.tables import read_table, store
 from pedalflow.llm.text_hash import mix
 
 U = np.uint64
@@ -138,7 +138,13 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents without those of which a near copy with a smaller doc_id stays,
-    comparing five-word shingles."""
-    dropped = near_duplicates(documents, words=5).filter("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """One row of each group of near copies, that with the smallest doc_id, comparing
+    five-word shingles.  Each row counts for itself, also if its id is null or repeats."""
+    rows = store(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=5)
+    members = store(rows.select("_row", "doc_id").join(
+        found.select(F.col("doc_id").alias("_row"), "component_id"), "_row"), "members")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    dropped = members.join(first, "component_id").filter(F.col("_row") != F.col("first._row")).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(documents.columns)

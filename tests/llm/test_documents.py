@@ -86,6 +86,13 @@ def test_near_duplicates(spark, documents):
     assert {0, 4, 5, 7} <= {r.doc_id for r in keep_one_of_each(spark, documents, "").collect()}
 
 
+def test_one_row_stays_of_near_copies_whatever_their_ids(spark):
+    other, third = BASE.replace("word", "other"), BASE.replace("word", "third")
+    rows = [(3, BASE), (1, BASE), (1, BASE), (1, other), (None, BASE.replace("word59", "last")), (None, third), (None, third), (2, None), (2, None)]
+    kept = keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, BASE), (1, other), (None, third), (2, None), (2, None)]))
+
+
 def test_repeated_paragraphs(spark):
     assert tune_bands(0.8) == (14, 4)
     near = BASE.replace("word59", "last")
