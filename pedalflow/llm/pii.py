@@ -5,8 +5,8 @@ format are found by pattern and serve as seeds.  The two words before a seed for
 a lexical pattern; patterns and the identifiers they precede form a graph.  Spark
 scores it in rounds: a pattern is as reliable as the share of its identifiers that
 are known to be of one kind, and an identifier before which a reliable pattern
-stands becomes known itself.  So numbers in an irregular format are found where
-their context gives them away.
+stands becomes known itself.  So numbers in an irregular format, and addresses spelt
+in words, are found where their context gives them away.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # What may be an identifier in another format: a run from digit to digit.
 LOOSE = re.compile(r"(?<![A-Za-z0-9@.])[0-9](?:[A-Za-z0-9._/-]*[0-9])?(?![A-Za-z0-9@])")
 LOOSE_DIGITS = 6
+# Short groups of digits with one of these between them may be one number.
+SHORT = re.compile(r"[0-9]{1,5}(?:[./-][0-9]{1,5})*")
+GAPS = frozenset((" ", ")", ") ", ")-", " (", ") (", " - "))
+PHONE_DIGITS, MOST_DIGITS = 10, 19
+# An address spelt in words, from its "at".
+SPELT = re.compile(r"(?: at | ?[(\[]at[)\]] ?)[a-z0-9-]++(?:(?: dot | ?[(\[]dot[)\]] ?|\.)[a-z0-9-]++)*?"
+                   r"(?: dot | ?[(\[]dot[)\]] ?|\.)[a-z]{2,}+(?![a-z0-9@])", re.IGNORECASE)
 CONTEXT_CHARS = 60
 
 MIN_SEEDS = 5
@@ -84,6 +91,61 @@ def phones(text: str) -> Iterator[Span]:
             yield m.span()
 
 
+def _untaken(spans: Iterator[Span], taken: list[Span]) -> Iterator[Span]:
+    """The spans that overlap none of those taken, both in order."""
+    k = 0
+    for a, b in spans:
+        while k < len(taken) and taken[k][1] <= a:
+            k += 1
+        if not (k < len(taken) and taken[k][0] < b):
+            yield a, b
+
+
+def _continues(text: str, start: int, last: Span, new: Span) -> bool:
+    """Whether the run ``new`` belongs to the number that begins at ``start`` and whose
+    last run is ``last``."""
+    before, after = text[slice(*last)], text[slice(*new)]
+    if new[0] - last[1] > 3 or text[last[1]: new[0]] not in GAPS or not (SHORT.fullmatch(before) and SHORT.fullmatch(after)):
+        return False
+    digits, more = len(_digits(text[start: last[1]])), len(_digits(after))
+    if more < 2 or digits + more > MOST_DIGITS or before in set("23456789") or (len(_digits(before)) >= LOOSE_DIGITS and more < 3):
+        return False
+    # What is long enough for a phone number goes on only in groups of four, as cards do.
+    return digits < PHONE_DIGITS or len(before) == len(after) == 4
+
+
+def loose_numbers(text: str, taken: list[Span]) -> Iterator[Span]:
+    """Runs from digit to digit that may be an identifier; short ones that stand apart
+    by a space or brackets are taken together."""
+    start, last = 0, None
+    for run in [*_untaken((m.span() for m in LOOSE.finditer(text)), taken), None]:
+        if last and run and _continues(text, start, last, run):
+            if text[last[1]] == ")" and start == last[0] and text[start - 1: start] == "(":
+                start -= 1
+        else:
+            # Two groups with six digits are more often a date than an identifier.
+            if last and len(_digits(text[start: last[1]])) >= LOOSE_DIGITS + (start != last[0]):
+                yield start, last[1]
+            start = run[0] if run else 0
+        last = run
+
+
+def spelt_addresses(text: str) -> Iterator[Span]:
+    """Addresses such as "name at example dot org"."""
+    free = 0
+    for m in SPELT.finditer(text):
+        start = at = m.start()
+        while True:
+            while start > free and text[start - 1] in LOCAL:
+                start -= 1
+            if start == at or text[max(free, start - 5): start].lower() != " dot ":
+                break
+            start = at = start - 5
+        if start < m.start():
+            free = m.end()
+            yield start, free
+
+
 FINDERS = dict(zip(KINDS, (emails, ips, cards, phones)))
 
 
@@ -99,12 +161,7 @@ def mentions(text: str) -> tuple[list[tuple[str, int, int]], list[dict]]:
     found = [(kind, a, b) for kind, find in FINDERS.items() for a, b in find(text)]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     taken = sorted((a, b) for _, a, b in found)
-    every, k = list(found), 0
-    for m in LOOSE.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
-            k += 1
-        if len(_digits(m[0])) >= LOOSE_DIGITS and not (k < len(taken) and taken[k][0] < m.end()):
-            every.append((None, *m.span()))
+    every = found + [(None, a, b) for spans in (loose_numbers(text, taken), _untaken(spelt_addresses(text), taken)) for a, b in spans]
     return found, [{"kind": kind, "start": a, "end": b, "context": _context(text, a),
                     "instance": hashlib.sha256(text[a:b].encode("utf-8", "replace")).hexdigest()[:16]}
                    for kind, a, b in every]

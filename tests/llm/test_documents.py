@@ -166,6 +166,17 @@ def test_contexts_reveal_irregular_numbers(spark):
     assert reliable_patterns(edges).count() == 0
 
 
+def test_contexts_reveal_numbers_in_groups_and_spelt_addresses(spark):
+    # Made-up numbers and addresses.
+    hidden = ["(212) 555-0199", "212 555 0199", "212-555-0199", "01 23 45 67 89", "4111 1111 1111 1112", "555-0199"]
+    spelt = ["jane at example dot com", "jane dot roe (at) example.com"]
+    texts = ([f"please phone me at +1 212 555 01{k}" for k in range(10, 60)] + [f"now write to jane{k}@example.com" for k in range(50)]
+             + [f"please phone me at {x} 24 hours" for x in hidden] + [f"now write to {x} today" for x in spelt])
+    got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"]).collect()
+    spans = {r._kept.doc_id: [(s.kind, texts[r._kept.doc_id][s.start:s.end]) for s in r.found] for r in got}
+    assert [spans[k] for k in range(100, len(texts))] == [[("phone", x)] for x in hidden] + [[("email", x)] for x in spelt]
+
+
 def test_language_model(spark, documents):
     training = documents.filter("doc_id not in (1, 7)")
     counts = Counter(w for k, t in enumerate(TEXTS) if k not in (1, 7) for w in [*folded(t), None])
