@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm.tables import read_table
+from pedalflow.llm.counted_join import MOST_BROADCAST, join_counted
+from pedalflow.llm.tables import read_table, store
 
 MIN_CHARS = 10
 MIN_DOCUMENTS = 2
@@ -35,7 +36,8 @@ FROM keyed LEFT JOIN repeated USING (key) GROUP BY doc_id
 """
 
 
-def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
+                           most_broadcast: int = MOST_BROADCAST) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): ``n_lines`` before dropping, ``n_dropped``
     and the ``text`` that is left.
 
@@ -51,19 +53,18 @@ def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min
     # Rows with equal ids may hold different texts.
     texts = texts.withColumn("print", F.xxhash64("text"))
     key = lambda line: F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), ascii_uppercase, ascii_lowercase)
-    lines = (
+    lines = store(
         texts.filter("doc_id is not null")
         .select("doc_id", "print", F.posexplode(F.transform(F.split("text", "\n"), key)).alias("place", "key"))
         .filter(F.char_length("key") >= min_chars)
         # Two hashes of different seeds, 128 bits in all.
-        .select("doc_id", "print", "place", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"))
-    )
-    repeated = (
+        .select("doc_id", "print", "place", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2")),
+        "line-hashes")
+    repeated = store(
         lines.groupBy("hash", "hash2").agg(F.min("doc_id").alias("first_id"), F.count_distinct("doc_id").alias("n"))
-        .filter(F.col("n") >= min_documents).select("hash", "hash2", "first_id")
-    )
+        .filter(F.col("n") >= min_documents), "repeated-lines")
     dropped = (
-        lines.join(repeated, ["hash", "hash2"]).filter("doc_id != first_id")
+        join_counted(lines, repeated, ["hash", "hash2"], "n", most_broadcast).filter("doc_id != first_id")
         .groupBy("doc_id", "print").agg(F.collect_set("place").alias("dropped"))
     )
     # The lines are split before the join, so that they are an array to pick from afterwards.

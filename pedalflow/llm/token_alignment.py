@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm.bpe import byte_letters
+from pedalflow.llm.counted_join import MOST_BROADCAST, join_counted
 from pedalflow.llm.tables import read_table, store
 from pedalflow.llm.text_hash import slices
 
@@ -34,8 +35,6 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Longer texts are encoded and aligned in parts of about so many characters.
 PART_CHARS = 1 << 20
-#: Id pairs sent to every executor, at about 50 bytes each; rarer ones are joined by shuffle.
-MOST_BROADCAST = 2_000_000
 #: The decimal digits of each id, filled up with zero bytes.
 DIGITS = np.arange(100_000).astype("S5").view(np.uint8).reshape(-1, 5)
 NO_PAIRS = np.zeros(0, dtype=np.int64)
@@ -168,27 +167,6 @@ def pair_counts(links: DataFrame) -> DataFrame:
     return counts.join(most, "second").select("pair", "count", (F.col("count") == F.col("most")).alias("is_best"))
 
 
-def _looked_up(links: DataFrame, counts: DataFrame, most_broadcast: int) -> DataFrame:
-    """``links`` joined with ``counts`` on the pair.
-
-    The most frequent pairs, which make up nearly all links, are broadcast: as many powers
-    of two of the count as hold at most ``most_broadcast`` pairs.  The rest is shuffled,
-    and has no frequent key."""
-    power = F.floor(F.log2("count")).cast("int")
-    cut, held = 0, 0
-    for size in counts.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
-        held += size["count"]
-        if held > most_broadcast:
-            cut = 2 ** (size.power + 1)
-            break
-    frequent = F.broadcast(counts.filter(F.col("count") >= cut))
-    found = links.join(frequent, "pair")
-    if not cut:
-        return found
-    rare = links.join(frequent.select("pair"), "pair", "left_anti").join(counts.filter(F.col("count") < cut).hint("merge"), "pair")
-    return found.unionByName(rare)
-
-
 def aligned_tokens(documents: DataFrame, byte_vocabulary: str, piece_vocabulary: str,
                    most_broadcast: int = MOST_BROADCAST) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): ``n_a`` and ``n_b`` tokens, ``n_groups``
@@ -204,7 +182,7 @@ def aligned_tokens(documents: DataFrame, byte_vocabulary: str, piece_vocabulary:
     aligned = store(align_texts(documents, byte_vocabulary, piece_vocabulary).withColumn("row", F.monotonically_increasing_id()), "aligned")
     links = aligned.select("row", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), "times")))
     counts = store(pair_counts(links), "counts")
-    scores = _looked_up(links, counts, most_broadcast).groupBy("row").agg(
+    scores = join_counted(links, counts, ["pair"], "count", most_broadcast).groupBy("row").agg(
         F.sum(F.when(F.col("is_best"), F.col("times"))).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return aligned.drop("pairs", "times").join(scores, "row", "left").select(

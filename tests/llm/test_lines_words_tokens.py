@@ -36,6 +36,8 @@ def test_repeated_lines_stay_in_the_first_document(spark):
         (3, 4, 2, "own text of three\n"), (1, 3, 0, f"{MENU}\nshort\n{MENU}"), (2, 3, 1, "short\n"), (2, 3, 1, "short\n"),
         (4, 1, 0, ""), (5, 1, 0, ""), (6, 1, 0, MENU + "\xa0"), (None, 1, 0, MENU), (7, 2, 0, "é" * 9 + "\n" + "ß" * 10),
         (8, 2, 1, "é" * 9), (9, 20_001, 20_000, ""), (2, 2, 1, "another text")])
+    few = without_repeated_lines(documents(spark, rows), most_broadcast=0)
+    assert Counter((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in few.collect()) == got
     often = without_repeated_lines(documents(spark, rows), min_documents=4).collect()
     assert {r.doc_id for r in often if r.n_dropped} == {2, 3, 9}
     assert without_repeated_lines(documents(spark, rows).limit(0)).count() == 0
