@@ -9,6 +9,9 @@ partially aggregated on the map side before its shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,11 @@ _TEXT_COLUMNS = [
 DAILY_KEYS = ["trip_date", "system", "member_casual"]
 
 
+def same_group(left: DataFrame, right: DataFrame) -> Column:
+    """Whether rows of two tables belong to one daily row; no rider type is a group too."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) for k in DAILY_KEYS])
+
+
 def parse_trip_times(raw: DataFrame) -> DataFrame:
     """Add ``start_ts`` and ``end_ts``: the parsed wall-clock times (NULL if
     unparseable).  Shared by the cleaning view and the parse-loss audits.

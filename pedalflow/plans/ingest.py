@@ -3,23 +3,20 @@ and from uniform files to the typed raw trip table.
 
 Layout of an ingest store (a shared folder)::
 
-    <store>/uniform/archive_key=<key>/part-*.csv.gz   published uniform rows
-    <store>/manifest/                                 one row per finished archive
-    <store>/runs/<run>/members, records               staged work of one run
-    <store>/runs/<run>/errors                         why each failed archive failed
-
-Lists of archives (to read, failed, unreadable) are broadcast when joined with
-records or archive bytes: they hold one name per archive, so their size is
-bounded by the store listing, and broadcasting them keeps a large archive's
-records from being shuffled into one task.
+    <store>/uniform/run_id=<run>/archive_key=<key>/part-*   uniform rows, gzip CSV
+    <store>/manifest/                      one row per output: its key, run and row count
+    <store>/runs/<run>/members, records    staged work of one run
+    <store>/runs/<run>/errors              why each failed archive failed
+    <store>/runs/<run>/repairs             what a repair found, output by output
 
 An archive is all or nothing.  Each run stages its extracted members and
 records as tables first (so a lost executor only repeats its own task, and the
-Python steps never run twice), publishes the uniform rows of archives with no
-error by replacing exactly their ``archive_key`` partitions, and only then
-appends them to the manifest.  A run stopped at any point leaves no manifest
-entry for unfinished archives, so the next run redoes them and overwrites any
-partial partition; a finished archive is never read again.
+Python steps never run twice), writes the uniform rows of archives with no
+error under its own name, and only then appends them to the manifest, as one
+file.  For each key the manifest's latest row names the valid output, so that
+append publishes new outputs, and replaces repaired ones, all at once.  A run
+stopped before it leaves every earlier output valid, and the next run does the
+unfinished archives again; a finished archive isn't read again.
 """
 
 from __future__ import annotations
@@ -45,6 +42,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("object_name", T.StringType()),
     T.StructField("num_rows", T.LongType()),
     T.StructField("run_id", T.StringType()),
+    T.StructField("updated_at", T.TimestampNTZType()),
+    T.StructField("published_at", T.TimestampType()),
 ])
 
 # Uniform files are CSV with a header; quotes are doubled inside quoted fields,
@@ -77,9 +76,27 @@ class IngestStore:
 
 
 def finished_archives(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """The manifest: archives whose uniform rows are published."""
+    """The valid output of each key: which run wrote it, from which archive, as updated
+    when, and its number of rows."""
     found = read_or_none(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(store.manifest))
-    return found if found is not None else spark.createDataFrame([], MANIFEST_SCHEMA)
+    if found is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    latest = F.max_by(F.struct(*[F.col(c) for c in found.columns if c != "archive_key"]), "published_at").alias("latest")
+    return found.groupBy("archive_key").agg(latest).select("archive_key", "latest.*")
+
+
+def _append_to_manifest(outputs: DataFrame, objects: DataFrame, store: IngestStore, run_id: str) -> None:
+    """Publish ``outputs`` (archive_key, object_name, num_rows) of a run, all at once."""
+    added = outputs.join(_updates(objects), "object_name", "left").select(
+        "archive_key", "object_name", "num_rows", F.lit(run_id).alias("run_id"), "updated_at",
+        F.current_timestamp().alias("published_at"))
+    added.coalesce(1).write.mode("append").parquet(store.manifest)
+
+
+def _updates(objects: DataFrame) -> DataFrame:
+    """When each object was last updated; null in listings that don't say."""
+    when = F.col("updated_at") if "updated_at" in objects.columns else F.lit(None)
+    return objects.select("object_name", when.cast("timestamp_ntz").alias("updated_at"))
 
 
 def archive_scan(objects: DataFrame, finished: DataFrame | None = None,
@@ -137,10 +154,10 @@ def archive_members(objects: DataFrame, scan: DataFrame) -> DataFrame:
     """The CSV members ingest reads from every archive of the scan that opens:
     junk skipped, month-folder duplicates dropped; an archive with an
     unreadable ZIP (outer or nested) gives no rows."""
-    archives = objects.join(F.broadcast(scan.select("object_name")), "object_name", "left_semi") \
+    archives = objects.join(scan.select("object_name"), "object_name", "left_semi") \
         .repartition("object_name")
     members = materialize(extract_members(archives, with_payload=False), "archive-members")
-    broken = F.broadcast(members.filter(F.col("error").isNotNull()).select("object_name").distinct())
+    broken = members.filter(F.col("error").isNotNull()).select("object_name").distinct()
     kept = members.filter(F.col("error").isNull())
     return kept.join(broken, "object_name", "left_anti").select(
         "object_name", "member_path",
@@ -161,7 +178,7 @@ def records_of_members(members: DataFrame, chunk_bytes: int = CHUNK_BYTES, unifo
 
 def member_records(objects: DataFrame, archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Records, chunk summaries and errors of the given archives (lazy)."""
-    content = objects.join(F.broadcast(archives.select("object_name")), "object_name", "left_semi") \
+    content = objects.join(archives.select("object_name"), "object_name", "left_semi") \
         .repartition("object_name")
     return records_of_members(extract_members(content, with_payload=True), chunk_bytes)
 
@@ -189,7 +206,7 @@ def member_row_counts(records: DataFrame) -> DataFrame:
 
 def ok_uniform_rows(records: DataFrame) -> DataFrame:
     """Uniform rows of every archive that has no error, with its ``archive_key``."""
-    failed = F.broadcast(records.filter(F.col("kind") == "error").select("object_name").distinct())
+    failed = records.filter(F.col("kind") == "error").select("object_name").distinct()
     good = records.join(failed, "object_name", "left_anti")
     return conform_records(good).withColumn("archive_key", archive_key(F.col("object_name")))
 
@@ -202,6 +219,42 @@ def _archive_outcomes(records: DataFrame) -> DataFrame:
     )
 
 
+def _stage(spark: SparkSession, objects: DataFrame, names: DataFrame, run: str, chunk_bytes: int) -> DataFrame:
+    """Read the named archives once: their members' compressed bytes are stored, then
+    their records, which are returned; and why each failed archive failed, for whoever
+    fixes the source.  Archives are spread by name, so each task opens few of them."""
+    content = objects.join(names.select("object_name"), "object_name", "left_semi")
+    members = extract_members(content.repartition("object_name"), with_payload=True)
+    members.write.mode("overwrite").parquet(f"{run}/members")
+    records_of_members(spark.read.parquet(f"{run}/members"), chunk_bytes).write.mode("overwrite").parquet(f"{run}/records")
+    records = spark.read.parquet(f"{run}/records")
+    failed = records.filter(F.col("kind") == "error").select("object_name").distinct()
+    first_faults(content.join(failed, "object_name", "left_semi").repartition("object_name")).withColumn(
+        "run_id", F.lit(run.rsplit("/", 1)[-1])).write.mode("overwrite").parquet(f"{run}/errors")
+    return records
+
+
+def _write_outputs(records: DataFrame, outputs: DataFrame, store: IngestStore, run_id: str) -> None:
+    """Write the uniform rows of ``outputs`` (archive_key, object_name, num_rows), each
+    with a header, also where it has no rows.
+
+    Rows are spread by chunk, so a big archive is written (and later loaded) as many
+    files; each task writes its keys one after another."""
+    order = ["archive_key", "member_path", "chunk_no", "record_no"]
+    chosen = records.join(outputs.select("object_name"), "object_name", "left_semi")
+    rows = (ok_uniform_rows(chosen).repartition("archive_key", "member_path", "chunk_no").sortWithinPartitions(*order)
+            .select(*UNIFORM_COLUMNS, F.lit(run_id).alias("run_id"), "archive_key"))
+
+    def writer(df: DataFrame):
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "archive_key").option(
+            "compression", "gzip")
+
+    writer(rows).options(**UNIFORM_CSV_OPTIONS).csv(store.uniform)
+    headers = outputs.filter(F.col("num_rows") == 0).select(
+        F.lit(",".join(UNIFORM_COLUMNS)).alias("value"), F.lit(run_id).alias("run_id"), "archive_key")
+    writer(headers).text(store.uniform)
+
+
 def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
                max_archives: int | None = None, chunk_bytes: int = CHUNK_BYTES,
                earlier: DataFrame | None = None, run_id: str | None = None) -> DataFrame:
@@ -227,38 +280,12 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
         order = Window.orderBy("object_name")
         todo = todo.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= max_archives).drop("_n")
 
-    # Stage the Python work once: members (compressed bytes), then records.
-    # Archives are spread by name so each task opens few of them.
-    content = objects.join(F.broadcast(todo.select("object_name")), "object_name", "left_semi")
-    members = extract_members(content.repartition("object_name"), with_payload=True)
-    members.write.mode("overwrite").parquet(f"{run}/members")
-    kept = spark.read.parquet(f"{run}/members")
-    records_of_members(kept, chunk_bytes).write.mode("overwrite").parquet(f"{run}/records")
-    records = spark.read.parquet(f"{run}/records")
-
-    # Publish archives with no error, replacing only their own partitions.  Rows
-    # are spread by chunk, so a big archive is written (and later loaded) as
-    # many files; each task writes its keys one after another.
-    order = ["archive_key", "member_path", "chunk_no", "record_no"]
-    rows = (ok_uniform_rows(records).repartition("archive_key", "member_path", "chunk_no")
-            .sortWithinPartitions(*order).select(*UNIFORM_COLUMNS, "archive_key"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive_key").options(**UNIFORM_CSV_OPTIONS).option("compression", "gzip")
-     .csv(store.uniform))
-
-    # Why each failed archive failed, for whoever fixes the source.
-    failed = records.filter(F.col("kind") == "error").select("object_name").distinct()
-    first_faults(content.join(failed, "object_name", "left_semi").repartition("object_name")).withColumn(
-        "run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{run}/errors")
-
-    outcomes = _archive_outcomes(records)
-    done = (
-        todo.join(outcomes, "object_name", "left")
-        .filter(~F.coalesce(F.col("failed"), F.lit(False)))
-        .select("archive_key", "object_name", F.coalesce(F.col("num_rows"), F.lit(0)).alias("num_rows"),
-                F.lit(run_id).alias("run_id"))
-    )
-    done.write.mode("append").parquet(store.manifest)
+    records = _stage(spark, objects, todo, run, chunk_bytes)
+    done = materialize(
+        todo.join(_archive_outcomes(records), "object_name", "left").filter(~F.coalesce(F.col("failed"), F.lit(False)))
+        .select("archive_key", "object_name", F.coalesce(F.col("num_rows"), F.lit(0)).alias("num_rows")), "done", store.root)
+    _write_outputs(records, done, store, run_id)
+    _append_to_manifest(done, objects, store, run_id)
 
     taken = todo.select("object_name", F.lit(True).alias("taken"))
     ingested = finished_archives(spark, store).filter(F.col("run_id") == run_id).select("object_name", "num_rows")
@@ -271,6 +298,58 @@ def run_ingest(spark: SparkSession, objects: DataFrame, store: IngestStore,
         "num_rows")
 
 
+def _stored_outputs(objects: DataFrame) -> DataFrame:
+    """Objects that hold an earlier run's output, with their ``archive_key``."""
+    name = F.col("object_name")
+    return objects.filter(name.startswith(OUTPUT_PREFIX) & name.endswith(OUTPUT_SUFFIX)).withColumn(
+        "archive_key", F.expr(f"substring(object_name, {len(OUTPUT_PREFIX) + 1}, length(object_name) - {len(OUTPUT_PREFIX + OUTPUT_SUFFIX)})"))
+
+
+def repair_outputs(spark: SparkSession, objects: DataFrame, store: IngestStore, chunk_bytes: int = CHUNK_BYTES,
+                   run_id: str | None = None) -> DataFrame:
+    """Find outputs that miss records or are older than their archive, and replace them.
+
+    Every archive that has an output is ingested afresh, unless this store published the
+    output and the archive wasn't updated since.  Per archive: ``output_rows`` as found,
+    ``archive_rows`` (null if the archive fails), ``finding`` (failed, mismatch, outdated
+    or good) and ``published_rows`` afterwards.  Mismatching and outdated outputs are
+    replaced whole, by one append to the manifest; all others keep their files."""
+    run_id = run_id or uuid.uuid4().hex[:12]
+    run = store.run_folder(run_id)
+    finished = finished_archives(spark, store)
+    scan = archive_scan(objects, finished).filter("first_for_key and has_output").select("object_name", "archive_key")
+
+    own = finished.select("archive_key", F.col("object_name").alias("source"), F.col("num_rows").alias("output_rows"),
+                          F.col("updated_at").alias("as_of"))
+    earlier = _stored_outputs(objects).join(finished, "archive_key", "left_anti")
+    files = materialize(records_of_members(_as_members(earlier), chunk_bytes, uniform=True).filter("kind = 'member'"), "output-rows", store.root)
+    counted = files.groupBy("object_name").agg(F.sum("num_rows").alias("output_rows"))
+    found = earlier.select("archive_key", "object_name").join(counted, "object_name").join(_updates(objects), "object_name").select(
+        "archive_key", F.lit(None).cast("string").alias("source"), "output_rows", F.col("updated_at").alias("as_of"))
+    held = scan.join(own.unionByName(found), "archive_key").join(_updates(objects), "object_name").withColumn(
+        "newer", F.coalesce(F.col("updated_at") > F.col("as_of"), F.lit(False)))
+    # An output that this store published stays good until its own archive changes.
+    changed = F.col("source").isNull() | (F.col("newer") & (F.col("source") == F.col("object_name")))
+    held = materialize(held.withColumn("reread", changed), "outputs", store.root)
+
+    records = _stage(spark, objects, held.filter("reread"), run, chunk_bytes)
+    outcome = held.join(_archive_outcomes(records), "object_name", "left").withColumn(
+        "archive_rows", F.when(~F.col("reread"), F.col("output_rows")).when(
+            ~F.coalesce(F.col("failed"), F.lit(False)), F.coalesce("num_rows", F.lit(0))))
+    finding = (F.when(F.col("archive_rows").isNull(), "failed").when(F.col("output_rows") != F.col("archive_rows"), "mismatch")
+               .when(F.col("reread") & F.col("newer"), "outdated").otherwise("good"))
+    outcome.withColumn("finding", finding).select(
+        "object_name", "archive_key", "output_rows", "archive_rows", "finding",
+        F.coalesce("archive_rows", "output_rows").alias("published_rows")).write.mode("overwrite").parquet(f"{run}/repairs")
+    report = spark.read.parquet(f"{run}/repairs")
+
+    faulty = report.filter(F.col("finding").isin("mismatch", "outdated")).select(
+        "archive_key", "object_name", F.col("archive_rows").alias("num_rows"))
+    _write_outputs(records, faulty, store, run_id)
+    _append_to_manifest(faulty, objects, store, run_id)
+    return report
+
+
 def run_errors(spark: SparkSession, store: IngestStore) -> DataFrame | None:
     """The first fault of each archive that failed, by run (object_name, member_path,
     reason, run_id), or None before the first run."""
@@ -299,7 +378,7 @@ def read_uniform_files(spark: SparkSession, path: str, with_key: bool = False) -
     reader = spark.read.schema(RAW_TRIPS_SCHEMA).options(**UNIFORM_CSV_OPTIONS).option(
         "multiLine", "true").option("mode", "FAILFAST")
     if with_key:
-        keyed = T.StructType(RAW_TRIPS_SCHEMA.fields + [T.StructField("archive_key", T.StringType())])
+        keyed = T.StructType(RAW_TRIPS_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("run_id", "archive_key")])
         return reader.schema(keyed).csv(path)
     return reader.option("recursiveFileLookup", "true").csv(path)
 
@@ -312,30 +391,50 @@ def strict_double(c: str) -> F.Column:
                   F.raise_error(F.concat(F.lit(f"value does not fit {c} (double): "), v))).otherwise(parsed)
 
 
-def earlier_uniform_outputs(objects: DataFrame) -> DataFrame:
+def _as_members(outputs: DataFrame) -> DataFrame:
+    """Gzip CSV objects in the shape of archive members."""
+    return outputs.select(
+        "object_name", F.col("object_name").alias("member_path"), F.lit("gzip").alias("codec"),
+        F.lit(None).cast("long").alias("crc"), F.col("content").alias("payload"), F.lit(None).cast("string").alias("error"))
+
+
+def earlier_uniform_outputs(objects: DataFrame, finished: DataFrame | None = None) -> DataFrame:
     """Uniform rows inside gzip CSV objects already under ``uniform/`` in the
     store (outputs of an earlier run), typed like the raw trip table; an
-    unreadable file or a value that does not fit its column fails the load."""
-    name = F.col("object_name")
-    files = objects.filter(name.startswith(OUTPUT_PREFIX) & name.endswith(OUTPUT_SUFFIX)).select(
-        "object_name", F.col("object_name").alias("member_path"),
-        F.lit("gzip").alias("codec"), F.lit(None).cast("long").alias("crc"),
-        F.col("content").alias("payload"), F.lit(None).cast("string").alias("error"))
-    rows = conform_records(records_of_members(files, uniform=True), layouts=("U",))
+    unreadable file or a value that does not fit its column fails the load.
+    Objects whose key is in ``finished`` are replaced by newer outputs and left out."""
+    files = _stored_outputs(objects)
+    if finished is not None:
+        files = files.join(finished, "archive_key", "left_anti")
+    rows = conform_records(records_of_members(_as_members(files), uniform=True), layouts=("U",))
     typed = [strict_double(c).alias(c) if c in RAW_DOUBLE_COLUMNS else F.col(c) for c in UNIFORM_COLUMNS]
     return rows.select(*typed)
 
 
 def _finished_files(spark: SparkSession, store: IngestStore) -> DataFrame | None:
-    """Published files of the archives the manifest records as finished, with
-    their ``archive_key``.  Files under any other key (left by a run stopped
-    mid-publish) are never opened: the finished keys, one per archive and so
-    bounded by the store's listing, prune the partition folders statically."""
+    """Rows of the outputs that the manifest names as valid, with their ``archive_key``.
+    Outputs of stopped runs and those replaced since are left out; run and key are folder
+    names, so Spark can skip their files."""
+    files = read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
+    return None if files is None else files.join(finished_archives(spark, store), ["run_id", "archive_key"], "left_semi")
+
+
+def valid_outputs(spark: SparkSession, objects: DataFrame, store: IngestStore) -> DataFrame:
+    """Every output that counts now, as (archive_key, run_id): those of the manifest, and
+    objects of earlier outputs that none of these replaces, under the run ``listed``."""
+    finished = finished_archives(spark, store).select("archive_key", "run_id")
+    return finished.unionByName(_stored_outputs(objects).join(finished, "archive_key", "left_anti").select(
+        "archive_key", F.lit("listed").alias("run_id")))
+
+
+def rows_of_outputs(spark: SparkSession, objects: DataFrame, store: IngestStore, outputs: DataFrame) -> DataFrame:
+    """Typed uniform rows of the given outputs (archive_key, run_id), valid or replaced."""
+    listed = _stored_outputs(objects).join(outputs.filter("run_id = 'listed'"), "archive_key", "left_semi")
+    rows = earlier_uniform_outputs(listed.drop("archive_key"))
     files = read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
     if files is None:
-        return None
-    keys = [r.archive_key for r in finished_archives(spark, store).select("archive_key").distinct().collect()]
-    return files.filter(F.col("archive_key").isin(keys))
+        return rows
+    return rows.unionByName(files.join(outputs, ["run_id", "archive_key"], "left_semi").select(*UNIFORM_COLUMNS))
 
 
 def published_rows(spark: SparkSession, store: IngestStore) -> DataFrame | None:
@@ -349,7 +448,7 @@ def load_raw_trips(spark: SparkSession, objects: DataFrame, store: IngestStore,
     ones this store published and the earlier ones already in the object store.
     A value that doesn't fit its column fails the load and leaves the old table.
     Returns the stored table."""
-    raw = earlier_uniform_outputs(objects)
+    raw = earlier_uniform_outputs(objects, finished_archives(spark, store))
     published = published_rows(spark, store)
     if published is not None:
         raw = raw.unionByName(published)

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +20,7 @@ from pedalflow.operators import fleet
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reconcile as R
 from pedalflow.operators import ridership
-from pedalflow.operators.trips import DAILY_KEYS
+from pedalflow.operators.trips import DAILY_KEYS, same_group
 from pedalflow.operators.trips import daily_summary as summarize_days
 from pedalflow.operators.trips import trips_unified as clean_trips
 from pedalflow.operators.weather import duplicate_dates, earliest_rows, inspect_columns, join_weather
@@ -31,7 +29,7 @@ from pedalflow.plans import ingest as I
 from pedalflow.functions import archive_key, file_month
 from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.plans.layers import Layers
-from pedalflow.plans.refresh import refresh
+from pedalflow.plans.refresh import carry_late_archives, is_refreshed, refresh
 from pedalflow.plans.storage import materialize, new_folder, replace_table
 from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS, UNIFORM_COLUMNS
 from pedalflow.sources.tables import read_objects, read_table, read_weather, stream_path
@@ -274,9 +272,6 @@ def undo_repeated_loads(spark: SparkSession, folder: str, path: str | None = Non
     trips = replace_table(layers.raw.groupBy(*UNIFORM_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), f"{base}/trips")
     extra = replace_table(trips.filter(F.col("copies") > 1).withColumn("copies", F.col("copies") - 1), f"{base}/set_aside")
 
-    def same_group(left: DataFrame, right: DataFrame):
-        return reduce(and_, [left[k].eqNullSafe(right[k]) for k in DAILY_KEYS])
-
     touched = clean_trips(extra).select(*DAILY_KEYS).distinct()
     before = materialize(layers.daily, "daily-before", root)
     kept = clean_trips(trips)
@@ -386,11 +381,23 @@ def archive_ingest_errors(spark: SparkSession, folder: str, root: str | None = N
     each that fails, as stored with the run."""
     store = I.IngestStore(store_path or new_folder(spark, "ingest", root))
     run_id = uuid.uuid4().hex[:12]
-    I.run_ingest(spark, _objects(spark, folder).unionByName(read_table(spark, folder, "late_objects")), store, run_id=run_id)
+    I.run_ingest(spark, _all_objects(spark, folder), store, run_id=run_id)
     return I.run_errors(spark, store).filter(F.col("run_id") == run_id).select(
         "object_name", archive_key(F.col("object_name")).alias("archive_key"), "member_path", "reason")
 
 
+def _all_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The object store with the objects that arrived late."""
+    return _objects(spark, folder).unionByName(read_table(spark, folder, "late_objects"))
+
+
+def repair_outputs(spark: SparkSession, folder: str, root: str | None = None, store_path: str | None = None) -> DataFrame:
+    """Outputs that miss records or are older than their archive, which is ingested again;
+    with ``store_path``, what that store published counts as output too."""
+    store = I.IngestStore(store_path or new_folder(spark, "repair", root))
+    return I.repair_outputs(spark, _all_objects(spark, folder), store)
+
+
 def raw_trips_load(spark: SparkSession, folder: str, root: str | None = None,
                    store_path: str | None = None) -> DataFrame:
     """Ingest the archives, then replace the raw trip table from every uniform
@@ -410,6 +417,20 @@ def full_refresh(spark: SparkSession, folder: str, root: str | None = None,
     return refresh(spark, _objects(spark, folder), read_weather(spark, folder), store).serving
 
 
+def late_archive_update(spark: SparkSession, folder: str, root: str | None = None,
+                        store_path: str | None = None) -> DataFrame:
+    """Carry archives that arrived late, and repaired outputs, through to the stored daily
+    and serving tables; the daily rows whose number of trips this changed.
+
+    Starts from the refresh stored at ``store_path``; without one, the objects that came in
+    time are refreshed first."""
+    store = I.IngestStore(store_path or new_folder(spark, "late", root))
+    weather = read_weather(spark, folder)
+    if not is_refreshed(spark, store):
+        refresh(spark, _objects(spark, folder), weather, store)
+    return carry_late_archives(spark, _all_objects(spark, folder), weather, store)
+
+
 # --- ridership ahead, and in view of the weather ----------------------------------
 
 

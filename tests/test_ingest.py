@@ -130,8 +130,8 @@ def test_load_ignores_unfinished_partial_output(spark):
     store = I.IngestStore(new_folder(spark, "test-partial"))
     I.run_ingest(spark, objects, store).collect()
     partial = spark.createDataFrame([("b/never-finished",)], "archive_key string").select(
-        *[F.lit("partial").alias(c) for c in UNIFORM_COLUMNS], "archive_key")
-    (partial.write.mode("append").partitionBy("archive_key").options(**I.UNIFORM_CSV_OPTIONS)
+        *[F.lit("partial").alias(c) for c in UNIFORM_COLUMNS], F.lit("stopped").alias("run_id"), "archive_key")
+    (partial.write.mode("append").partitionBy("run_id", "archive_key").options(**I.UNIFORM_CSV_OPTIONS)
      .option("compression", "gzip").csv(store.uniform))
     raw = I.load_raw_trips(spark, objects.limit(0), store, f"{store.root}/raw")
     assert [r.ride_id for r in raw.collect()] == ["A1"]
