@@ -7,6 +7,7 @@ join only ever sees one row per day or per file on each side.
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -101,3 +102,45 @@ def reconcile_spot_days(daily: DataFrame, peer: DataFrame,
         "trip_date", o.alias("ours_trips"), t.alias("theirs_trips"), (o - t).alias("diff"),
         F.when(F.abs(o - t) <= tolerance, F.lit("match")).otherwise(F.lit("mismatch")).alias("status"),
     )
+
+
+def _sums(files: list[tuple[str, int]]) -> dict[int, tuple[int, tuple[str, ...]]]:
+    """Every sum of rows that some of ``files`` have, with the best such files: the fewest,
+    then those whose sorted names come first."""
+    sums: dict[int, tuple[int, tuple[str, ...]]] = {0: (0, ())}
+    for name, rows in files:
+        for total, (count, names) in [*sums.items()]:
+            chosen = (count + 1, (*names, name))
+            if total + rows not in sums or chosen < sums[total + rows]:
+                sums[total + rows] = chosen
+    return sums
+
+
+def files_adding_up_to(size: int, files: list[tuple[str, int]]) -> tuple[list[str], int]:
+    """The files (name, rows) whose rows come nearest to ``size``, and what stays unexplained.
+
+    The sums of the first and second half of the names are met in the middle, so the work
+    grows with the square root of the number of sets; a month has some tens of files."""
+    files = sorted(f for f in files if f[1] > 0)
+    first, second = _sums(files[: len(files) // 2]), _sums(files[len(files) // 2:])
+    totals, best = sorted(second), None
+    for total, (count, names) in first.items():
+        place = bisect_left(totals, size - total)
+        for other in totals[max(place - 1, 0): place + 1]:
+            more, others = second[other]
+            found = (abs(size - total - other), count + more, names + others, size - total - other)
+            best = min(best or found, found)
+    return [*best[2]], best[3]
+
+
+def month_gap_files(files: DataFrame) -> DataFrame:
+    """For each month whose rows differ in ``files`` (the rows of ``reconcile_source_files``):
+    the gap, the side with more rows, and the files of that side that explain it."""
+    ours, theirs = F.coalesce("our_rows", F.lit(0)), F.coalesce("their_rows", F.lit(0))
+    months = files.filter("file_month is not null").groupBy("file_month").agg(
+        (F.sum(ours) - F.sum(theirs)).alias("gap"), F.collect_list(F.struct("file", ours.alias("ours"), theirs.alias("theirs"))).alias("files"))
+    explain = F.udf(lambda size, files: files_adding_up_to(size, files), "files array<string>, unexplained_rows long")
+    side = F.when(F.col("gap") > 0, "ours").otherwise("theirs")
+    rows = F.transform("files", lambda f: F.struct(f["file"], F.when(F.col("gap") > 0, f["ours"]).otherwise(f["theirs"])))
+    return months.filter("gap != 0").select("file_month", "gap", side.alias("larger_side"), explain(F.abs("gap"), rows).alias("found")).select(
+        "file_month", "gap", "larger_side", "found.*")

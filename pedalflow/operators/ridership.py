@@ -6,7 +6,9 @@ Both start from trips per date, one row per calendar day.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,6 +19,9 @@ PAST_WEEKS = 52
 LOOK_BACK_WEEKS = 8
 WEEK_DECAY = 0.75
 FOLDS = 10
+# What one more stretch of steady ridership must save in squared differences, and its fewest months.
+LEVEL_PENALTY = 0.25
+LEAST_MONTHS = 12
 
 
 def trips_by_date(daily: DataFrame) -> DataFrame:
@@ -105,3 +110,38 @@ def other_years_mean(dates: DataFrame) -> DataFrame:
 def mean_error(rows: DataFrame, actual: str, expected: str) -> float | None:
     """Mean absolute difference of two columns, over rows where both are known."""
     return rows.agg(F.avg(F.abs(F.col(actual) - F.col(expected)))).first()[0]
+
+
+def steady_stretches(ratios: list[float], penalty: float = LEVEL_PENALTY, least: int = LEAST_MONTHS) -> list[tuple[int, int]]:
+    """Divide a series into stretches of at least ``least`` values, (from, to) each, so that
+    the squared differences from the stretches' means, plus ``penalty`` for each stretch,
+    are smallest.  Among equal ones, fewer stretches win, then earlier shifts."""
+    count = len(ratios)
+    if count < 2 * least:
+        return [(0, count)] if count else []
+    sums, squares = ([0.0, *accumulate(x)] for x in (ratios, [r * r for r in ratios]))
+
+    def cost(i: int, j: int) -> float:
+        return squares[j] - squares[i] - (sums[j] - sums[i]) ** 2 / (j - i)
+
+    # The best division of the first values, for each number of them; costs as good as equal count as equal.
+    best: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, 0, ())}
+    for j in range(least, count + 1):
+        best[j] = min((round(best[i][0] + cost(i, j) + penalty, 12), best[i][1] + 1, (*best[i][2], i)) for i in best if i <= j - least)
+    starts = best[count][2]
+    return [*zip(starts, (*starts[1:], count))]
+
+
+def ridership_levels(months: DataFrame, penalty: float = LEVEL_PENALTY) -> DataFrame:
+    """Stretches of steady ridership over ``months`` (month, num_trips, expected), seasons
+    aside: each month counts as its share of what is expected for its season.  All months
+    are one group, a row for each month of the calendar."""
+
+    def divide(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("month")
+        found = steady_stretches(rows.ratio.tolist(), penalty)
+        return pd.DataFrame([(rows.month.iloc[i], rows.month.iloc[j - 1], j - i, rows.ratio.iloc[i:j].mean()) for i, j in found],
+                            columns=["from_month", "to_month", "num_months", "level"])
+
+    known = months.filter("expected != 0").select("month", (F.col("num_trips") / F.col("expected")).alias("ratio"))
+    return known.groupBy().applyInPandas(divide, "from_month string, to_month string, num_months long, level double")

@@ -66,7 +66,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         F.sum("num_trips").alias("num_trips"),
         F.sum("num_classic_trips").alias("num_classic_trips"),
         F.sum("num_electric_trips").alias("num_electric_trips"),
-        (F.sum(F.col("duration_seconds") * F.col("num_trips")) / F.sum("num_trips") / 60.0).alias("avg_trip_duration_minutes"),
+        (F.sum(F.col("duration_seconds").cast("double") * F.col("num_trips")) / F.sum("num_trips") / 60.0).alias("avg_trip_duration_minutes"),
         (F.min("_upper") / 60.0).alias("median_trip_duration_minutes"),
         F.try_divide(F.sum("km"), F.sum("num_km")).alias("avg_distance_km_straight_line"),
     ).select(*DAILY_COLUMNS)

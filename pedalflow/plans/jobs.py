@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators import analytics as A
-from pedalflow.operators import fleet
+from pedalflow.operators import durations, fleet, places
 from pedalflow.operators import quality as Q
 from pedalflow.operators import reconcile as R
 from pedalflow.operators import ridership
@@ -30,7 +31,7 @@ from pedalflow.functions import archive_key, file_month
 from pedalflow.plans.incremental import DailyStore, apply_batch, read_daily
 from pedalflow.plans.layers import Layers
 from pedalflow.plans.refresh import carry_late_archives, is_refreshed, refresh
-from pedalflow.plans.storage import materialize, new_folder, replace_table
+from pedalflow.plans.storage import materialize, new_folder, read_or_none, replace_table
 from pedalflow.schemas import DAILY_COLUMNS, SERVING_COLUMNS, UNIFORM_COLUMNS
 from pedalflow.sources.tables import read_objects, read_table, read_weather, stream_path
 from pedalflow.streaming.daily import run_daily_stream
@@ -84,13 +85,15 @@ def store_cleaned_trips(spark: SparkSession, folder: str, root: str | None = Non
 def daily_weather_build(spark: SparkSession, folder: str, root: str | None = None,
                         path: str | None = None) -> DataFrame:
     """Join the daily table to weather and store the serving table under
-    ``path`` (replacing earlier copies; a fresh folder when omitted).  The
-    join audit over the stored tables is ``join_audit``."""
+    ``path`` (replacing earlier copies; a fresh folder when omitted), with the
+    ``join_audit`` of both tables beside them."""
     layers = Layers(spark, folder)
     base = path or new_folder(spark, "serving", root)
     daily = replace_table(layers.daily, f"{base}/daily_summary")
     serving = join_weather(daily, layers.weather)
-    return replace_table(serving, f"{base}/serving").select(*SERVING_COLUMNS)
+    stored = replace_table(serving, f"{base}/serving")
+    replace_table(Q.join_audit(daily, stored), f"{base}/join_audit")
+    return stored.select(*SERVING_COLUMNS)
 
 
 def weather_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,9 +223,9 @@ def repeated_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return Q.repeated_trip_rows(Layers(spark, folder).raw)
 
 
-def reconcile_daily(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_daily(spark: SparkSession, folder: str, tolerance: int = R.DEFAULT_TOLERANCE) -> DataFrame:
     layers = Layers(spark, folder)
-    return R.reconcile_daily(layers.daily, layers.peer)
+    return R.reconcile_daily(layers.daily, layers.peer, tolerance)
 
 
 def reconcile_source_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,9 +238,15 @@ def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     return R.reconcile_totals(layers.daily, layers.serving)
 
 
-def reconcile_spot_days(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_spot_days(spark: SparkSession, folder: str, days: Sequence[str] = tuple(R.SPOT_DAYS),
+                        tolerance: int = R.DEFAULT_TOLERANCE) -> DataFrame:
     layers = Layers(spark, folder)
-    return R.reconcile_spot_days(layers.daily, layers.peer)
+    return R.reconcile_spot_days(layers.daily, layers.peer, days, tolerance)
+
+
+def month_gap_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole files that account for each month's gap to the independent source."""
+    return R.month_gap_files(reconcile_source_files(spark, folder))
 
 
 def stage_counts_history(spark: SparkSession, folder: str, path: str | None = None,
@@ -304,6 +313,41 @@ def bikes_in_use(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.bikes_in_use(Layers(spark, folder).cleaned)
 
 
+def off_station_places(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Where riders start and end without a station, and the nearest station there."""
+    cleaned = Layers(spark, folder).cleaned
+    ends = materialize(places.off_station_ends(cleaned), "off-station", root)
+    return places.nearest_stations(ends, fleet.station_directory(materialize(fleet.daily_mentions(cleaned), "station-mentions", root)))
+
+
+def rebalancing_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes that staff carried to and from each station.  A trip loaded twice counts once,
+    since it would look like a move."""
+    once = Layers(spark, folder).raw.filter("bikeid is not null").dropDuplicates()
+    return places.rebalancing_moves(clean_trips(once))
+
+
+def casual_ride_places(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Casual rides a day from each station, by temperature."""
+    layers = Layers(spark, folder)
+    mentions = materialize(fleet.daily_mentions(layers.cleaned), "station-mentions", root)
+    spans = mentions.groupBy("system", "station_key").agg(F.min("trip_date").alias("first_date"), F.max("trip_date").alias("last_date"))
+    return places.casual_ride_places(layers.cleaned, spans, layers.weather)
+
+
+def ride_lengths(spark: SparkSession, folder: str, path: str | None = None, root: str | None = None, **filters) -> DataFrame:
+    """Typical and long ride times per year, system and rider type, for the days chosen by
+    ``filters`` as in ``slice_daily``.
+
+    Sketches per day are stored at ``path``, or taken from there if they were stored
+    before, so that any other choice is answered without reading trips."""
+    path = path or f"{new_folder(spark, 'ride-lengths', root)}/sketches"
+    stored = read_or_none(lambda: spark.read.parquet(path))
+    if stored is None:
+        stored = replace_table(durations.duration_sketches(Layers(spark, folder).cleaned), path)
+    return durations.ride_lengths(A.slice_daily(stored, **filters))
+
+
 # --- archive ingest ------------------------------------------------------------
 
 
@@ -455,6 +499,11 @@ def weather_adjusted_ridership(spark: SparkSession, folder: str, root: str | Non
     return months
 
 
+def ridership_levels(spark: SparkSession, folder: str, penalty: float = ridership.LEVEL_PENALTY) -> DataFrame:
+    """Stretches of steady ridership, seasons aside."""
+    return ridership.ridership_levels(seasonal_baseline(spark, folder), penalty)
+
+
 # --- incremental and streaming upkeep -------------------------------------------
 
 # Files of months before this one form the first batch of the incremental build.

@@ -55,12 +55,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     writer.parquet(written)
     _move(spark, path, f"{path}.before-{version}")
-    if not _move(spark, written, path):
+    # Renaming onto a folder that is still there, or there again, would nest one table in the other.
+    if _exists(spark, path) or not _move(spark, written, path):
         raise OSError(f"{written} is complete but could not take the place of {path}")
     spark.catalog.refreshByPath(path)
     return spark.read.parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def _move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder of any file system Spark reaches; False if that isn't possible."""
     hadoop = spark._jvm.org.apache.hadoop.fs
