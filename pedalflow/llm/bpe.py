@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalflow.llm.tables import read_table
 from pedalflow.llm.text_hash import slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+NO_MERGE = 1 << 30
 STEP = 256
 # The Unicode White_Space characters; str.split() would also cut at 0x1C-0x1F.
 WHITE_SPACE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -92,26 +93,23 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
-        self.known = _Known(self._encode_chunk)
+        self.known, self.known_pieces = _Known(self._encode_chunk), _Known(self._encode_piece)
         specials = "|".join(map(re.escape, sorted(vocabulary.special, key=len, reverse=True)))
         self.special = re.compile(f"({specials})") if specials else None
 
     def merged(self, symbols: list[str]) -> list[str]:
-        """Apply the merges to a list of symbols, lowest rank first, leftmost first."""
-        ranks = self.v.ranks
-        while len(symbols) > 1:
-            best = min(zip(symbols, symbols[1:]), key=lambda pair: ranks.get(pair, len(ranks)))
-            if best not in ranks:
-                break
-            out, k = [], 0
-            while k < len(symbols):
-                if k + 1 < len(symbols) and (symbols[k], symbols[k + 1]) == best:
-                    out.append(symbols[k] + symbols[k + 1])
-                    k += 2
-                else:
-                    out.append(symbols[k])
-                    k += 1
-            symbols = out
+        """Apply the merges to a list of symbols, lowest rank first, leftmost first.  A
+        merge changes the ranks of the two pairs beside it only."""
+        rank_of, symbols = self.v.ranks.get, [*symbols]
+        ranks = [rank_of(pair, NO_MERGE) for pair in zip(symbols, symbols[1:])]
+        while ranks and (best := min(ranks)) != NO_MERGE:
+            k = ranks.index(best)
+            symbols[k: k + 2] = [symbols[k] + symbols[k + 1]]
+            del ranks[k]
+            if k < len(ranks):
+                ranks[k] = rank_of((symbols[k], symbols[k + 1]), NO_MERGE)
+            if k:
+                ranks[k - 1] = rank_of((symbols[k - 1], symbols[k]), NO_MERGE)
         return symbols
 
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
@@ -136,12 +134,13 @@ class Encoder:
             yield letters[byte]
         yield letters[raw[-1]] + self.v.suffix
 
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of a piece that is merged for itself, such as a word without its comma."""
+        return array("I", [self.v.ids[token] for token in self.stream(self._symbols(piece))]).tobytes()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a run without white space."""
-        ids = array("I")
-        for piece in self.v.pieces.finditer(chunk):
-            ids.extend(self.v.ids[token] for token in self.stream(self._symbols(piece[0])))
-        return ids.tobytes()
+        return b"".join([self.known_pieces[piece[0]] for piece in self.v.pieces.finditer(chunk)])
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Ids of a text, in parts."""
@@ -158,17 +157,21 @@ class Encoder:
 
 
 class _Known(dict):
-    """Encoded chunks; forgets all once it holds CACHED_WORDS, and never keeps long ones."""
+    """Encoded words.  Once it holds CACHED_WORDS, it starts anew, but takes over those of
+    the last ones that are still in use; long words are never kept."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.last = make, {}
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self.make(chunk)
-        if len(chunk) <= 64:
+    def __missing__(self, word: str) -> bytes:
+        ids = self.last.get(word)
+        if ids is None:
+            ids = self.make(word)
+        if len(word) <= 64:
             if len(self) >= CACHED_WORDS:
+                self.last = dict(self)
                 self.clear()
-            self[chunk] = ids
+            self[word] = ids
         return ids
 
 

@@ -11,6 +11,8 @@ proportions around the target, as if all had been shuffled together.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,12 @@ from pedalflow.llm.tables import read_table, store
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_DOCUMENTS = 512
+#: Blocks of a source; those of larger sources hold more documents.
+MOST_BLOCKS = 20_000
 SHARDS = 32
+#: Words of a partition of the mixed documents; the largest mixes have several in a shard.
+PARTITION_WORDS = 5_000_000
+MOST_SHARDS = 4096
 SPACE = "[ \\t-\\r]+"
 
 
@@ -130,6 +137,24 @@ def split_blocks(quotas: DataFrame, shards: int = SHARDS, seed: int = 0) -> Data
         F.array_sort(F.collect_list(F.struct("shard", "end"))), lambda x: x["end"]).alias("ends"))
 
 
+def _blocks(rows: Column) -> Column:
+    return F.least(F.ceil(rows / BLOCK_DOCUMENTS), F.lit(MOST_BLOCKS)).cast("int")
+
+
+def _deal(blocks: DataFrame, most: int, shards: int, seed: int) -> DataFrame:
+    """Draw blocks (place, block, target, words) in random order, up to ``most`` times each,
+    until their source's target is met: for each draw its ``number``, the ``take`` of its
+    ``words``, all but for a source's last, and its ``shard``."""
+    in_order = Window.partitionBy("place").orderBy("pass", F.xxhash64(F.lit(seed), "pass", "block"), "block")
+    before = F.coalesce(F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    take = F.greatest(F.least(F.round("target").cast("long") - before, "words"), F.lit(0))
+    drawn = store(blocks.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).select(
+        "place", "block", "words", (F.row_number().over(in_order) - 1).alias("number"), take.alias("take")).filter("take > 0"), "draws")
+    ends = split_blocks(drawn.groupBy("place").agg(F.count(F.lit(1)).alias("blocks")), shards, seed)
+    shard = F.size(F.filter("ends", lambda end: end <= F.col("number")))
+    return drawn.join(ends, "place").select("place", "block", "words", "number", "take", shard.alias("shard"))
+
+
 def draw(documents: DataFrame, keep: list[str], weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS,
          shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """Per row of ``documents`` (doc_id, text, source) the columns to keep (as the
@@ -147,20 +172,13 @@ def draw(documents: DataFrame, keep: list[str], weights: tuple[float, ...] = WEI
     key = F.coalesce("doc_id", -F.col("row"))
     per_source = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_rows"))
     sources = store(targets(per_source, weights, most).withColumn(
-        "n_blocks", F.ceil(F.col("_rows") / BLOCK_DOCUMENTS).cast("int")).drop("_rows"), "sources")
+        "n_blocks", _blocks(F.col("_rows"))).drop("_rows"), "sources")
     placed = rows.join(sources, rows.source.eqNullSafe(sources.source)).drop("source").withColumn(
         "block", F.pmod(F.xxhash64(F.lit(seed), key), "n_blocks").cast("int"))
 
     blocks = placed.groupBy("place", "block", "target").agg(F.sum("size").alias("words"))
-    in_order = Window.partitionBy("place").orderBy("pass", F.xxhash64(F.lit(seed), "pass", "block"), "block")
-    before = F.coalesce(F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    take = F.greatest(F.least(F.round("target").cast("long") - before, "words"), F.lit(0))
-    drawn = store(blocks.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).select(
-        "place", "block", (F.row_number().over(in_order) - 1).alias("number"), take.alias("take")).filter("take > 0"), "draws")
-    ends = split_blocks(drawn.groupBy("place").agg(F.count(F.lit(1)).alias("blocks")), shards, seed)
-    shard = F.size(F.filter("ends", lambda end: end <= F.col("number")))
-    dealt = drawn.join(ends, "place").groupBy("place", "block").agg(
-        F.sort_array(F.collect_list(F.struct("number", shard.alias("shard"), "take"))).alias("_draws"))
+    dealt = _deal(blocks, most, shards, seed).groupBy("place", "block").agg(
+        F.sort_array(F.collect_list(F.struct("number", "shard", "take"))).alias("_draws"))
 
     in_block = Window.partitionBy("place", "block").orderBy(F.xxhash64(F.lit(seed + 1), key), "row")
     earlier = F.coalesce(F.sum("size").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -179,15 +197,39 @@ def mix_quotas(spark: SparkSession, folder: str) -> DataFrame:
         "_kept.doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
-def mixed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The mixed documents: one row for each time that one is taken, cut to the words
-    taken, shard by shard in random order."""
-    rows = draw(documents, documents.columns).select("_kept", "size", F.inline("draws"))
-    rows = rows.repartition(SHARDS, "shard").sortWithinPartitions("shard", F.xxhash64("_kept.doc_id", "words", F.lit(1)))
-    text = F.col("_kept.text")
-    # Cut before a word, so that each piece is a word with the white space after it.
-    pieces = F.split(F.ltrim(text), "(?<=[ \\t-\\r])(?=[^ \\t-\\r])")
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), "")).otherwise(text)
-    result = rows.select("_kept.*", text.alias("_text"))
-    n_chars = {"n_chars": F.length("_text").cast("long")} if "n_chars" in documents.columns else {}
-    return result.withColumns({"text": F.col("_text")} | n_chars).select(documents.columns)
+def mixed(spark: SparkSession, documents: DataFrame, folder: str, seed: int = 0) -> DataFrame:
+    """The mixed documents: one row for each time that one is taken, shard by shard in
+    random order.
+
+    Documents are taken whole, those without words never, so a source's words come within half a document of its
+    target.  Only their sizes are stored and blocks are drawn from these; texts move once,
+    to their shard.  Rows with equal ids and texts are taken alike."""
+    key = F.xxhash64(F.lit(seed), "doc_id", "text")
+    size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACE), "")).cast("long")
+    sizes = store(documents.select("source", key.alias("key"), size.alias("size")), "sizes")
+    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), _blocks(F.count(F.lit(1))).alias("n_blocks"))
+    sources = store(targets(per_source), "sources").select(F.col("source").alias("from"), "place", "target", "n_blocks")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(sources, F.col("source").eqNullSafe(F.col("from"))).withColumn("block", F.pmod("key", "n_blocks").cast("int"))
+
+    total = sources.agg(F.sum("target")).first()[0] or 0
+    partitions = max(1, math.ceil(total / PARTITION_WORDS))
+    shards = min(partitions, MOST_SHARDS)
+    in_shard = math.ceil(partitions / shards)
+    sized = placed(sizes)
+    dealt = store(_deal(sized.groupBy("place", "block", "target").agg(F.sum("size").alias("words")), MOST_REPEATS, shards, seed), "dealt")
+    draws = dealt.groupBy("place", "block").agg(F.collect_list(F.struct("number", "shard", (F.col("take") < F.col("words")).alias("in_part"))).alias("draws"))
+
+    # A source's last draw is of part of a block: its documents up to what is wanted.
+    parts = dealt.filter("take < words").select("place", "block", "take")
+    in_block = Window.partitionBy("place", "block").orderBy("key").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = sized.join(parts, ["place", "block"]).withColumn("until", F.sum("size").over(in_block)).groupBy("place", "key").agg(
+        F.max(F.col("until") - F.col("take")).alias("over"), F.sum("size").alias("size")).filter("2 * over <= size").select(
+        "place", "key", F.lit(True).alias("wanted"))
+    rows = placed(documents.filter(F.col("text").rlike("[^ \\t-\\r]")).select(F.struct(*documents.columns).alias("kept"), "source", key.alias("key")))
+    taken = rows.join(draws, ["place", "block"]).join(store(wanted, "wanted"), ["place", "key"], "left").select(
+        "kept", "key", F.explode("draws").alias("draw")).filter(~F.col("draw.in_part") | F.col("wanted"))
+    taken = taken.select("kept", "draw.shard", F.xxhash64("key", "draw.number").alias("order"))
+    partition = F.col("shard") * in_shard + F.pmod("order", F.lit(in_shard)).cast("int")
+    return taken.repartitionById(shards * in_shard, partition).sortWithinPartitions("shard", "order").select("kept.*")

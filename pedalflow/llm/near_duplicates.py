@@ -140,11 +140,11 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near copies, that with the smallest doc_id, comparing
     five-word shingles.  Each row counts for itself, also if its id is null or repeats."""
-    rows = store(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), words=5)
-    members = store(rows.select("_row", "doc_id").join(
-        found.select(F.col("doc_id").alias("_row"), "component_id"), "_row"), "members")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    rows = store(documents.select(F.struct(*documents.columns).alias("kept"), F.monotonically_increasing_id().alias("row")), "numbered")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "kept.text"), words=5)
+    members = store(rows.select("row", "kept.doc_id").join(
+        found.select(F.col("doc_id").alias("row"), "component_id"), "row"), "members")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = members.groupBy("component_id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    dropped = members.join(first, "component_id").filter(F.col("_row") != F.col("first._row")).select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(documents.columns)
+    dropped = members.join(first, "component_id").filter(F.col("row") != F.col("first.row")).select("row")
+    return rows.join(dropped, "row", "left_anti").select("kept.*")

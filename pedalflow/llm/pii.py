@@ -268,6 +268,5 @@ def mask(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
             F.greatest(s["end"], done["until"]).alias("until")),
         lambda done: F.concat(done["text"], at(done, F.lit(1), F.length(text))))
     text = F.when(F.size("found") > 0, masked).otherwise(text)
-    result = found.select("_kept.*", text.alias("_masked"))
-    n_chars = {"n_chars": F.length("_masked").cast("long")} if "n_chars" in documents.columns else {}
-    return result.withColumns({"text": F.col("_masked")} | n_chars).select(documents.columns)
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return found.select("_kept", text.alias("masked")).select(*[new.get(c, F.col("_kept")[c]).alias(c) for c in documents.columns])

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalflow.llm.bpe import Decoder, Encoder, Vocabulary, default_vocabulary, encode_texts
 from pedalflow.llm.language_model import score_texts
@@ -18,6 +19,7 @@ from pedalflow.llm.near_duplicates import keep_one_of_each, near_duplicates
 from pedalflow.llm.pii import find_personal_data, mask, reliable_patterns
 from pedalflow.llm.quality_rules import judge, keep_good
 from pedalflow.llm.repeated_paragraphs import repeated_paragraphs, tune_bands
+from pedalflow.llm.tables import only_last_table_kept, store
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kind string, band string"
 BASE = " ".join(f"word{k}" for k in range(60))
@@ -133,9 +135,35 @@ def test_mix_meets_its_targets(spark, documents):
     assert all(abs(taken[s] - t) <= 1 and t <= 3 * size[s] for s, t in target.items())
     again = draw(documents, ["doc_id", "source"], shards=4).collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
-    copies = mixed(spark, documents, "")
-    assert copies.columns == documents.columns
-    assert sum(len(words(r.text)) for r in copies.collect()) == sum(taken.values())
+
+
+def test_mixed_documents_come_near_targets_worked_out_by_hand(spark):
+    # 8,000 words in all at weights 5, 2, 1: source a stops at three times its size, and b and c share the rest 2 to 1.
+    sizes = {"a": 1000, "b": 2000, "c": 5000}
+    targets = {"a": 3000, "b": 5000 * 2 / 3, "c": 5000 / 3}
+    rows = [(k, "w " * 10, s, k % 7) for s, n in sizes.items() for k in range({"a": 0, "b": 1000, "c": 2000}[s], {"a": 0, "b": 1000, "c": 2000}[s] + n // 10)]
+    copies = mixed(spark, spark.createDataFrame(rows + [(9000, None, "a", 1), (9001, " ", "c", 1)], "doc_id long, text string, source string, key int"), "").collect()
+    taken = Counter(r.source for r in copies)
+    assert all(abs(10 * taken[s] - t) <= 5 for s, t in targets.items())
+    assert max(Counter(r.doc_id for r in copies).values()) == 3 and {r.text for r in copies} == {"w " * 10}
+
+
+def test_stages_keep_columns_of_any_name(spark, documents):
+    names = ["row", "kept", "_row", "_kept", "_text", "masked", "_masked", "key", "place", "block", "draws", "shard", "size", "id", "component_id", "from"]
+    table = documents.select("*", *[F.lit(k).alias(name) for k, name in enumerate(names)])
+    for stage in (keep_good, keep_one_of_each, mask, mixed):
+        result = stage(spark, table, "")
+        assert result.columns == table.columns
+        assert {tuple(r[name] for name in names) for r in result.collect()} == {(*range(len(names)),)}
+
+
+def test_used_tables_are_removed(spark):
+    with only_last_table_kept(spark):
+        first = store(spark.range(3), "first")
+        last = store(first.withColumn("x", F.lit(1)), "last")
+    assert last.count() == 3
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist|FILE_NOT_EXIST"):
+        spark.read.parquet(first.inputFiles()[0]).count()
 
 
 def test_blocks_are_split_whole(spark):
