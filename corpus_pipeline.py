@@ -14,7 +14,7 @@ from pedalflow.llm.mixing import mixed
 from pedalflow.llm.near_duplicates import keep_one_of_each
 from pedalflow.llm.pii import mask
 from pedalflow.llm.quality_rules import keep_good
-from pedalflow.llm.tables import read_table, store
+from pedalflow.llm.tables import only_last_table_kept, read_table, store
 
 STAGES = [
     ("quality rules", keep_good),
@@ -27,8 +27,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of the corpus made from the folder's ``documents``; every
-    stage's result is stored before the next one reads it."""
+    stage's result is stored before the next one reads it, and what else the stage stored is
+    removed."""
     documents = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        documents = store(stage(spark, documents, folder), name.replace(" ", "-"))
+        with only_last_table_kept(spark):
+            documents = store(stage(spark, documents, folder), name.replace(" ", "-"))
     return documents
