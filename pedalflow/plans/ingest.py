@@ -32,7 +32,7 @@ from pedalflow.functions import archive_key
 from pedalflow.operators.conform import conform_records
 from pedalflow.plans.storage import materialize, read_or_none, replace_table
 from pedalflow.schemas import RAW_DOUBLE_COLUMNS, RAW_TRIPS_SCHEMA, UNIFORM_COLUMNS
-from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, first_faults, split_records
+from pedalflow.sources.archives import CHUNK_BYTES, cut_members, extract_members, first_faults, read_headers, split_records
 
 OUTPUT_PREFIX = "uniform/"
 OUTPUT_SUFFIX = ".csv.gz"
@@ -150,16 +150,18 @@ def pending_archives(scan: DataFrame) -> DataFrame:
         "object_name", "archive_key", "size_bytes")
 
 
+def _whole_members(objects: DataFrame, scan: DataFrame, with_payload: bool) -> DataFrame:
+    """Members of the archives of the scan in which every ZIP, nested ones too, opens."""
+    archives = objects.join(scan.select("object_name"), "object_name", "left_semi").repartition("object_name")
+    members = materialize(extract_members(archives, with_payload), "archive-members")
+    return members.filter("error is null").join(members.filter("error is not null").select("object_name").distinct(), "object_name", "left_anti")
+
+
 def archive_members(objects: DataFrame, scan: DataFrame) -> DataFrame:
     """The CSV members ingest reads from every archive of the scan that opens:
     junk skipped, month-folder duplicates dropped; an archive with an
     unreadable ZIP (outer or nested) gives no rows."""
-    archives = objects.join(scan.select("object_name"), "object_name", "left_semi") \
-        .repartition("object_name")
-    members = materialize(extract_members(archives, with_payload=False), "archive-members")
-    broken = members.filter(F.col("error").isNotNull()).select("object_name").distinct()
-    kept = members.filter(F.col("error").isNull())
-    return kept.join(broken, "object_name", "left_anti").select(
+    return _whole_members(objects, scan, with_payload=False).select(
         "object_name", "member_path",
         F.concat_ws("::", F.col("object_name"), F.col("member_path")).alias("source_file"),
     )
@@ -191,9 +193,10 @@ def _member_summaries(records: DataFrame) -> DataFrame:
         F.sum("num_rows").cast("long").alias("num_rows"))
 
 
-def member_layouts(records: DataFrame) -> DataFrame:
-    """Layout and header width of each member ('empty' for a zero-byte file)."""
-    return _member_summaries(records).select(
+def member_layouts(objects: DataFrame, scan: DataFrame) -> DataFrame:
+    """Layout and header width of each member ('empty' for a zero-byte file), whatever
+    follows the header."""
+    return read_headers(_whole_members(objects, scan, with_payload=True)).select(
         F.concat_ws("::", F.col("object_name"), F.col("member_path")).alias("source_file"),
         "layout", "num_fields")
 
@@ -369,18 +372,33 @@ def published_counts(spark: SparkSession, store: IngestStore) -> DataFrame:
         "archive_key", F.coalesce(F.col("num_rows"), F.lit(0)).cast("long").alias("num_rows"))
 
 
-def read_uniform_files(spark: SparkSession, path: str, with_key: bool = False) -> DataFrame:
+def read_uniform_files(spark: SparkSession, path: str) -> DataFrame:
     """Published uniform files with the fixed raw trip schema (never inferred).
 
     ``FAILFAST`` makes a value that does not fit its column fail the read;
     ``multiLine`` keeps quoted line breaks inside their field.
     """
-    reader = spark.read.schema(RAW_TRIPS_SCHEMA).options(**UNIFORM_CSV_OPTIONS).option(
-        "multiLine", "true").option("mode", "FAILFAST")
-    if with_key:
-        keyed = T.StructType(RAW_TRIPS_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("run_id", "archive_key")])
-        return reader.schema(keyed).csv(path)
-    return reader.option("recursiveFileLookup", "true").csv(path)
+    return _uniform_reader(spark).schema(RAW_TRIPS_SCHEMA).option("recursiveFileLookup", "true").csv(path)
+
+
+def _uniform_reader(spark: SparkSession):
+    return spark.read.options(**UNIFORM_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+
+
+def _rows_of_files(spark: SparkSession, store: IngestStore, outputs: DataFrame) -> DataFrame | None:
+    """Typed rows of the store's own ``outputs`` (run_id, archive_key), with their key.
+    Only these are typed, so a bad value in a replaced or unfinished output does no harm.
+    Run and key are folder names, which lets Spark skip other files."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*UNIFORM_COLUMNS, "run_id", "archive_key")])
+    files = read_or_none(lambda: _uniform_reader(spark).schema(schema).csv(store.uniform))
+    if files is None:
+        return None
+    return _typed(files.join(outputs, ["run_id", "archive_key"], "left_semi"), "archive_key")
+
+
+def _typed(rows: DataFrame, *others: str) -> DataFrame:
+    """Uniform rows with the types of the raw trip table."""
+    return rows.select(*[strict_double(c).alias(c) if c in RAW_DOUBLE_COLUMNS else F.col(c) for c in UNIFORM_COLUMNS], *others)
 
 
 def strict_double(c: str) -> F.Column:
@@ -406,17 +424,12 @@ def earlier_uniform_outputs(objects: DataFrame, finished: DataFrame | None = Non
     files = _stored_outputs(objects)
     if finished is not None:
         files = files.join(finished, "archive_key", "left_anti")
-    rows = conform_records(records_of_members(_as_members(files), uniform=True), layouts=("U",))
-    typed = [strict_double(c).alias(c) if c in RAW_DOUBLE_COLUMNS else F.col(c) for c in UNIFORM_COLUMNS]
-    return rows.select(*typed)
+    return _typed(conform_records(records_of_members(_as_members(files), uniform=True), layouts=("U",)))
 
 
 def _finished_files(spark: SparkSession, store: IngestStore) -> DataFrame | None:
-    """Rows of the outputs that the manifest names as valid, with their ``archive_key``.
-    Outputs of stopped runs and those replaced since are left out; run and key are folder
-    names, so Spark can skip their files."""
-    files = read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
-    return None if files is None else files.join(finished_archives(spark, store), ["run_id", "archive_key"], "left_semi")
+    """Rows of the outputs that the manifest names as valid, with their ``archive_key``."""
+    return _rows_of_files(spark, store, finished_archives(spark, store))
 
 
 def valid_outputs(spark: SparkSession, objects: DataFrame, store: IngestStore) -> DataFrame:
@@ -431,10 +444,8 @@ def rows_of_outputs(spark: SparkSession, objects: DataFrame, store: IngestStore,
     """Typed uniform rows of the given outputs (archive_key, run_id), valid or replaced."""
     listed = _stored_outputs(objects).join(outputs.filter("run_id = 'listed'"), "archive_key", "left_semi")
     rows = earlier_uniform_outputs(listed.drop("archive_key"))
-    files = read_or_none(lambda: read_uniform_files(spark, store.uniform, with_key=True))
-    if files is None:
-        return rows
-    return rows.unionByName(files.join(outputs, ["run_id", "archive_key"], "left_semi").select(*UNIFORM_COLUMNS))
+    own = _rows_of_files(spark, store, outputs)
+    return rows if own is None else rows.unionByName(own.select(*UNIFORM_COLUMNS))
 
 
 def published_rows(spark: SparkSession, store: IngestStore) -> DataFrame | None:

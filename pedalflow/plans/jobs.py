@@ -387,7 +387,8 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """Layout of each member, from its header."""
-    return I.member_layouts(_readable_records(spark, folder))
+    objects = _objects(spark, folder)
+    return I.member_layouts(objects, I.archive_scan(objects))
 
 
 def member_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,3 +218,18 @@ def test_damaged_member_gives_no_record(spark, tmp_path):
         .write.parquet(f"{tmp_path}/bucket_objects.parquet")
     assert [r.ride_id for r in jobs.conform_current(spark, str(tmp_path)).collect()] == ["A1"]
     assert [r.num_rows for r in jobs.member_row_counts(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_fields_of_any_length_and_headers_above_damaged_text(spark, tmp_path):
+    # Made-up members: a field longer than the csv module takes by itself, and text that isn't UTF-8 below good headers.
+    long = "x" * 200_000
+    archives = {"b/long.zip": _zip([("a.csv", f"ride_id,started_at\nA1,{long}\n")]),
+                "b/text.zip": _zip([("a.csv", b"\xef\xbb\xbfstarttime\r\n" + b"ok\r\n" * 30_000 + b"\xff\r\n"), ("b.csv", ""), ("c.csv", '"Ride_ID ",\n"odd\n\xff'.encode("latin-1")),
+                                    ("d.csv", f'"{long}\nx",ride_id'), ("e.csv", "\n")])}
+    objects = spark.createDataFrame([(name, bytearray(data), len(data)) for name, data in archives.items()], "object_name string, content binary, size_bytes long")
+    objects.write.parquet(f"{tmp_path}/bucket_objects.parquet")
+    report = I.run_ingest(spark, objects, I.IngestStore(new_folder(spark, "test-long"))).collect()
+    assert {(r.object_name, r.status, r.num_rows) for r in report} == {("b/long.zip", "OK", 1), ("b/text.zip", "ERROR", None)}
+    layouts = {r.source_file.split("/")[-1]: (r.layout, r.num_fields) for r in jobs.member_layouts(spark, str(tmp_path)).collect()}
+    assert layouts == {"long.zip::a.csv": ("B", 2), "text.zip::a.csv": ("A", 1), "text.zip::b.csv": ("empty", None), "text.zip::c.csv": ("B", 2),
+                       "text.zip::d.csv": ("B", 2), "text.zip::e.csv": ("unknown", 0)}
