@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -95,13 +96,28 @@ def test_one_row_stays_of_near_copies_whatever_their_ids(spark):
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, BASE), (1, other), (None, third), (2, None), (2, None)]))
 
 
-def test_repeated_paragraphs(spark):
+def test_repeated_passages_are_found_wherever_lines_break(spark):
     assert tune_bands(0.8) == (14, 4)
-    near = BASE.replace("word59", "last")
-    texts = [f"Own words.\n{BASE}", f"{near}\nnothing else", "nothing else", None, f"{BASE}\n{BASE}"]
-    got = repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.line, r.first_doc_id, r.first_line, r.removed) for r in got} == {
-        (0, 1, 0, 1, False), (1, 0, 0, 1, True), (4, 0, 0, 1, True), (4, 1, 0, 1, True)}
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    own = lambda n: [word() for _ in range(n)]
+    passages = [own(n) for n in (50, 50, 80, 80, 200)]
+    wrapped = lambda w: "\n".join(" ".join(w[k:k + 10]) for k in range(0, len(w), 10))
+    edited = [w if k % 60 != 30 else "edited" for k, w in enumerate(passages[4])]
+    # Each passage stands in two texts: in one within a long line, in the other in short lines of its own.
+    texts = [" ".join([*own(40), *p, *own(30)]) for p in passages] + [f"{wrapped(own(12))}\n{wrapped(p)}\n" for p in [*passages[:4], edited]]
+    texts += [" ".join(own(300)) for _ in range(20)] + [None, "", "a b " * 400, " ".join(passages[0][:12]), f"{BASE} {BASE}"]
+    rows = [(k, text, 1) for k, text in enumerate(texts)]
+    got = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string, start int")).collect()
+    found = {r.doc_id for r in got}
+    assert found == {*range(10), 32, 34}
+    for r in got:
+        if r.doc_id < 10:
+            assert r.first_doc_id == r.doc_id % 5 and r.removed == (r.doc_id >= 5)
+            mine, first = (words(texts[k])[start: start + 8] for k, start in ((r.doc_id, r.start), (r.first_doc_id, r.first_start)))
+            assert len({*mine} & {*first}) >= 7
+    # The three short paragraphs that were edited count as different; the others are found.
+    assert sum(r.n_words for r in got if r.doc_id == 9) >= 80
 
 
 def test_encoding_equals_the_tokenizers_library(documents):
