@@ -1,16 +1,19 @@
-"""Score texts with a maximum-entropy language model.
-
-A word's probability is that of its class given the words before it, times its own
-within the class.  Classes come from hashed word endings.  The class softmax has
-n-gram and skip features of the two classes before, and is trained by gradient
-updates that Spark sums over partitions of context counts.  Word counts come from
-all training texts.  The frequent words' counts go to every task; the others' are
-joined.
+"""Score texts with a hashed maximum-entropy language model.
+
+Words lie in nested classes, told by the digits of their hashes: sixteen classes, sixteen within
+each, and so on.  A word's probability is that of its class at each level, given the classes
+above and the words before it, times its share of the innermost class.  Each level is a
+softmax whose features are the word before, the one before that (a skip), and both, hashed into
+rows of weights together with the class above.  Without weights the model equals single
+words' frequencies; updates that Spark sums over all training texts teach it which words follow
+which.  The frequent words' counts go to every task; the others' are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,113 +22,156 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.llm.tables import read_table, store
-from pedalflow.llm.text_hash import hash_words, mix, slices, text_bytes
-
-CLASSES = 64
-PAIR_FEATURES = 1024
-UPDATES = 8
+from pedalflow.llm.text_hash import hash_words, mix, slices
+
+U = np.uint64
+DIGIT_BITS = 4
+CLASSES = 1 << DIGIT_BITS
+LEVELS = 4
+UPDATES = 2
+#: Added to both counts that an update compares, so that rare sequences move little.
+SMOOTHING = 3.0
+BLOCK_ROWS = 1 << 12
 FREQUENT_WORDS = 1 << 19
 HELD_WORDS = 4_000_000
-END = np.uint64(0x656E64)
-
-_contexts = np.arange(CLASSES * CLASSES)
-#: Rows of the weight matrix that are active in each context: always, the class
-#: before, the one before that (a skip), and both, hashed.
-FEATURES = np.stack([
-    np.zeros_like(_contexts), 1 + _contexts % CLASSES, 1 + CLASSES + _contexts // CLASSES,
-    1 + 2 * CLASSES + (mix(_contexts.astype(np.uint64) + np.uint64(1)) % np.uint64(PAIR_FEATURES)).astype(int)])
-_ROWS = 1 + 2 * CLASSES + PAIR_FEATURES
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash, class and context, with an end after each text's words, and
-    where each text's tokens begin."""
-    data, _ = text_bytes(texts)
-    words, at, starts, ends = hash_words(texts)
-    last = data[ends - 1].astype(np.uint64)
-    ending = np.where(ends - starts > 1, data[ends - 2], 0).astype(np.uint64) | np.uint64(32)
-    classes = 1 + (mix((ending << np.uint64(8)) | last | np.uint64(32)) % np.uint64(CLASSES - 1)).astype(np.int64)
-    words, classes = np.insert(words, at[1:], END), np.insert(classes, at[1:], 0)
-    at = at + np.arange(len(at))
-    before = np.concatenate([[0], classes[:-1]])
-    # The end of the text before stands for the start of this one.
-    skipped = np.concatenate([[0], before[:-1]])
-    skipped[at[:-1]] = 0
-    return words, classes, before + CLASSES * skipped, at
-
-
-def count_tokens(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts of words (word, class, n) and of classes after contexts (context, class, n)."""
+END = U(0x656E64)
+_BEFORE, _SKIP, _PAIR, _CLASS, _ROW = (U(x) for x in (
+    0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        after = np.zeros(CLASSES**3, dtype=np.int64)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def emit(words, classes, n, kind):
-            return pa.RecordBatch.from_arrays([
-                pa.array(words.view(np.int64)), pa.array(classes.astype(np.int64)), pa.array(n.astype(np.int64)),
-                pa.array(np.full(len(n), kind))], ["word", "class", "n", "is_context"])
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's hash, with an end after each text's words, and where each text's tokens begin."""
+    words, at, _, _ = hash_words(texts)
+    return np.insert(words, at[1:], END), at + np.arange(len(at))
+
+
+def _features(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of each token's three features; 0 stands for what precedes a text."""
+    before, skipped = np.zeros_like(tokens), np.zeros_like(tokens)
+    before[1:], skipped[2:] = tokens[:-1], tokens[:-2]
+    before[at[:-1]] = skipped[at[:-1]] = 0
+    second = at[:-1] + 1
+    skipped[second[second < len(tokens)]] = 0
+    return np.stack([before * _BEFORE, mix(skipped + _SKIP), mix(before * _PAIR + skipped)])
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word (as a hash), and the end, occurs in all texts: (word, n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
 
         def distinct():
-            words, classes = (np.concatenate(x) for x in zip(*held))
-            words, first, n = np.unique(words, return_index=True, return_counts=True)
+            words, n = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
-            return emit(words, classes[first], n, False)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
         for batch in slices(batches):
-            words, classes, contexts, _ = _tokens(batch.column("text"))
-            after += np.bincount(contexts * CLASSES + classes, minlength=CLASSES**3)
-            held.append((words, classes))
-            if sum(len(w) for w, _ in held) > HELD_WORDS:
+            held.append(_tokens(batch.column("text"))[0])
+            if sum(map(len, held)) > HELD_WORDS:
                 yield distinct()
         if held:
             yield distinct()
-        seen = np.flatnonzero(after)
-        yield emit(seen // CLASSES, seen % CLASSES, after[seen], True)
 
-    counted = store(texts.select("text").mapInArrow(count, "word long, class long, n long, is_context boolean"), "token-counts")
-    words = counted.filter("not is_context").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
-    contexts = counted.filter("is_context").groupBy(F.col("word").alias("context"), "class").agg(F.sum("n").alias("n"))
-    return store(words, "words"), contexts
+    return store(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+
 
+@dataclass
+class ClassModel:
+    """``shares``: per level, the log share of each class in the one above, by frequency alone.
+    ``weights``: one row of class weights per hashed feature and class above."""
 
-def _log_softmax(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    scores = weights[FEATURES[:, contexts]].sum(axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    shares: list[np.ndarray]
+    weights: np.ndarray
 
+    def levels(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level: the features' rows, each token's class, every class's probability, and the log of the token's own."""
+        shift = U(64 - int(math.log2(len(self.weights))))
+        each = np.arange(len(tokens))
+        for level, shares in enumerate(self.shares):
+            inner = tokens >> U(64 - DIGIT_BITS * (level + 1))
+            above, own = inner >> U(DIGIT_BITS), (inner & U(CLASSES - 1)).astype(np.int64)
+            rows = ((features + (above + U(level << 32)) * _CLASS) * _ROW >> shift).astype(np.int64)
+            scores = shares.take(above.astype(np.int64), axis=0)
+            for row in rows:
+                scores += self.weights.take(row, axis=0)
+            chosen = scores[each, own]
+            likely = np.exp(scores, out=scores)
+            total = likely @ np.ones(CLASSES, dtype=np.float32)
+            yield rows, own, np.divide(likely, total[:, None], out=likely), chosen - np.log(total)
 
-def train_classes(contexts: DataFrame, updates: int = UPDATES) -> np.ndarray:
-    """Weights of the class softmax from counts (context, class, n).
 
-    Each update adds the gradient, scaled for each weight by the counts behind it
-    and the number of active features, which can't overshoot.
+def weight_rows(n_tokens: int) -> int:
+    """Rows of weights for a corpus: twice as many for eight times the tokens, about 1 GB
+    for twenty trillion."""
+    return 1 << math.ceil(math.log2(512 * max(1, n_tokens) ** (1 / 3)))
+
+
+def _summed(texts: DataFrame, model: ClassModel, with_seen: bool) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each feature in all texts (if ``with_seen``), and how often the model expects it to.
+
+    Each task adds up its texts, and blocks of rows are then added up over tasks, so that
+    the driver gets one sum of the model's size.
     """
-    rows = store(contexts.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("after")), "contexts")
-    weights = np.zeros((_ROWS, CLASSES))
+    size = len(model.weights)
 
-    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, expected = np.zeros(size * CLASSES, dtype=np.float32), np.zeros((CLASSES, size), dtype=np.float32)
+        for batch in slices(batches):
+            tokens, at = _tokens(batch.column("text"))
+            for rows, own, likely, _ in model.levels(tokens, _features(tokens, at)):
+                by_class = np.ascontiguousarray(likely.T)
+                for row in rows:
+                    if with_seen:
+                        places, n = np.unique(row * CLASSES + own, return_counts=True)
+                        seen[places] += n
+                    # Sorted sums are many times faster here than adding in place, one value after another.
+                    order = np.argsort(row)
+                    row = row.take(order)
+                    first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+                    places = row.take(first)
+                    for sums, values in zip(expected, by_class):
+                        sums[places] += np.add.reduceat(values.take(order), first)
+        for kind, sums in enumerate((seen.reshape(size, CLASSES), expected.T)):
+            for start in range(0, size, BLOCK_ROWS):
+                block = sums[start: start + BLOCK_ROWS]
+                if block.any():
+                    yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([block.tobytes()])], ["kind", "start", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            context = np.asarray(batch.column("context"))
-            after = np.zeros((len(context), CLASSES))
-            lists = batch.column("after")
-            owner = np.repeat(np.arange(len(context)), np.diff(np.asarray(lists.offsets)))
-            after[owner, np.asarray(lists.flatten().field("class"))] = np.asarray(lists.flatten().field("n"))
-            likely = np.exp(_log_softmax(weights, context)) * after.sum(axis=1, keepdims=True)
-            for feature in FEATURES[:, context]:
-                np.add.at(seen, feature, after)
-                np.add.at(expected, feature, likely)
-        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (seen, expected)], ["seen", "expected"])
+            for kind, start, sums in zip(*(column.to_pylist() for column in batch.columns)):
+                totals[kind, start] = totals.get((kind, start), 0) + np.frombuffer(sums, dtype=np.float32)
+        for (kind, start), sums in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([sums.tobytes()])], ["kind", "start", "sums"])
 
+    schema = "kind long, start long, sums binary"
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    result = np.zeros((2, size, CLASSES), dtype=np.float32)
+    for part in texts.coalesce(tasks).mapInArrow(count, schema).repartition("kind", "start").mapInArrow(add, schema).toLocalIterator():
+        sums = np.frombuffer(part.sums, dtype=np.float32).reshape(-1, CLASSES)
+        result[part.kind, part.start: part.start + len(sums)] = sums
+    return result[0], result[1]
+
+
+def train_classes(texts: DataFrame, inner: np.ndarray, n_tokens: int, updates: int = UPDATES) -> ClassModel:
+    """The class model of ``texts`` (text), given the weight of each innermost class.
+
+    An update moves each weight by the log ratio of what was seen to what was expected, over
+    the number of active features, which can't overshoot.
+    """
+    shares = []
+    for level in range(LEVELS):
+        classes = inner.reshape(CLASSES ** (level + 1), -1).sum(axis=1).reshape(-1, CLASSES)
+        shares.append(np.log(np.maximum(classes, 1e-9) / np.maximum(classes.sum(axis=1, keepdims=True), 1e-9)).astype(np.float32))
+    model = ClassModel(shares, np.zeros((weight_rows(n_tokens), CLASSES), dtype=np.float32))
+    seen = None
     for _ in range(updates):
-        parts = rows.coalesce(8).mapInArrow(gradient, "seen binary, expected binary").toLocalIterator()
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        for part in parts:
-            seen += np.frombuffer(part.seen).reshape(weights.shape)
-            expected += np.frombuffer(part.expected).reshape(weights.shape)
-        weights = weights + np.log((seen + 0.1) / (expected + 0.1)) / len(FEATURES)
-    return weights
+        counted, expected = _summed(texts, model, seen is None)
+        seen = counted if seen is None else seen
+        model = ClassModel(shares, model.weights + np.log((seen + SMOOTHING) / (expected + SMOOTHING)) / np.float32(3))
+    return model
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -134,18 +180,19 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` by single words' smoothed frequencies and ``score`` by the model,
     both as log10 probabilities.
 
-    Null and empty texts are an end alone.  Words not seen in training share one
-    place in each class.  Repeated rows are scored each for itself; other columns
-    are ignored.  Without training texts all words are unseen.
+    Null and empty texts are an end alone, and long ones are scored whole.  Words not seen in
+    training share the probability that smoothing gives to one.  Repeated rows are scored each for
+    itself; other columns are ignored.  Without training texts all words are unseen, and an empty
+    table gives an empty one.
     """
-    vocabulary, contexts = count_tokens(training)
-    weights = train_classes(contexts)
-    totals = vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    within = np.zeros(CLASSES)
-    for row in totals:
-        within[row["class"]] = row.n + row.words
-    within = np.log10(within + 1)
-    n_train, n_words = sum(row.n for row in totals), sum(row.words for row in totals)
+    vocabulary = count_words(training)
+    inner, n_train = np.zeros(CLASSES**LEVELS), 0
+    for row in vocabulary.groupBy(F.shiftrightunsigned("word", 64 - DIGIT_BITS * LEVELS).alias("inner")).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toLocalIterator():
+        inner[row.inner] = row.n + row.words
+        n_train += row.n
+    mass = inner.sum()
+    model = train_classes(training.select("text"), inner, n_train)
 
     # The count that FREQUENT_WORDS words at most exceed; the others are joined.
     steps = vocabulary.groupBy(F.floor(F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
@@ -158,36 +205,44 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     frequent = vocabulary.filter(F.col("n") >= least).select("word", "n").toArrow()
     words = np.asarray(frequent["word"].combine_chunks()).view(np.uint64)
     order = np.argsort(words)
-    words, logs = words[order], np.log10(np.asarray(frequent["n"].combine_chunks())[order] + 1.0)
+    # A last entry that no word equals, so that every search ends at one.
+    words = np.append(words[order], U(0))
+    logs = np.append(np.log10(np.asarray(frequent["n"].combine_chunks())[order] + 1.0), 0)
+    # A known word's share of its innermost class, and of all but the unseen words, without its own count.
+    within = np.log10(mass / (mass + 1) / np.maximum(inner, 1)) if mass else np.zeros(len(inner))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _log_softmax(weights, _contexts) / np.log(10) - within
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
-            tokens, classes, contexts, at = _tokens(batch.column("text"))
-            place = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
-            known = words[place] == tokens if len(words) else np.zeros(len(tokens), dtype=bool)
-            count_log = np.where(known, logs[place], 0) if len(words) else np.zeros(len(tokens))
+            tokens, at = _tokens(batch.column("text"))
+            place = np.searchsorted(words[:-1], tokens)
+            known = words[place] == tokens
+            by_class = within[(tokens >> U(64 - DIGIT_BITS * LEVELS)).astype(np.int64)]
+            for _, _, _, chosen in model.levels(tokens, _features(tokens, at)):
+                by_class += chosen / math.log(10)
             rare = np.concatenate([[0], np.cumsum(~known)])[at].astype(np.int32)
-            total = lambda x: pa.array(np.add.reduceat(x, at[:-1]))
+            total = lambda x: pa.array(np.add.reduceat(np.where(known, x, 0), at[:-1]))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.arange(row, row + batch.num_rows)), pa.array(np.diff(at)),
-                total(known.astype(np.int64)), total(count_log), total(table[contexts, classes]),
-                pa.ListArray.from_arrays(rare, tokens[~known].view(np.int64))],
+                total(1), total(logs[place]), total(by_class),
+                pa.ListArray.from_arrays(rare, pa.StructArray.from_arrays(
+                    [pa.array(tokens[~known].view(np.int64)), pa.array(by_class[~known])], ["word", "by_class"]))],
                 ["doc_id", "row", "n_tokens", "known", "counts", "classes", "rare"])
             row += batch.num_rows
 
     scored = store(documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, row long, n_tokens long, known long, counts double, classes double, rare array<long>"), "scores")
-    rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(vocabulary.filter(F.col("n") < least).select("word", "n"), "word")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    counts = F.col("counts") + F.coalesce("logs", F.lit(0.0))
+        score, "doc_id long, row long, n_tokens long, known long, counts double, classes double, "
+               "rare array<struct<word: long, by_class: double>>"), "scores")
+    rare = (scored.select("row", F.inline("rare"))
+            .join(vocabulary.filter(F.col("n") < least), "word")
+            .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("logs"),
+                                F.sum("by_class").alias("more_classes")))
+    or_none = lambda name: F.coalesce(name, F.lit(0))
+    counts, n_known, unseen = F.col("counts") + or_none("logs"), F.col("known") + or_none("more"), float(np.log10(mass + 1))
     return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"),
-        (counts - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))).alias("base_score"),
-        (counts + F.col("classes")).alias("score"))
+        "doc_id", "n_tokens", n_known.alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
+        (counts - F.col("n_tokens") * unseen).alias("base_score"),
+        (counts + F.col("classes") + or_none("more_classes") - (F.col("n_tokens") - n_known) * unseen).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -238,3 +238,14 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     unseen = documents.filter(documents.doc_id.isin(held))
     scores = score_texts(unseen, documents.filter(~documents.doc_id.isin(held))).agg({"score": "sum", "base_score": "sum"}).first()
     assert scores["sum(score)"] > scores["sum(base_score)"]
+
+
+def test_model_learns_which_words_follow_which(spark):
+    # Made-up words: each first word has a second one of its own.
+    text = lambda firsts, shift=0: " ".join(f"first{a} second{(7 * b) % 50}" for a, b in zip(firsts, firsts[shift:] + firsts[:shift]))
+    orders = [[(a * k + k // 7) % 50 for a in range(50)] for k in range(1, 300) if k % 2 and k % 5]
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    paired, broken = score_texts(frame([text(orders[3]), text(orders[3], 1)]), frame(map(text, orders))).orderBy("doc_id").collect()
+    assert paired.base_score == pytest.approx(broken.base_score)
+    assert paired.score > broken.score + 20
+    assert paired.score > paired.base_score + 20
