@@ -2,10 +2,10 @@
 
 A first neighbour graph comes from random hyperplanes, whose buckets are searched
 by brute force; the more planes a bucket takes, the more tables of buckets there are.
-Rounds of joins then compare the neighbours of each vector with
-one another and keep the nearest.  A sample of vectors is compared with all to
+Rounds of joins then compare each vector's neighbours, and those that it is a neighbour
+of, with one another and keep the nearest; lists that are full of links grow with each round.  A sample of vectors is compared with all to
 audit recall; where too many links are missing, the graph gets more hyperplanes.
-Neighbour lists are short and may fill up with near copies, so the links that a
+A large group of near copies fills lists of any length, so the links that a
 comparison finds are kept apart from them: each vector points at one that its links
 reach.  All vectors so connected are then compared in blocks, so that every link counts.
 """
@@ -101,11 +101,13 @@ def _nearest(grouped: DataFrame, keys: list[str], most: int, cosine: float) -> D
         search, "id long, near array<struct<cosine: double, id: long>>, reached array<long>")
 
 
-def _merged(lists: DataFrame, most: int) -> DataFrame:
-    """One list per vector with the nearest of all its lists, and all that its links reached."""
+def _merged(lists: DataFrame, most: int, longest: int, cosine: float) -> DataFrame:
+    """One list per vector with the nearest of all its lists, and all that its links reached.
+    A list holds ``most``, or more while they are links, up to ``longest``."""
     every = lambda name: F.array_distinct(F.flatten(F.collect_list(name)))
-    return store(lists.groupBy("id").agg(
-        F.slice(F.sort_array(every("near"), asc=False), 1, most).alias("near"), every("reached").alias("reached")), "neighbours")
+    links = F.size(F.filter("near", lambda x: x["cosine"] >= cosine))
+    merged = lists.groupBy("id").agg(F.sort_array(every("near"), asc=False).alias("near"), every("reached").alias("reached"))
+    return store(merged.withColumn("near", F.slice("near", F.lit(1), F.greatest(F.lit(most), F.least(links, F.lit(longest))))), "neighbours")
 
 
 def plan_tables(count: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
@@ -141,10 +143,17 @@ def _buckets(units: DataFrame, bits: int, tables: range) -> DataFrame:
     return placed.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("id", "table"), "parts"))
 
 
-def _descend(lists: DataFrame, units: DataFrame, most: int, cosine: float) -> DataFrame:
-    """Compare the neighbours of each vector, and itself, with one another."""
-    around = lists.select(F.col("id").alias("centre"), F.explode(F.array_union("near.id", F.array("id"))).alias("id"))
-    return _merged(lists.union(_nearest(around.join(units, "id").select("centre", "id", "unit"), ["centre"], most, cosine)), most)
+def _descend(lists: DataFrame, units: DataFrame, most: int, longest: int, cosine: float) -> DataFrame:
+    """Compare each vector, its neighbours and those that it is a neighbour of with one another.
+
+    A vector that very many others have as a neighbour is compared with them in parts."""
+    ahead = lists.select(F.col("id").alias("centre"), F.explode("near.id").alias("id"))
+    around = ahead.union(ahead.select("id", "centre")).distinct()
+    parts = around.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / (4 * longest)).alias("parts"))
+    placed = around.join(parts, "centre").select("centre", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id").union(
+        parts.select("centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), "centre"))
+    compared = _nearest(placed.join(units, "id").select("centre", "part", "id", "unit"), ["centre", "part"], longest, cosine)
+    return _merged(lists.union(compared), most, longest, cosine)
 
 
 def _links(lists: DataFrame) -> DataFrame:
@@ -220,16 +229,17 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, most: int = NEIGHBO
     units = unit_vectors(vectors)
     audited = audit(units, cosine)
     bits, planned = plan_tables(units.count(), cosine)
-    tables, lists = 0, None
+    tables, lists, longest = 0, None, most
     for _ in range(MOST_EXTENSIONS):
         # A few tables at a time, so that shuffles stay small.
         for start in range(tables, tables + planned, TABLES):
             some = range(start, min(start + TABLES, tables + planned))
             new = _nearest(_buckets(units, bits, some), ["table", "size", "side", "part"], most, cosine)
-            lists = _merged(new if lists is None else lists.union(new), most)
+            lists = _merged(new if lists is None else lists.union(new), most, longest, cosine)
         tables += planned
         for _ in range(ROUNDS):
-            lists = _descend(lists, units, most, cosine)
+            longest *= 2
+            lists = _descend(lists, units, most, longest, cosine)
         recall = recall_of(audited, store(components(_links(lists)), "reached"))
         if recall >= RECALL:
             break

@@ -100,3 +100,22 @@ def test_components_of_chains_and_stars(spark):
     links = [(k + 1, k) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(31)} | {k: 100 for k in range(100, 140)}
+
+
+def test_lists_full_of_links_grow(spark):
+    near = [(0.99 - k / 1000, k) for k in range(1, 31)]
+    far = [(0.99, 1), (0.5, 2), (0.4, 3), (0.3, 4)]
+    lists = spark.createDataFrame([(100, near, []), (101, far, [])], "id long, near array<struct<cosine: double, id: long>>, reached array<long>")
+    lengths = lambda longest: {r.id: len(r.near) for r in near_vectors._merged(lists, 3, longest, 0.9).collect()}
+    assert lengths(3) == {100: 3, 101: 3}
+    assert lengths(12) == {100: 12, 101: 3}
+
+
+def test_vectors_meet_those_that_have_them_as_neighbours(spark):
+    # 1 and 2 have only 0 in their lists, which has neither of them in its own.
+    units = near_vectors.unit_vectors(spark.createDataFrame(
+        [(0, [1.0, 0.0]), (1, [1.0, 0.3]), (2, [1.0, 0.31])], "vec_id long, embedding array<double>"))
+    lists = spark.createDataFrame([(0, [], []), (1, [(0.9, 0)], []), (2, [(0.9, 0)], [])],
+                                  "id long, near array<struct<cosine: double, id: long>>, reached array<long>")
+    found = {r.id: {n.id for n in r.near} for r in near_vectors._descend(lists, units, 4, 8, 0.9).collect()}
+    assert 2 in found[1] and 1 in found[2]
