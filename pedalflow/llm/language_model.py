@@ -116,7 +116,8 @@ def _summed(texts: DataFrame, model: ClassModel, with_seen: bool) -> tuple[np.nd
     size = len(model.weights)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, expected = np.zeros(size * CLASSES, dtype=np.float32), np.zeros((CLASSES, size), dtype=np.float32)
+        # Doubles, as single floats would stop growing at large counts.
+        seen, expected = np.zeros(size * CLASSES), np.zeros((CLASSES, size))
         for batch in slices(batches):
             tokens, at = _tokens(batch.column("text"))
             for rows, own, likely, _ in model.levels(tokens, _features(tokens, at)):
@@ -136,15 +137,15 @@ def _summed(texts: DataFrame, model: ClassModel, with_seen: bool) -> tuple[np.nd
             for start in range(0, size, BLOCK_ROWS):
                 block = sums[start: start + BLOCK_ROWS]
                 if block.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([block.tobytes()])], ["kind", "start", "sums"])
+                    yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([block.astype(np.float32).tobytes()])], ["kind", "start", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             for kind, start, sums in zip(*(column.to_pylist() for column in batch.columns)):
-                totals[kind, start] = totals.get((kind, start), 0) + np.frombuffer(sums, dtype=np.float32)
+                totals[kind, start] = totals.get((kind, start), 0.0) + np.frombuffer(sums, dtype=np.float32).astype(float)
         for (kind, start), sums in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([sums.tobytes()])], ["kind", "start", "sums"])
+            yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([sums.astype(np.float32).tobytes()])], ["kind", "start", "sums"])
 
     schema = "kind long, start long, sums binary"
     tasks = texts.sparkSession.sparkContext.defaultParallelism
