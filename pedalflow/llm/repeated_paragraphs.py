@@ -2,10 +2,11 @@
 
 Texts are cut into paragraphs by their words, not their line ends: before each word whose
 hash is the smallest around it.  So equal passages are cut alike wherever they stand and
-however their lines are broken.  Paragraphs that repeat word for word, and their neighbours,
-in which a passage may have been edited, go through bands tuned for a given recall at the
-similarity threshold.  Those that collide are compared by the exact Jaccard similarity of
-their word shingles, and connected ones form a cluster, of which the first occurrence stays.
+however their lines are broken.  Of paragraphs that repeat word for word, one stands for all.
+Those that share one of their smallest shingles with a different one, as all similar ones do,
+go through bands tuned for a given recall at the similarity threshold.  Those that collide
+are compared by the exact Jaccard similarity of their word shingles, and connected ones form
+a cluster, of which the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 from pedalflow.llm.counted_join import join_counted
 from pedalflow.llm.grouping import Forest
 from pedalflow.llm.similar_texts import group_similar
-from pedalflow.llm.tables import read_table, store
-from pedalflow.llm.text_hash import hash_words, mix, slices, text_bytes
+from pedalflow.llm.tables import only_last_table_kept, read_table, store
+from pedalflow.llm.text_hash import hash_words, mix, shingles, slices, text_bytes
 
 WORDS = 5
 SIMILARITY = 80  # per cent
 RECALL = 0.999
 MOST_BANDS = 14
+#: Few paragraphs need comparing, so they can have the bands that miss one pair in a million.
+SURE = 0.999999
 MIN_WORDS = 20
 #: A paragraph begins at a word whose hash is the smallest among so many on both sides.
 AROUND = 8
@@ -87,7 +90,9 @@ def paragraph_starts(words: np.ndarray, at: np.ndarray, around: int = AROUND) ->
     """Which words begin a paragraph, given all texts' word hashes and where each text's
     begin.  A word is chosen by its hash with that of the next, and equal ones alike, so
     texts that repeat a few words over and over are cut too."""
-    ranks = mix(words ^ np.concatenate([words[1:], words[:1]]) * np.uint64(3))
+    following = np.append(words[1:], np.uint64(0))
+    following[at[1:][np.diff(at) > 0] - 1] = 0  # A text is cut alike whichever comes next.
+    ranks = mix(words ^ following * np.uint64(3))
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
     starts = np.ones(len(words), dtype=bool)
     for k in range(1, min(around, len(words) - 1) + 1):
@@ -98,9 +103,19 @@ def paragraph_starts(words: np.ndarray, at: np.ndarray, around: int = AROUND) ->
     return starts
 
 
-def cut_paragraphs(documents: DataFrame) -> DataFrame:
+def smallest_shingles(values: np.ndarray, at: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each set's smallest hashes that any two sets of the given similarity have
+    one in common: a set lacks at most the rest of its hashes in the other."""
+    counts = np.diff(at)
+    rank = np.arange(len(values)) - np.repeat(at[:-1], counts)
+    chosen = rank <= np.repeat(counts * (100 - similarity) // 100, counts)
+    return values[chosen], np.concatenate([[0], np.cumsum(chosen)])[at]
+
+
+def cut_paragraphs(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The paragraphs of ``documents`` (doc_id, text), each text's one after another:
-    (doc_id, place, start, n_words, text, hash, hash2), with ``start`` in words."""
+    (doc_id, place, start, n_words, text, hash, hash2, smallest), with ``start`` in words
+    and the ``smallest_shingles``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -116,12 +131,39 @@ def cut_paragraphs(documents: DataFrame) -> DataFrame:
             data = text_bytes(batch.column("text"))[0]
             ends = np.concatenate([begins[first], [len(data)]]).astype(np.int32)
             texts = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(data))
+            values, ends = smallest_shingles(*shingles(words, np.append(first, len(words)), WORDS), similarity)
+            smallest = pa.ListArray.from_arrays(ends.astype(np.int32), values.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(number), pa.array(first - at[text]), pa.array(counts), texts, *map(pa.array, hashes)],
-                ["doc_id", "place", "start", "n_words", "text", "hash", "hash2"])
+                [batch.column("doc_id").take(pa.array(text)), pa.array(number), pa.array(first - at[text]), pa.array(counts), texts, *map(pa.array, hashes), smallest],
+                ["doc_id", "place", "start", "n_words", "text", "hash", "hash2", "smallest"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, place long, start long, n_words long, text string, hash long, hash2 long")
+        cut, "doc_id long, place long, start long, n_words long, text string, hash long, hash2 long, smallest array<long>")
+
+
+def clustered_paragraphs(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """All paragraphs of ``documents`` that are equal or similar to another: (id, doc_id,
+    place, start, n_words, component).  Paragraphs that follow each other have ids that do, too."""
+    bands, rows = tune_bands(similarity / 100, SURE, 2 * MOST_BANDS)
+    hashes = ["hash", "hash2"]
+    with only_last_table_kept(documents.sparkSession):
+        paragraphs = store(cut_paragraphs(documents, similarity).withColumn("id", F.monotonically_increasing_id()), "paragraphs")
+        shingle = F.explode("smallest").alias("shingle")
+        shared = store(paragraphs.select("hash", shingle).groupBy("shingle").agg(
+            F.min("hash").alias("one"), F.max("hash").alias("other"), F.count(F.lit(1)).alias("n")).filter("one != other").select("shingle", "n"), "shared")
+        # One of each set of equal paragraphs is compared with others.
+        compared = store(join_counted(paragraphs.select("id", *hashes, shingle), shared, ["shingle"], "n").groupBy(hashes).agg(
+            F.min("id").alias("id"), F.lit(1).alias("n")), "compared")
+        texts = store(join_counted(paragraphs.select("id", "text"), compared.select("id", "n"), ["id"], "n"), "texts")
+        found = group_similar(texts, WORDS, lambda values, at: minhash_bands(values, at, bands, rows),
+                              lambda values, at: links_within(values, at, similarity)).select("id", "component")
+        found = store(found, "found")
+        sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("component")
+        similar = compared.drop("n").join(found.join(sizes, "component"), "id").drop("id")
+        equal = paragraphs.groupBy(hashes).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).filter("n > 1")
+        clusters = store(equal.join(similar, hashes, "full_outer").select(
+            *hashes, F.coalesce("n", F.lit(1)).alias("n"), F.coalesce("component", "first").alias("component")), "clusters")
+        return store(join_counted(paragraphs.drop("text", "smallest"), clusters, hashes, "n").drop("n", *hashes), "clustered")
 
 
 def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -135,18 +177,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
     any length are searched whole; documents that repeat an id repeat their paragraphs.  No
     rows give no rows.  Other columns are ignored.
     """
-    bands, rows = tune_bands(similarity / 100)
-    # Paragraphs that follow each other have numbers that do, too.
-    paragraphs = store(cut_paragraphs(documents).withColumn("id", F.monotonically_increasing_id()), "paragraphs")
-    hashes = ["hash", "hash2"]
-    equal = store(paragraphs.groupBy(hashes).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "equal")
-    beside = F.explode(F.array(F.col("id") - 1, F.col("id"), F.col("id") + 1)).alias("id")
-    near = store(join_counted(paragraphs.select("id", *hashes), equal, hashes, "n").select(beside).distinct(), "near")
-    candidates = store(paragraphs.join(near, "id", "left_semi"), "candidates")
-    found = group_similar(candidates, WORDS, lambda values, at: minhash_bands(values, at, bands, rows),
-                          lambda values, at: links_within(values, at, similarity)).select("id", "component")
-    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("component")
-    clustered = candidates.drop("text", *hashes).join(found.join(sizes, "component"), "id")
+    clustered = clustered_paragraphs(documents, similarity)
 
     # Stretches without a gap have one difference between place and rank.
     text = F.col("id") - F.col("place")

@@ -10,6 +10,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,8 +20,9 @@ from pedalflow.llm.mixing import draw, mixed, split_blocks
 from pedalflow.llm.near_duplicates import keep_one_of_each, near_duplicates
 from pedalflow.llm.pii import find_personal_data, mask, reliable_patterns
 from pedalflow.llm.quality_rules import judge, keep_good
-from pedalflow.llm.repeated_paragraphs import repeated_paragraphs, tune_bands
+from pedalflow.llm.repeated_paragraphs import paragraph_starts, repeated_paragraphs, tune_bands
 from pedalflow.llm.tables import only_last_table_kept, store
+from pedalflow.llm.text_hash import hash_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kind string, band string"
 BASE = " ".join(f"word{k}" for k in range(60))
@@ -120,6 +122,20 @@ def test_repeated_passages_are_found_wherever_lines_break(spark):
     assert sum(r.n_words for r in got if r.doc_id == 9) >= 80
 
 
+def test_similar_paragraphs_are_linked_without_equal_ones_beside_them(spark):
+    draw = random.Random(7)
+    texts, want = [], set()
+    while len(texts) < 120:
+        # Made-up words; the copy differs in its last word, so no paragraph but the last stays the same.
+        text = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(draw.randrange(24, 40))]
+        if paragraph_starts(*hash_words(pa.array([" ".join(text)]))[:2]).sum() == 1:
+            want.add((len(texts) + 1, len(texts)))
+            texts += [" ".join(text), " ".join([*text[:-1], "edited"])]
+    uncut = {k for k, text in enumerate(texts) if paragraph_starts(*hash_words(pa.array([text]))[:2]).sum() == 1}
+    got = repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in got if r.removed and r.doc_id in uncut} == {pair for pair in want if pair[0] in uncut}
+
+
 def test_encoding_equals_the_tokenizers_library(documents):
     from tokenizers import Tokenizer
 
