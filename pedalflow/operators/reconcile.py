@@ -7,9 +7,9 @@ join only ever sees one row per day or per file on each side.
 from __future__ import annotations
 
 import datetime as dt
-from bisect import bisect_left
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,33 +104,37 @@ def reconcile_spot_days(daily: DataFrame, peer: DataFrame,
     )
 
 
-def _sums(files: list[tuple[str, int]]) -> dict[int, tuple[int, tuple[str, ...]]]:
-    """Every sum of rows that some of ``files`` have, with the best such files: the fewest,
-    then those whose sorted names come first."""
-    sums: dict[int, tuple[int, tuple[str, ...]]] = {0: (0, ())}
-    for name, rows in files:
-        for total, (count, names) in [*sums.items()]:
-            chosen = (count + 1, (*names, name))
-            if total + rows not in sums or chosen < sums[total + rows]:
-                sums[total + rows] = chosen
-    return sums
-
-
 def files_adding_up_to(size: int, files: list[tuple[str, int]]) -> tuple[list[str], int]:
     """The files (name, rows) whose rows come nearest to ``size``, and what stays unexplained.
 
-    The sums of the first and second half of the names are met in the middle, so the work
-    grows with the square root of the number of sets; a month has some tens of files."""
+    For every sum up to a little over ``size``, the fewest files that have it are found file
+    by file, so the work grows with the number of files times the gap, not with that of sets."""
     files = sorted(f for f in files if f[1] > 0)
-    first, second = _sums(files[: len(files) // 2]), _sums(files[len(files) // 2:])
-    totals, best = sorted(second), None
-    for total, (count, names) in first.items():
-        place = bisect_left(totals, size - total)
-        for other in totals[max(place - 1, 0): place + 1]:
-            more, others = second[other]
-            found = (abs(size - total - other), count + more, names + others, size - total - other)
-            best = min(best or found, found)
-    return [*best[2]], best[3]
+    left = size
+    for _, rows in sorted(files, key=lambda f: -f[1]):
+        left -= rows if rows <= left else 0
+    # The files just tried miss ``size`` by ``left``, so larger sums can't be the nearest.
+    fewest = np.full(size + left + 1, len(files) + 1, dtype=np.int32)
+    fewest[0], taken = 0, []
+    for _, rows in reversed(files):
+        more = fewest[: max(len(fewest) - rows, 0)] + 1
+        # Among as few files, those with the first name come first.
+        taken.append(np.packbits(more <= fewest[rows:]))
+        fewest[rows:] = np.minimum(more, fewest[rows:])
+
+    def names(total: int) -> list[str]:
+        found = []
+        for (name, rows), bits in zip(files, reversed(taken)):
+            place = total - rows
+            if place >= 0 and bits[place // 8] >> (7 - place % 8) & 1:
+                found.append(name)
+                total = place
+        return found
+
+    sums = np.flatnonzero(fewest <= len(files))
+    apart = np.abs(sums - size)
+    _, best, total = min((int(fewest[total]), names(total), total) for total in sums[apart == apart.min()].tolist())
+    return best, size - total
 
 
 def month_gap_files(files: DataFrame) -> DataFrame:

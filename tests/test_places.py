@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -111,6 +112,16 @@ def test_files_that_explain_a_gap(spark):
     assert {(r[0], r[1], r[2], *r[3], r[4]) for r in month_gap_files(table).collect()} == {("202101", 5, "ours", "a", 0), ("202103", -5, "theirs", "e", 1)}
 
 
+def test_files_of_a_month_with_very_many():
+    draw = random.Random(2)
+    files = [(f"f{k:03d}", draw.randrange(20_000, 90_000)) for k in range(120)]
+    size = sum(rows for _, rows in files[10:14])
+    began = time.process_time()
+    found, unexplained = files_adding_up_to(size, files)
+    assert unexplained == 0 and len(found) <= 4 and sum(dict(files)[name] for name in found) == size
+    assert time.process_time() - began < 10
+
+
 def test_levels_are_dated_to_the_month(spark):
     months = [f"{2015 + k // 12}-{k % 12 + 1:02d}" for k in range(60)]
     ratio = [1.0] * 20 + [1.6] * 25 + [0.9] * 15
