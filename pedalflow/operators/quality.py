@@ -14,8 +14,12 @@ from pedalflow.functions import file_month, strip_edges
 from pedalflow.functions.timestamps import format_of_stripped
 from pedalflow.operators.analytics import one_row
 from pedalflow.operators.trips import parse_trip_times
+from pedalflow.plans.storage import materialize
 from pedalflow.schemas import UNIFORM_COLUMNS
 
+#: Hashes of repeated rows sent to every executor, at about 50 bytes each.
+MOST_BROADCAST = 2_000_000
+
 
 def stage_row_counts(raw: DataFrame, cleaned: DataFrame, daily: DataFrame) -> DataFrame:
     """Rows of the raw, cleaned and daily layers; ``lost_rows`` of the cleaned
@@ -87,17 +91,31 @@ def late_file_rows(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def split_repeats(raw: DataFrame, root: str | None = None, most_broadcast: int = MOST_BROADCAST) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``raw`` that equal no other (all 19 columns, NULLs and NaNs equal), and
+    each different one of the rest once, with its number of ``copies``.
+
+    Only hashes of all rows are shuffled.  Rows whose hash repeats are then compared as a
+    whole.  If too many do to send their hashes to every executor, all rows are."""
+    hashed = raw.withColumn("_hash", F.xxhash64(*UNIFORM_COLUMNS))
+    found = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_hash"), "repeats", root)
+    copies = F.count(F.lit(1)).alias("copies")
+    if found.count() > most_broadcast:
+        return raw.filter(F.lit(False)), raw.groupBy(*UNIFORM_COLUMNS).agg(copies)
+    single = hashed.join(F.broadcast(found), "_hash", "left_anti").drop("_hash")
+    return single, hashed.join(F.broadcast(found), "_hash", "left_semi").groupBy(*UNIFORM_COLUMNS).agg(copies)
+
+
 def repeated_trip_rows(raw: DataFrame) -> DataFrame:
     """Per source file with repeats: its rows and how many of them repeat an
-    earlier identical row (all 19 columns equal, NULLs and NaNs equal).
-
-    Identical rows collapse in the map-side partial aggregate, so a heavily
-    repeated row never piles up in one task."""
-    per_row = raw.groupBy(*UNIFORM_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    earlier identical row (all 19 columns equal, NULLs and NaNs equal)."""
+    _, repeated = split_repeats(raw)
+    none = F.lit(0).cast("long")
+    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("num_rows"), none.alias("extra_rows"))
+    extra = repeated.groupBy("source_file").agg(none.alias("num_rows"), F.sum(F.col("copies") - 1).alias("extra_rows"))
     return (
-        per_row.groupBy("source_file")
-        .agg(F.sum("copies").alias("num_rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .select("source_file", "num_rows", (F.col("num_rows") - F.col("distinct_rows")).alias("extra_rows"))
+        rows.unionByName(extra).groupBy("source_file")
+        .agg(F.sum("num_rows").alias("num_rows"), F.sum("extra_rows").alias("extra_rows"))
         .filter(F.col("extra_rows") > 0)
     )
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pedalflow.operators.quality import counts_by_run
+from pyspark.sql import functions as F
+
+from pedalflow.operators.quality import counts_by_run, repeated_trip_rows, split_repeats
 from pedalflow.plans import jobs
+from pedalflow.schemas import RAW_TRIPS_SCHEMA
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -56,3 +59,27 @@ def test_repeated_loads_are_set_aside_once(spark, sf001, tmp_path):
     assert corrected.filter("trips_before <= trips_after").isEmpty() and not corrected.isEmpty()
     once.write.parquet(f"{tmp_path}/once/raw_trips.parquet")
     assert jobs.undo_repeated_loads(spark, f"{tmp_path}/once", path=f"{tmp_path}/second").isEmpty()
+
+
+def trip_rows(spark):
+    """Made-up rows: four alike with NULL, NaN and either zero, two alike, and others that differ in one column."""
+    row = {f.name: None for f in RAW_TRIPS_SCHEMA} | {"bikeid": "7", "start_lat": float("nan"), "start_lng": 0.0, "system": "NYC", "source_file": "a"}
+    rows = [row, row, row, row | {"start_lng": -0.0}, row | {"source_file": "b"}, row | {"source_file": "b"}, row | {"bikeid": "8"}, row | {"bikeid": None, "ride_id": "7"}]
+    return spark.createDataFrame([tuple(r.values()) for r in rows], RAW_TRIPS_SCHEMA)
+
+
+def test_repeats_are_told_apart_without_shuffling_whole_rows(spark):
+    raw = trip_rows(spark)
+    for most in (10, 0):
+        single, repeated = split_repeats(raw, most_broadcast=most)
+        ones = single.withColumn("copies", F.lit(1)).unionByName(repeated)
+        assert sorted((r.source_file, r.bikeid or "", r.copies) for r in ones.collect()) == [("a", "", 1), ("a", "7", 4), ("a", "8", 1), ("b", "7", 2)]
+    assert "hashpartitioning" not in split_repeats(raw)[0]._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in repeated_trip_rows(raw).collect()} == {("a", 6, 3), ("b", 2, 1)}
+
+
+def test_moves_are_found_without_shuffling_whole_rows(spark, sf001):
+    plan = jobs.rebalancing_moves(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    whole = [line for line in plan.splitlines() if "Aggregate [" in line and "tripduration" in line]
+    # Only rows whose hash repeats are compared as a whole.
+    assert len(whole) == 1 and "LeftSemi" in plan and "LeftAnti" in plan
