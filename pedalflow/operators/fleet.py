@@ -1,8 +1,7 @@
 """Stations and bikes: what is where, and how many are needed.
 
 Bikes are counted by their changes: a trip takes one at its start and gives one back
-at its end.  Changes at the same moment are added up before any ordering, so a busy
-day costs at most its distinct moments.
+at its end.
 """
 
 from __future__ import annotations
@@ -95,7 +94,6 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
     changes = (
         trips.filter(F.col("ended_at") > F.col("started_at"))
         .select("system", F.inline(F.array(change("started_at", 1), change("ended_at", -1))))
-        .groupBy("system", "at").agg(F.sum("bikes").alias("bikes"))
     )
 
     # Bikes still out at midnight are a change at the start of the next day, and of every
@@ -112,10 +110,13 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
 
     within = Window.partitionBy("day", "system").orderBy("at")
     midnight, next_midnight = F.col("day").cast("timestamp_ntz"), F.date_add("day", 1).cast("timestamp_ntz")
+    # Hardly any two changes share a moment, so adding those up beforehand would only hold them
+    # all in memory.  Of changes at one moment, the last has the number of bikes after all.
     in_use = (
-        changes.unionByName(overnight).groupBy(day.alias("day"), "system", "at").agg(F.sum("bikes").alias("bikes"))
+        changes.unionByName(overnight).withColumn("day", day)
         .withColumns({"bikes": F.sum("bikes").over(within.rowsBetween(Window.unboundedPreceding, 0)),
                       "until": F.coalesce(F.lead("at").over(within), next_midnight)})
+        .filter(F.col("until") > F.col("at"))
     )
     peak = F.max(F.struct(F.col("bikes"), (midnight - F.col("at")).alias("before")))
     ridden = F.sum(F.col("bikes") * (wall_clock_micros(F.col("until")) - wall_clock_micros(F.col("at"))))

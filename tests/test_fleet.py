@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 from pedalflow.operators import fleet
@@ -52,6 +53,12 @@ def test_bikes_in_use(spark):
     assert len(rows) == len(expected)
 
 
+def test_bikes_in_use_holds_no_table_of_moments(spark):
+    plan = fleet.bikes_in_use(spark.createDataFrame(made_up_trips(), COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", plan)
+    assert keys and not any(re.search(r"\bat#", k) for k in keys)
+
+
 def test_station_bike_need(spark):
     trips = made_up_trips()
     moves = defaultdict(list)
