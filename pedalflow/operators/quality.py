@@ -108,14 +108,16 @@ def split_repeats(raw: DataFrame, root: str | None = None, most_broadcast: int =
 
 def repeated_trip_rows(raw: DataFrame) -> DataFrame:
     """Per source file with repeats: its rows and how many of them repeat an
-    earlier identical row (all 19 columns equal, NULLs and NaNs equal)."""
-    _, repeated = split_repeats(raw)
-    none = F.lit(0).cast("long")
-    rows = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("num_rows"), none.alias("extra_rows"))
-    extra = repeated.groupBy("source_file").agg(none.alias("num_rows"), F.sum(F.col("copies") - 1).alias("extra_rows"))
+    earlier identical row (all 19 columns equal, NULLs and NaNs equal).
+
+    Rows are told apart by 128 bits of hashes, so that no whole row is shuffled however many
+    repeat.  Hashes pass over NULLs, so which columns are NULL is hashed too."""
+    columns = [*UNIFORM_COLUMNS, *[F.isnull(c) for c in UNIFORM_COLUMNS]]
+    hashed = raw.select("source_file", *[F.xxhash64(F.lit(start), *columns).alias(f"_hash_{start}") for start in (0, 1)])
+    rows = F.count(F.lit(1))
     return (
-        rows.unionByName(extra).groupBy("source_file")
-        .agg(F.sum("num_rows").alias("num_rows"), F.sum("extra_rows").alias("extra_rows"))
+        hashed.groupBy("source_file")
+        .agg(rows.alias("num_rows"), (rows - F.count_distinct("_hash_0", "_hash_1")).alias("extra_rows"))
         .filter(F.col("extra_rows") > 0)
     )
 

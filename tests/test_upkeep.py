@@ -78,6 +78,15 @@ def test_repeats_are_told_apart_without_shuffling_whole_rows(spark):
     assert {tuple(r) for r in repeated_trip_rows(raw).collect()} == {("a", 6, 3), ("b", 2, 1)}
 
 
+def test_repeats_are_counted_without_shuffling_whole_rows(spark):
+    raw = trip_rows(spark)
+    counted = repeated_trip_rows(raw.union(raw))
+    assert {tuple(r) for r in counted.collect()} == {("a", 12, 9), ("b", 4, 3)}
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    whole = [line for line in plan.splitlines() if ("Exchange" in line or "Aggregate" in line) and "start_station_name" in line]
+    assert "Exchange" in plan and not whole
+
+
 def test_moves_are_found_without_shuffling_whole_rows(spark, sf001):
     plan = jobs.rebalancing_moves(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     whole = [line for line in plan.splitlines() if "Aggregate [" in line and "tripduration" in line]
