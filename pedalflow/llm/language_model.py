@@ -32,6 +32,9 @@ UPDATES = 2
 #: Added to both counts that an update compares, so that rare sequences move little.
 SMOOTHING = 3.0
 BLOCK_ROWS = 1 << 12
+PART_TOKENS = 1 << 13
+#: Probabilities that single floats add up before doubles take over.
+SUMMED_TOKENS = 1 << 18
 FREQUENT_WORDS = 1 << 19
 HELD_WORDS = 4_000_000
 END = U(0x656E64)
@@ -84,21 +87,37 @@ class ClassModel:
     shares: list[np.ndarray]
     weights: np.ndarray
 
-    def levels(self, tokens: np.ndarray, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: the features' rows, each token's class, every class's probability, and the log of the token's own."""
+    def levels(self, tokens: np.ndarray, features: np.ndarray, with_likely: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per level: the features' rows, each token's class, every class's probability (if
+        ``with_likely``), and the log of the token's own.
+
+        Probabilities come as one row per pair of classes, the second as the imaginary part, so
+        that two are added up at once; the next level overwrites them.  Tokens are taken in parts
+        whose scores stay in the processor's cache."""
         shift = U(64 - int(math.log2(len(self.weights))))
-        each = np.arange(len(tokens))
+        scores, more = np.empty((2, PART_TOKENS, CLASSES), dtype=np.float32)
+        likely = np.empty((CLASSES // 2, len(tokens) if with_likely else 0), dtype=np.complex64)
+        each, ones = np.arange(PART_TOKENS), np.ones(CLASSES, dtype=np.float32)
+        learned = self.weights.any()
         for level, shares in enumerate(self.shares):
             inner = tokens >> U(64 - DIGIT_BITS * (level + 1))
-            above, own = inner >> U(DIGIT_BITS), (inner & U(CLASSES - 1)).astype(np.int64)
-            rows = ((features + (above + U(level << 32)) * _CLASS) * _ROW >> shift).astype(np.int64)
-            scores = shares.take(above.astype(np.int64), axis=0)
-            for row in rows:
-                scores += self.weights.take(row, axis=0)
-            chosen = scores[each, own]
-            likely = np.exp(scores, out=scores)
-            total = likely @ np.ones(CLASSES, dtype=np.float32)
-            yield rows, own, np.divide(likely, total[:, None], out=likely), chosen - np.log(total)
+            above, own = inner >> U(DIGIT_BITS), (inner & U(CLASSES - 1)).view(np.int64)
+            rows = ((features + (above + U(level << 32)) * _CLASS) * _ROW >> shift).view(np.int64)
+            above, chosen = above.view(np.int64), np.empty(len(tokens), dtype=np.float32)
+            for start in range(0, len(tokens), PART_TOKENS):
+                part = slice(start, start + PART_TOKENS)
+                n = len(own[part])
+                # "clip" lets numpy write to the given array directly; all places are valid.
+                score = shares.take(above[part], axis=0, out=scores[:n], mode="clip")
+                for row in rows[:, part] if learned else ():
+                    score += self.weights.take(row, axis=0, out=more[:n], mode="clip")
+                chosen[part] = score[each[:n], own[part]]
+                total = np.exp(score, out=score) @ ones
+                chosen[part] -= np.log(total)
+                if with_likely:
+                    score /= total[:, None]
+                    likely[:, part] = score.view(np.complex64).T
+            yield rows, own, likely, chosen
 
 
 def weight_rows(n_tokens: int) -> int:
@@ -117,23 +136,24 @@ def _summed(texts: DataFrame, model: ClassModel, with_seen: bool) -> tuple[np.nd
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Doubles, as single floats would stop growing at large counts.
-        seen, expected = np.zeros(size * CLASSES), np.zeros((CLASSES, size))
+        seen, expected = np.zeros(size * CLASSES), np.zeros((CLASSES // 2, size), dtype=np.complex128)
+        added = np.empty(expected.shape, dtype=np.complex64)
         for batch in slices(batches):
             tokens, at = _tokens(batch.column("text"))
-            for rows, own, likely, _ in model.levels(tokens, _features(tokens, at)):
-                by_class = np.ascontiguousarray(likely.T)
-                for row in rows:
+            features = _features(tokens, at)
+            for start in range(0, len(tokens), SUMMED_TOKENS):
+                part = slice(start, start + SUMMED_TOKENS)
+                added[:] = 0
+                for rows, own, likely, _ in model.levels(tokens[part], features[:, part]):
                     if with_seen:
-                        places, n = np.unique(row * CLASSES + own, return_counts=True)
-                        seen[places] += n
-                    # Sorted sums are many times faster here than adding in place, one value after another.
-                    order = np.argsort(row)
-                    row = row.take(order)
-                    first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                    places = row.take(first)
-                    for sums, values in zip(expected, by_class):
-                        sums[places] += np.add.reduceat(values.take(order), first)
-        for kind, sums in enumerate((seen.reshape(size, CLASSES), expected.T)):
+                        for row in rows:
+                            np.add.at(seen, row * CLASSES + own, 1.0)
+                    for sums, values in zip(added, likely):
+                        for row in rows:
+                            np.add.at(sums, row, values)
+                expected += added
+        expected = np.ascontiguousarray(expected.T).view(float)
+        for kind, sums in enumerate((seen.reshape(size, CLASSES), expected)):
             for start in range(0, size, BLOCK_ROWS):
                 block = sums[start: start + BLOCK_ROWS]
                 if block.any():
@@ -216,10 +236,12 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches):
             tokens, at = _tokens(batch.column("text"))
-            place = np.searchsorted(words[:-1], tokens)
+            # Searching in order is twice as fast.
+            order, place = np.argsort(tokens), np.empty(len(tokens), dtype=np.int64)
+            place[order] = np.searchsorted(words[:-1], tokens[order])
             known = words[place] == tokens
             by_class = within[(tokens >> U(64 - DIGIT_BITS * LEVELS)).astype(np.int64)]
-            for _, _, _, chosen in model.levels(tokens, _features(tokens, at)):
+            for _, _, _, chosen in model.levels(tokens, _features(tokens, at), with_likely=False):
                 by_class += chosen / math.log(10)
             rare = np.concatenate([[0], np.cumsum(~known)])[at].astype(np.int32)
             total = lambda x: pa.array(np.add.reduceat(np.where(known, x, 0), at[:-1]))

@@ -7,15 +7,17 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.llm.bpe import Decoder, Encoder, Vocabulary, default_vocabulary, encode_texts
-from pedalflow.llm.language_model import score_texts
+from pedalflow.llm.language_model import CLASSES, LEVELS, ClassModel, score_texts
 from pedalflow.llm.mixing import draw, mixed, split_blocks
 from pedalflow.llm.near_duplicates import keep_one_of_each, near_duplicates
 from pedalflow.llm.pii import find_personal_data, mask, reliable_patterns
@@ -248,6 +250,26 @@ def test_language_model(spark, documents):
         assert r.score < 0
 
 
+def test_class_probabilities_are_computed_in_small_parts():
+    random_ = np.random.default_rng(1)
+    tokens, features = random_.integers(0, 2**64, 100_001, dtype=np.uint64), random_.integers(0, 2**64, (3, 100_001), dtype=np.uint64)
+    shares = [np.log(random_.dirichlet(np.ones(CLASSES), CLASSES**level)).astype(np.float32) for level in range(LEVELS)]
+    model = ClassModel(shares, random_.normal(size=(512, CLASSES)).astype(np.float32))
+    for level, (rows, own, likely, chosen) in enumerate(model.levels(tokens, features)):
+        above = (tokens >> np.uint64(60 - 4 * level) >> np.uint64(4)).astype(int) if level else np.zeros(len(tokens), dtype=int)
+        expected = np.exp(shares[level][above] + model.weights[rows].sum(axis=0))
+        expected /= expected.sum(axis=1, keepdims=True)
+        assert np.allclose(np.stack([likely.real, likely.imag], axis=1).reshape(CLASSES, -1).T, expected, atol=1e-5)
+        assert np.allclose(np.exp(chosen), expected[np.arange(len(own)), own], atol=1e-5)
+    tracemalloc.start()
+    for _ in model.levels(tokens, features, with_likely=False):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Two whole tables of scores.
+    assert peak < 2 * len(tokens) * CLASSES * 4
+
+
 def test_model_beats_single_words_on_held_out_texts(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 7 == 2]
