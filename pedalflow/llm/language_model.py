@@ -4,7 +4,7 @@ Words lie in nested classes, told by the digits of their hashes: sixteen classes
 each, and so on.  A word's probability is that of its class at each level, given the classes
 above and the words before it, times its share of the innermost class.  Each level is a
 softmax whose features are the word before, the one before that (a skip), and both, hashed into
-rows of weights together with the class above.  Without weights the model equals single
+the level's rows of weights together with the class above.  Without weights the model equals single
 words' frequencies; updates that Spark sums over all training texts teach it which words follow
 which.  The frequent words' counts go to every task; the others' are joined.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -79,85 +80,105 @@ def count_words(texts: DataFrame) -> DataFrame:
     return store(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
+def _level(level: int, shares: np.ndarray, weights: np.ndarray, learned: bool, tokens: np.ndarray, features: np.ndarray,
+           with_likely: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """At one level, by its shares and weights (``learned`` if not all are zero): the features' rows of weights, each token's class,
+    every class's probability (if ``with_likely``), and the log of the token's own.
+
+    Probabilities come as one row per pair of classes, the second as the imaginary part, so
+    that two are added up at once.  Tokens are taken in parts whose scores stay in the
+    processor's cache."""
+    longest = min(PART_TOKENS, len(tokens))
+    scores, more = np.empty((2, longest, CLASSES), dtype=np.float32)
+    likely = np.empty((CLASSES // 2, len(tokens) if with_likely else 0), dtype=np.complex64)
+    each, ones = np.arange(longest), np.ones(CLASSES, dtype=np.float32)
+    inner = tokens >> U(64 - DIGIT_BITS * (level + 1))
+    above, own = inner >> U(DIGIT_BITS), (inner & U(CLASSES - 1)).view(np.int64)
+    # The hash's upper half, scaled to the number of rows.
+    rows = (((features + (above + U(level << 32)) * _CLASS) * _ROW >> U(32)) * U(len(weights)) >> U(32)).view(np.int64)
+    above, chosen = above.view(np.int64), np.empty(len(tokens), dtype=np.float32)
+    for start in range(0, len(tokens), PART_TOKENS):
+        part = slice(start, start + PART_TOKENS)
+        n = len(own[part])
+        # "clip" lets numpy write to the given array directly; all places are valid.
+        score = shares.take(above[part], axis=0, out=scores[:n], mode="clip")
+        for row in rows[:, part] if learned else ():
+            score += weights.take(row, axis=0, out=more[:n], mode="clip")
+        chosen[part] = score[each[:n], own[part]]
+        total = np.exp(score, out=score) @ ones
+        chosen[part] -= np.log(total)
+        if with_likely:
+            score /= total[:, None]
+            likely[:, part] = score.view(np.complex64).T
+    return rows, own, likely, chosen
+
+
 @dataclass
 class ClassModel:
     """``shares``: per level, the log share of each class in the one above, by frequency alone.
-    ``weights``: one row of class weights per hashed feature and class above."""
+    ``weights``: one row of class weights per hashed feature and class above, an equal part of them for each level."""
 
     shares: list[np.ndarray]
     weights: np.ndarray
 
     def levels(self, tokens: np.ndarray, features: np.ndarray, with_likely: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: the features' rows, each token's class, every class's probability (if
-        ``with_likely``), and the log of the token's own.
-
-        Probabilities come as one row per pair of classes, the second as the imaginary part, so
-        that two are added up at once; the next level overwrites them.  Tokens are taken in parts
-        whose scores stay in the processor's cache."""
-        shift = U(64 - int(math.log2(len(self.weights))))
-        scores, more = np.empty((2, PART_TOKENS, CLASSES), dtype=np.float32)
-        likely = np.empty((CLASSES // 2, len(tokens) if with_likely else 0), dtype=np.complex64)
-        each, ones = np.arange(PART_TOKENS), np.ones(CLASSES, dtype=np.float32)
-        learned = self.weights.any()
-        for level, shares in enumerate(self.shares):
-            inner = tokens >> U(64 - DIGIT_BITS * (level + 1))
-            above, own = inner >> U(DIGIT_BITS), (inner & U(CLASSES - 1)).view(np.int64)
-            rows = ((features + (above + U(level << 32)) * _CLASS) * _ROW >> shift).view(np.int64)
-            above, chosen = above.view(np.int64), np.empty(len(tokens), dtype=np.float32)
-            for start in range(0, len(tokens), PART_TOKENS):
-                part = slice(start, start + PART_TOKENS)
-                n = len(own[part])
-                # "clip" lets numpy write to the given array directly; all places are valid.
-                score = shares.take(above[part], axis=0, out=scores[:n], mode="clip")
-                for row in rows[:, part] if learned else ():
-                    score += self.weights.take(row, axis=0, out=more[:n], mode="clip")
-                chosen[part] = score[each[:n], own[part]]
-                total = np.exp(score, out=score) @ ones
-                chosen[part] -= np.log(total)
-                if with_likely:
-                    score /= total[:, None]
-                    likely[:, part] = score.view(np.complex64).T
-            yield rows, own, likely, chosen
+        """What ``_level`` tells of each level, with rows counted from the first level's."""
+        for level, (shares, weights) in enumerate(zip(self.shares, np.split(self.weights, LEVELS))):
+            rows, *others = _level(level, shares, weights, weights.any(), tokens, features, with_likely)
+            rows += level * len(weights)
+            yield rows, *others
 
 
 def weight_rows(n_tokens: int) -> int:
-    """Rows of weights for a corpus: twice as many for eight times the tokens, about 1 GB
-    for twenty trillion."""
-    return 1 << math.ceil(math.log2(512 * max(1, n_tokens) ** (1 / 3)))
+    """Rows of weights for a corpus: twice as many for eight times the tokens, about 2 GB
+    for twenty trillion.  Any larger corpus has more, as there are no steps in between."""
+    return LEVELS * math.ceil(256 * max(1, n_tokens) ** (1 / 3))
 
 
 def _summed(texts: DataFrame, model: ClassModel, with_seen: bool) -> tuple[np.ndarray, np.ndarray]:
     """How often each class follows each feature in all texts (if ``with_seen``), and how often the model expects it to.
 
-    Each task adds up its texts, and blocks of rows are then added up over tasks, so that
-    the driver gets one sum of the model's size.
+    Levels are dealt out over tasks as far as the number of cores allows.  A task adds up only its
+    levels, over a larger part of the texts, so that it holds and sends fewer sums.  Blocks of
+    rows are then added up over tasks, and the driver gets one sum of the model's size.
     """
-    size = len(model.weights)
+    size = len(model.weights) // LEVELS
+    schema = "kind long, start long, sums binary"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Doubles, as single floats would stop growing at large counts.
-        seen, expected = np.zeros(size * CLASSES), np.zeros((CLASSES // 2, size), dtype=np.complex128)
-        added = np.empty(expected.shape, dtype=np.complex64)
-        for batch in slices(batches):
-            tokens, at = _tokens(batch.column("text"))
-            features = _features(tokens, at)
-            for start in range(0, len(tokens), SUMMED_TOKENS):
-                part = slice(start, start + SUMMED_TOKENS)
-                added[:] = 0
-                for rows, own, likely, _ in model.levels(tokens[part], features[:, part]):
-                    if with_seen:
-                        for row in rows:
-                            np.add.at(seen, row * CLASSES + own, 1.0)
-                    for sums, values in zip(added, likely):
-                        for row in rows:
-                            np.add.at(sums, row, values)
-                expected += added
-        expected = np.ascontiguousarray(expected.T).view(float)
-        for kind, sums in enumerate((seen.reshape(size, CLASSES), expected)):
-            for start in range(0, size, BLOCK_ROWS):
-                block = sums[start: start + BLOCK_ROWS]
-                if block.any():
-                    yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([block.astype(np.float32).tobytes()])], ["kind", "start", "sums"])
+    def block(kind: int, start: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([sums.astype(np.float32).tobytes()])], ["kind", "start", "sums"])
+
+    def sums_of(levels: range) -> DataFrame:
+        own_weights = [(model.shares[level], model.weights[level * size: (level + 1) * size]) for level in levels]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Doubles, as single floats would stop growing at large counts.
+            seen, expected = np.zeros((len(levels), size * CLASSES)), np.zeros((len(levels), CLASSES // 2, size), dtype=np.complex128)
+            added = np.empty(expected.shape[1:], dtype=np.complex64)
+            learned = [weights.any() for _, weights in own_weights]
+            for batch in slices(batches):
+                tokens, at = _tokens(batch.column("text"))
+                features = _features(tokens, at)
+                for start in range(0, len(tokens), SUMMED_TOKENS):
+                    part = slice(start, start + SUMMED_TOKENS)
+                    for k, level in enumerate(levels):
+                        rows, own, likely, _ = _level(level, *own_weights[k], learned[k], tokens[part], features[:, part])
+                        if with_seen:
+                            for row in rows:
+                                np.add.at(seen[k], row * CLASSES + own, 1.0)
+                        added[:] = 0
+                        # One pair of classes after the other, whose sums stay in the processor's cache.
+                        for sums, values in zip(added, likely):
+                            for row in rows:
+                                np.add.at(sums, row, values)
+                        expected[k] += added
+            for k, level in enumerate(levels):
+                for kind, sums in enumerate((seen[k].reshape(size, CLASSES), np.ascontiguousarray(expected[k].T).view(float))):
+                    for start in range(0, size, BLOCK_ROWS):
+                        if (rows := sums[start: start + BLOCK_ROWS]).any():
+                            yield block(kind, level * size + start, rows)
+
+        return texts.coalesce(cores // groups).mapInArrow(count, schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple[int, int], np.ndarray] = {}
@@ -165,12 +186,13 @@ def _summed(texts: DataFrame, model: ClassModel, with_seen: bool) -> tuple[np.nd
             for kind, start, sums in zip(*(column.to_pylist() for column in batch.columns)):
                 totals[kind, start] = totals.get((kind, start), 0.0) + np.frombuffer(sums, dtype=np.float32).astype(float)
         for (kind, start), sums in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([start]), pa.array([sums.astype(np.float32).tobytes()])], ["kind", "start", "sums"])
+            yield block(kind, start, sums)
 
-    schema = "kind long, start long, sums binary"
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    result = np.zeros((2, size, CLASSES), dtype=np.float32)
-    for part in texts.coalesce(tasks).mapInArrow(count, schema).repartition("kind", "start").mapInArrow(add, schema).toLocalIterator():
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    groups = math.gcd(cores, LEVELS)
+    dealt = [sums_of(range(first, first + LEVELS // groups)) for first in range(0, LEVELS, LEVELS // groups)]
+    result = np.zeros((2, len(model.weights), CLASSES), dtype=np.float32)
+    for part in reduce(DataFrame.unionAll, dealt).repartition("kind", "start").mapInArrow(add, schema).toLocalIterator():
         sums = np.frombuffer(part.sums, dtype=np.float32).reshape(-1, CLASSES)
         result[part.kind, part.start: part.start + len(sums)] = sums
     return result[0], result[1]

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.llm.bpe import Decoder, Encoder, Vocabulary, default_vocabulary, encode_texts
-from pedalflow.llm.language_model import CLASSES, LEVELS, ClassModel, score_texts
+from pedalflow.llm.language_model import CLASSES, LEVELS, ClassModel, _features, _summed, _tokens, score_texts, weight_rows
 from pedalflow.llm.mixing import draw, mixed, split_blocks
 from pedalflow.llm.near_duplicates import keep_one_of_each, near_duplicates
 from pedalflow.llm.pii import find_personal_data, mask, reliable_patterns
@@ -270,6 +270,26 @@ def test_class_probabilities_are_computed_in_small_parts():
     assert peak < 2 * len(tokens) * CLASSES * 4
 
 
+def test_larger_corpora_have_more_weights():
+    rows = [weight_rows(n) for n in (20_000_000, 50_000_000, 100_000_000)]
+    assert rows[1] > 1.3 * rows[0] and rows[2] > 1.7 * rows[0]
+
+
+def test_all_levels_are_summed_over_all_texts(spark, documents):
+    random_ = np.random.default_rng(2)
+    shares = [np.log(random_.dirichlet(np.ones(CLASSES), CLASSES**level)).astype(np.float32) for level in range(LEVELS)]
+    model = ClassModel(shares, random_.normal(size=(4 * 300, CLASSES)).astype(np.float32))
+    tokens, at = _tokens(pa.array(TEXTS, pa.string()))
+    seen, expected = np.zeros((2, 4 * 300, CLASSES))
+    for rows, own, likely, _ in model.levels(tokens, _features(tokens, at)):
+        for row in rows:
+            np.add.at(seen, (row, own), 1)
+            np.add.at(expected, row, np.ascontiguousarray(likely.T).view(np.float32))
+    assert all(part.any() for part in np.split(seen, LEVELS))
+    for got, sums in zip(_summed(documents.select("text"), model, with_seen=True), (seen, expected)):
+        assert np.allclose(got, sums, atol=1e-3)
+
+
 def test_model_beats_single_words_on_held_out_texts(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 7 == 2]
